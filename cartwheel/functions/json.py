@@ -2,13 +2,16 @@
 
 ``from_json`` and ``parse_json`` both stop after the first complete value and
 ignore whatever follows, so ``{"a": 1} {"b": 2}`` would pass as a document.
-Two cheap token-only passes close that gap: wrapped as ``[t]`` the text must
-hold exactly one array element, and wrapped as ``{"k": t}`` exactly one key.
-The array form misses only text that continues with ``]`` after the first
-object and the object form misses only text that continues with ``}``, so
-together they accept exactly one JSON object with nothing after it.  Both run
-with Jackson's strict defaults (no single quotes, comments, NaN or leading
-zeros), so a byte-order mark or single-quoted text fails too.
+The first value must parse under ``try_parse_json``, whose parser is strict
+(no single quotes, raw control characters, comments, NaN or leading zeros,
+and a byte-order mark is an error).  Two cheap token-only passes then close
+the trailing-text gap: wrapped as ``[t]`` the text must hold exactly one array
+element, and wrapped as ``{"k": t}`` exactly one key.  The array form misses
+only text that continues with ``]`` after the first object and the object
+form misses only text that continues with ``}``, so together they accept
+exactly one JSON object with nothing after it.  (Those two passes use Spark's
+lenient shared tokenizer, which is harmless here: the first value is already
+known to be strict JSON, and both tokenizers read it the same way.)
 """
 
 from __future__ import annotations
@@ -29,5 +32,6 @@ def is_json_object(trimmed: Column) -> Column:
     """True when ``trimmed`` is exactly one strict JSON object; never NULL."""
     one_element = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
     one_key = F.coalesce(F.size(F.json_object_keys(F.concat(F.lit('{"k":'), trimmed, F.lit("}")))), F.lit(0)) == 1
-    test = trimmed.startswith("{") & trimmed.endswith("}") & one_element & one_key
+    strict = F.try_parse_json(trimmed).isNotNull()
+    test = trimmed.startswith("{") & trimmed.endswith("}") & strict & one_element & one_key
     return F.coalesce(test, F.lit(False))

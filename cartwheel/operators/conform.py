@@ -7,6 +7,9 @@ keep any lineage columns (``path``, ``line_no``, ``load_id``) they arrive with.
 
 from __future__ import annotations
 
+import contextvars
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,12 +55,27 @@ def conform_split(rows: DataFrame, table: str | Table) -> tuple[DataFrame, DataF
     return valid, rejected
 
 
+_OUTCOMES: contextvars.ContextVar[list | None] = contextvars.ContextVar("conform_outcomes", default=None)
+
+
+@contextmanager
+def recording_outcomes() -> Iterator[list]:
+    """Within the block, every ``conform`` call also records (table, valid, rejected)."""
+    seen: list = []
+    token = _OUTCOMES.set(seen)
+    try:
+        yield seen
+    finally:
+        _OUTCOMES.reset(token)
+
+
 def conform(rows: DataFrame, table: str | Table) -> DataFrame:
     """Only the rows of ``rows`` that conform to ``table``, typed as the table."""
-    t = _table(table)
-    casts, reason = _typed(rows, t)
-    lineage = [c for c in LINEAGE if c in rows.columns]
-    return rows.select(*lineage, *casts, reason.alias("_reason")).where(F.col("_reason").isNull()).drop("_reason")
+    valid, rejected = conform_split(rows, table)
+    seen = _OUTCOMES.get()
+    if seen is not None:
+        seen.append((_table(table).name, valid, rejected))
+    return valid
 
 
 def table_columns(rows: DataFrame, table: str | Table) -> DataFrame:

@@ -41,7 +41,7 @@ def keep_latest(rows: DataFrame, keys) -> DataFrame:
     """Rows with a NULL key, plus rows at their key's greatest ``updated_at``."""
     keys = list(keys)
     keyed = rows.where(_all_set(keys))
-    newest = keyed.join(latest_times(rows, keys), on=[*keys, TS], how="left_semi")
+    newest = keyed.join(latest_times(rows, keys), on=[*keys, TS], how="left_semi").select(*rows.columns)
     return rows.where(_any_null(keys)).unionByName(newest)
 
 
@@ -49,7 +49,7 @@ def superseded(rows: DataFrame, keys) -> DataFrame:
     """Rows with all keys set whose ``updated_at`` is below their key's greatest."""
     keys = list(keys)
     keyed = rows.where(_all_set(keys))
-    return keyed.join(latest_times(rows, keys), on=[*keys, TS], how="left_anti")
+    return keyed.join(latest_times(rows, keys), on=[*keys, TS], how="left_anti").select(*rows.columns)
 
 
 def duplicate_groups(rows: DataFrame, keys) -> DataFrame:

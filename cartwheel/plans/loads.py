@@ -26,7 +26,7 @@ FEED_MODULES = {"shopify": shopify, "newstore": newstore, "shiphawk": shiphawk}
 
 LOADS_SCHEMA = T.StructType.fromDDL("path STRING, feed STRING, updated_at TIMESTAMP_NTZ, lines BIGINT")
 EVENTS_SCHEMA = T.StructType.fromDDL(
-    "path STRING, table_name STRING, topic STRING, payload STRING, `rows` BIGINT, published_at TIMESTAMP"
+    "path STRING, table_name STRING, topic STRING, payload STRING, `rows` BIGINT, written_at TIMESTAMP, published_at TIMESTAMP"
 )
 
 
@@ -63,20 +63,34 @@ def error_counts_by_load(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 
-def _events(wh: Warehouse, loads: DataFrame, tables: tuple[str, ...]) -> DataFrame:
-    """Per (load, table) row counts of what is now in history, as load events."""
+def _events(wh: Warehouse, loads: DataFrame, tables: tuple[str, ...], written_at: dict[str, dt.datetime]) -> DataFrame:
+    """Per (load, table) row counts of what these loads put in history, as load events.
+
+    Only the given loads' history partitions are counted (the semi-join on the
+    partition column lets Spark prune the rest), so the cost follows the
+    size of this run, not of all history.
+    """
+    published = dt.datetime.now(dt.timezone.utc)
     counts = union_all(
         [
             wh.read_history(t, with_load_id=True)
+            .join(loads.select(LOAD_ID), LOAD_ID, "left_semi")
             .groupBy(LOAD_ID)
             .agg(F.count(F.lit(1)).alias("rows"))
-            .select(LOAD_ID, F.lit(t).alias("table_name"), F.lit(TABLES[t].topic).alias("topic"), F.lit(TABLES[t].payload).alias("payload"), "rows")
+            .select(
+                LOAD_ID,
+                F.lit(t).alias("table_name"),
+                F.lit(TABLES[t].topic).alias("topic"),
+                F.lit(TABLES[t].payload).alias("payload"),
+                "rows",
+                F.lit(written_at[t]).cast("timestamp").alias("written_at"),
+            )
             for t in tables
         ]
     )
-    published = dt.datetime.now(dt.timezone.utc)
     return counts.join(loads.select(LOAD_ID, "path"), LOAD_ID, "inner").select(
-        "path", "table_name", "topic", "payload", "rows", F.lit(published).cast("timestamp").alias("published_at"), LOAD_ID
+        "path", "table_name", "topic", "payload", "rows", "written_at",
+        F.lit(published).cast("timestamp").alias("published_at"), LOAD_ID,
     )
 
 
@@ -89,20 +103,22 @@ def run_feed_load(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehous
     """
     staged = wh.stage(staged_lines(lines, feed), f"{feed}-lines")
     loads = staged.groupBy(LOAD_ID, "path", "updated_at").agg(F.count(F.lit(1)).alias("lines")).withColumn("feed", F.lit(feed))
+    loads = wh.stage(loads, f"{feed}-loads")
     wh.write_loads(loads, wh.path("loads"))
-    run_loads = wh.read_loads(wh.path("loads"), LOADS_SCHEMA).where(F.col("feed") == feed)
 
     quarantine = staged.where(~F.col("is_document")).select("path", "line_no", F.lit(feed).alias("feed"), "body", LOAD_ID)
     wh.write_loads(quarantine, wh.path(BAD_LINES))
 
     docs = staged.where(F.col("is_document")).select("path", "line_no", LOAD_ID, "updated_at", "doc")
     tables = FEED_TABLES[feed]
+    written_at = {}
     for table in tables:
         wh.append_history(feed_table(docs, feed, table), table)
+        written_at[table] = dt.datetime.now(dt.timezone.utc)
 
     # Events go out only after every table write above has committed.
-    wh.write_loads(_events(wh, run_loads, tables), wh.path("load_events"))
-    return load_summary(spark, wh, feed, run_loads)
+    wh.write_loads(_events(wh, loads, tables, written_at), wh.path("load_events"))
+    return load_summary(spark, wh, feed, loads)
 
 
 def load_summary(spark: SparkSession, wh: Warehouse, feed: str, loads: DataFrame) -> DataFrame:

@@ -13,11 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import corrected, newstore, shiphawk, shopify
+from cartwheel.operators import dedup as dedup_ops
 from cartwheel.operators import documents as docs_ops
+from cartwheel.operators import events as events_ops
 from cartwheel.operators.conform import table_columns
+from cartwheel.plans import current as current_plans
 from cartwheel.plans import loads as load_plans
+from cartwheel.schemas import FEEDS, LANDED_LINES_SCHEMA, TABLES
+from cartwheel.sources import landing, messages, notices
 from cartwheel.sources.landing import landed_lines, read_table
-from cartwheel.sources import landing
+from cartwheel.streaming import ingest, triggers, windows
+from cartwheel.warehouse import LOAD_ID, Warehouse
+
+MESSAGES_SCHEMA = "message_id BIGINT, topic STRING, payload STRING, attributes MAP<STRING, STRING>, publish_time TIMESTAMP, received_at TIMESTAMP"
 
 
 def _docs(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -193,5 +201,240 @@ def error_counts_by_load(spark, tables_dir):
     return load_plans.error_counts_by_load(landed_lines(spark, tables_dir))
 
 
+
+
+# ----------------------------------------------------------------- conforming and appending
+
+
+def conform_rows(spark, tables_dir):
+    """Per (table_name, feed): projected rows that conform and rows rejected, by reason."""
+    from cartwheel.operators.conform import recording_outcomes, union_all
+
+    lines = landed_lines(spark, tables_dir)
+    frames = []
+    for feed in FEEDS:
+        docs = docs_ops.feed_documents(lines, feed)
+        module = load_plans.FEED_MODULES[feed]
+        steps = [*module.PROJECTIONS.values(), *module.LOAD_RULES]
+        for step in steps:
+            with recording_outcomes() as seen:
+                step(docs)
+            table, valid, rejected = seen[-1]  # the step's own, outermost conform
+            frames.append(valid.select(F.lit(table).alias("table_name"), F.lit(feed).alias("feed"), F.lit(None).cast("string").alias("reason")))
+            frames.append(rejected.select(F.lit(table).alias("table_name"), F.lit(feed).alias("feed"), "reason"))
+    outcomes = union_all(frames)
+    return outcomes.groupBy("table_name", "feed", "reason").agg(F.count(F.lit(1)).alias("rows")).select(
+        "table_name", "feed", F.coalesce("reason", F.lit("conforms")).alias("outcome"), "rows"
+    )
+
+
+def append_table(spark, tables_dir):
+    """History of order_sources after appending every file's load twice (the second a replay)."""
+    wh = Warehouse.fresh(spark, "append_table")
+    seed = read_table(spark, tables_dir, "hist_order_sources").withColumn(LOAD_ID, F.lit("history"))
+    wh.append_history(seed, "order_sources")
+    rows = load_plans.load_rows(landed_lines(spark, tables_dir), "order_sources")
+    for _attempt in ("first", "replay"):
+        wh.append_history(rows, "order_sources")
+    return wh.read_history("order_sources")
+
+
+# ----------------------------------------------------------------- loads and their events
+
+
+def _feed_load(feed):
+    def run(spark, tables_dir):
+        wh = Warehouse.fresh(spark, f"{feed}_load")
+        return load_plans.run_feed_load(spark, landed_lines(spark, tables_dir), feed, wh)
+
+    run.__name__ = f"{feed}_load"
+    run.__doc__ = f"Load every {feed} file into a fresh warehouse; rows appended per target table."
+    return run
+
+
+shopify_load = _feed_load("shopify")
+newstore_load = _feed_load("newstore")
+shiphawk_load = _feed_load("shiphawk")
+
+
+def quarantine_bad_lines(spark, tables_dir):
+    wh = Warehouse.fresh(spark, "quarantine")
+    return load_plans.quarantine_bad_lines(spark, landed_lines(spark, tables_dir), wh)
+
+
+def publish_events(spark, tables_dir):
+    """Load all feeds, then return the published load events per (file, table)."""
+    wh = Warehouse.fresh(spark, "publish_events")
+    load_plans.run_all_loads(spark, landed_lines(spark, tables_dir), wh)
+    return ingest.load_events(spark, wh).select("path", "table_name", "topic", "rows")
+
+
+def row_events(spark, tables_dir):
+    """Load all feeds, then emit one message per appended row, from the committed history."""
+    wh = Warehouse.fresh(spark, "row_events")
+    load_plans.run_all_loads(spark, landed_lines(spark, tables_dir), wh)
+    messages = events_ops.row_messages(wh)
+    wh.write_loads(messages, wh.path("row_messages"))
+    return wh.read_loads(wh.path("row_messages"), events_ops.ROW_MESSAGE_SCHEMA).drop(LOAD_ID)
+
+
+def document_events(spark, tables_dir):
+    return events_ops.document_messages(landed_lines(spark, tables_dir))
+
+
+def dedup_request_events(spark, tables_dir):
+    return events_ops.dedup_requests(landed_lines(spark, tables_dir))
+
+
+def ingest_on_arrival(spark, tables_dir):
+    """Stream the landed lines through the feed loads; totals per table once the input is drained."""
+    wh = Warehouse.fresh(spark, "ingest")
+    stream = ingest.table_stream(spark, tables_dir, "landed_lines", LANDED_LINES_SCHEMA)
+    ingest.start_ingest(spark, stream, wh, wh.path("_checkpoints/ingest")).awaitTermination()
+    return ingest.ingest_totals(spark, wh)
+
+
+def notify_after_write(spark, tables_dir):
+    """Load events of a streamed load, each with its table's commit time and its publish time."""
+    wh = Warehouse.fresh(spark, "notify")
+    stream = ingest.table_stream(spark, tables_dir, "landed_lines", LANDED_LINES_SCHEMA)
+    ingest.start_ingest(spark, stream, wh, wh.path("_checkpoints/ingest")).awaitTermination()
+    return ingest.load_events(spark, wh).select("path", "table_name", "topic", "payload", "rows", "written_at", "published_at")
+
+
+# ----------------------------------------------------------------- keep-latest deduplication
+
+
+def _history(spark, tables_dir, table):
+    return read_table(spark, tables_dir, f"hist_{table}")
+
+
+def _dedup(table, *, by_type=False, name=None):
+    def run(spark, tables_dir):
+        wh = Warehouse.fresh(spark, name or f"dedup_{table}")
+        return current_plans.refresh_current(wh, _history(spark, tables_dir, table), table, by_type=by_type)
+
+    run.__name__ = name or f"dedup_{table}"
+    run.__doc__ = f"Overwrite the current {table} table with the newest rows of its history; return it."
+    return run
+
+
+dedup_orders = _dedup("orders")
+dedup_customers = _dedup("customers")
+dedup_order_items = _dedup("order_items")
+dedup_order_shipments = _dedup("order_shipments")
+dedup_order_sources = _dedup("order_sources")
+dedup_order_status = _dedup("order_status")
+dedup_order_status_by_type = _dedup("order_status", by_type=True, name="dedup_order_status_by_type")
+dedup_shipment_trackings = _dedup("shipment_trackings")
+dedup_order_errors = _dedup("order_errors")
+
+
+def superseded_rows(spark, tables_dir):
+    return dedup_ops.superseded(_history(spark, tables_dir, "orders"), TABLES["orders"].dedup_keys)
+
+
+def duplicate_groups(spark, tables_dir):
+    grouped = dedup_ops.duplicate_groups(_history(spark, tables_dir, "orders"), TABLES["orders"].dedup_keys)
+    return grouped.select("number", "customer_id", "updated_at", "counter")
+
+
+def _histories(spark, tables_dir):
+    return {t: _history(spark, tables_dir, t) for t in TABLES}
+
+
+def dedup_summary(spark, tables_dir):
+    return current_plans.dedup_summary(_histories(spark, tables_dir))
+
+
+def rebuild_current_tables(spark, tables_dir):
+    wh = Warehouse.fresh(spark, "rebuild")
+    return current_plans.rebuild_current_tables(spark, _histories(spark, tables_dir), wh)
+
+
+def merge_load_into_current(spark, tables_dir):
+    wh = Warehouse.fresh(spark, "merge_status")
+    load = load_plans.load_rows(landed_lines(spark, tables_dir), "order_status")
+    return current_plans.merge_into_current(wh, _history(spark, tables_dir, "order_status"), load, "order_status")
+
+
+def refresh_order_errors(spark, tables_dir):
+    wh = Warehouse.fresh(spark, "refresh_errors")
+    load = load_plans.load_rows(landed_lines(spark, tables_dir), "order_errors")
+    return current_plans.merge_into_current(wh, _history(spark, tables_dir, "order_errors"), load, "order_errors")
+
+
+def failed_payment_orders(spark, tables_dir):
+    """Storefront orders whose newest voided-payment flag is kept (ties survive)."""
+    flags = shopify.payment_errors(_docs(spark, tables_dir, "shopify"))
+    return table_columns(dedup_ops.keep_latest(table_columns(flags, "order_errors"), ("order_number",)), "order_errors")
+
+
+# ----------------------------------------------------------------- notices
+
+
+def route_landed_files(spark, tables_dir):
+    return notices.route_landed_files(read_table(spark, tables_dir, "file_notices"))
+
+
+def load_notified_files(spark, tables_dir):
+    """Load the objects of routed finalize notices; per notice, its lines and documents."""
+    routed = notices.route_landed_files(read_table(spark, tables_dir, "file_notices"))
+    lines = landed_lines(spark, tables_dir)
+    wh = Warehouse.fresh(spark, "notified")
+    objects = routed.select(F.col("name").alias("path")).distinct()
+    load_plans.run_all_loads(spark, lines.join(objects, "path", "left_semi"), wh)
+    return notices.load_notified_files(routed, lines)
+
+
+# ----------------------------------------------------------------- load messages
+
+
+def _messages(spark, tables_dir):
+    return read_table(spark, tables_dir, "load_messages")
+
+
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def distinct_messages(spark, tables_dir):
+    return messages.distinct_messages(_messages(spark, tables_dir))
+
+
+def late_events(spark, tables_dir):
+    return windows.late_events(_messages(spark, tables_dir), _partitions(spark))
+
+
+def timely_event_windows(spark, tables_dir):
+    return windows.timely_window_counts(_messages(spark, tables_dir), _partitions(spark))
+
+
+def _message_stream(spark, tables_dir):
+    return ingest.table_stream(spark, tables_dir, "load_messages", MESSAGES_SCHEMA)
+
+
+def event_windows(spark, tables_dir):
+    """Streamed five-minute window counts of load messages, after the input is drained."""
+    wh = Warehouse.fresh(spark, "event_windows")
+    return windows.run_window_counts(spark, _message_stream(spark, tables_dir), wh.path("event_windows"), wh.path("_checkpoints/windows"))
+
+
+def event_panes(spark, tables_dir):
+    """Per-fire window count deltas of the load-message stream."""
+    wh = Warehouse.fresh(spark, "event_panes")
+    windows.start_panes(_message_stream(spark, tables_dir), wh.path("panes"), wh.path("_checkpoints/panes"), every=None).awaitTermination()
+    return spark.read.parquet(wh.path("panes")).select("fire_id", "window_start", "window_end", "table_name", "messages")
+
+
+def dedup_on_event(spark, tables_dir):
+    """Deduplicate the tables load messages trigger, once per table per batch."""
+    wh = Warehouse.fresh(spark, "dedup_on_event")
+    query = triggers.run_dedup_on_event(
+        spark, _message_stream(spark, tables_dir), lambda t: _history(spark, tables_dir, t), wh, wh.path("_checkpoints/dedup")
+    )
+    query.awaitTermination()
+    return triggers.dedup_on_event_summary(spark, wh)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
-_ = (F, read_table)
