@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 from cartwheel.operators import shiphawk
 from cartwheel.operators.conform import union_all
 from cartwheel.operators.documents import feed_documents
-from cartwheel.schemas import FEED_TABLES, TABLES
+from cartwheel.schemas import FEED_TABLES, TABLES, flat_schema
 from cartwheel.warehouse import LOAD_ID, Warehouse
 
-ROW_MESSAGE_SCHEMA = T.StructType.fromDDL("path STRING, table_name STRING, topic STRING, payload STRING")
+ROW_MESSAGE_SCHEMA = flat_schema("path STRING, table_name STRING, topic STRING, payload STRING")
 
 # Tables announced once per parsed document, whatever rows the document gave.
 DOCUMENT_TABLES = {"shopify": ("order_status", "order_shipments", "shipment_trackings"), "shiphawk": ("order_shipments",)}
@@ -28,7 +28,7 @@ def _announce(table: str):
 
 def row_messages(wh: Warehouse) -> DataFrame:
     """One message per row now in history, with the path of the file whose load wrote it."""
-    loads = wh.read_loads(wh.path("loads"), T.StructType.fromDDL("path STRING")).select(LOAD_ID, "path")
+    loads = wh.read_loads(wh.path("loads"), flat_schema("path STRING")).select(LOAD_ID, "path")
     frames = [
         wh.read_history(t, with_load_id=True)
         .select(LOAD_ID)

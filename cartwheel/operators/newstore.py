@@ -16,17 +16,21 @@ from cartwheel.operators.conform import conform
 
 SOURCE = "newstore"
 PLACEHOLDER_SHIPMENT_ID = "id value ?"
-_D = F.col("doc")
+
+
+def _d():
+    return F.col("doc")
+
 _LINEAGE = ("path", "line_no", "load_id")
 
 
 def order_status(docs: DataFrame) -> DataFrame:
     """Order status as written, and the last payment's status lower-cased."""
     statuses = F.array(
-        F.struct(F.lit("order").alias("type"), _D["status_label"].alias("status")),
-        F.struct(F.lit("payment").alias("type"), F.lower(last_element(_D["payments"])["status_label"]).alias("status")),
+        F.struct(F.lit("order").alias("type"), _d()["status_label"].alias("status")),
+        F.struct(F.lit("payment").alias("type"), F.lower(last_element(_d()["payments"])["status_label"]).alias("status")),
     )
-    rows = docs.select(*_LINEAGE, _D["order_id"].alias("order_number"), "updated_at", F.inline(statuses)).select(
+    rows = docs.select(*_LINEAGE, _d()["order_id"].alias("order_number"), "updated_at", F.inline(statuses)).select(
         *_LINEAGE, "order_number", F.lit(SOURCE).alias("source"), "type", "status", "updated_at"
     )
     return conform(rows, "order_status")
@@ -34,26 +38,26 @@ def order_status(docs: DataFrame) -> DataFrame:
 
 def order_shipments(docs: DataFrame) -> DataFrame:
     """The last shipment of each order, under the placeholder id."""
-    rows = docs.where(F.size(_D["shipments"]) > 0).select(
+    rows = docs.where(F.size(_d()["shipments"]) > 0).select(
         *_LINEAGE,
         F.lit(PLACEHOLDER_SHIPMENT_ID).alias("id"),
         F.lit(SOURCE).alias("source"),
-        _D["external_order_id"].alias("order_number"),
-        last_element(_D["shipments"])["details"]["delivery_status_id"].alias("status"),
+        _d()["external_order_id"].alias("order_number"),
+        last_element(_d()["shipments"])["details"]["delivery_status_id"].alias("status"),
         "updated_at",
     )
     return conform(rows, "order_shipments")
 
 
 def order_sources(docs: DataFrame) -> DataFrame:
-    rows = docs.select(*_LINEAGE, _D["order_id"].alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
+    rows = docs.select(*_LINEAGE, _d()["order_id"].alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
     return conform(rows, "order_sources")
 
 
 def order_items(docs: DataFrame) -> DataFrame:
     """One row per ordered product, under the document's ``shipment_uuid``."""
     products = docs.select(
-        *_LINEAGE, "updated_at", _D["shipment_uuid"].alias("shipment_id"), F.explode(_D["ordered_products"]).alias("p")
+        *_LINEAGE, "updated_at", _d()["shipment_uuid"].alias("shipment_id"), F.explode(_d()["ordered_products"]).alias("p")
     )
     rows = products.select(
         *_LINEAGE,

@@ -14,7 +14,11 @@ from cartwheel.functions import as_bigint, last_element
 from cartwheel.operators.conform import conform
 
 SOURCE = "shiphawk"
-_D = F.col("doc")
+
+
+def _d():
+    return F.col("doc")
+
 _LINEAGE = ("path", "line_no", "load_id")
 
 
@@ -30,10 +34,10 @@ def dotted(shipment: Column) -> Column:
 def order_shipments(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         *_LINEAGE,
-        _D["order_number"].alias("id"),
+        _d()["order_number"].alias("id"),
         F.lit(SOURCE).alias("source"),
-        order_of(_D["order_number"]).alias("order_number"),
-        _D["status"].alias("status"),
+        order_of(_d()["order_number"]).alias("order_number"),
+        _d()["status"].alias("status"),
         "updated_at",
     )
     return conform(rows, "order_shipments")
@@ -41,7 +45,7 @@ def order_shipments(docs: DataFrame) -> DataFrame:
 
 def order_items(docs: DataFrame) -> DataFrame:
     items = docs.select(
-        *_LINEAGE, "updated_at", dotted(_D["order_number"]).alias("shipment_id"), F.explode(_D["shipment_line_items"]).alias("li")
+        *_LINEAGE, "updated_at", dotted(_d()["order_number"]).alias("shipment_id"), F.explode(_d()["shipment_line_items"]).alias("li")
     )
     rows = items.select(
         *_LINEAGE,
@@ -57,18 +61,18 @@ def order_items(docs: DataFrame) -> DataFrame:
 
 
 def order_sources(docs: DataFrame) -> DataFrame:
-    rows = docs.select(*_LINEAGE, order_of(_D["order_number"]).alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
+    rows = docs.select(*_LINEAGE, order_of(_d()["order_number"]).alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
     return conform(rows, "order_sources")
 
 
 def shipment_trackings(docs: DataFrame) -> DataFrame:
     """The last package's tracking number and link; NULLs and empty text kept."""
-    rows = docs.where(F.size(_D["packages"]) > 0).select(
+    rows = docs.where(F.size(_d()["packages"]) > 0).select(
         *_LINEAGE,
-        _D["order_number"].alias("shipment_id"),
+        _d()["order_number"].alias("shipment_id"),
         F.lit(SOURCE).alias("source"),
-        last_element(_D["packages"])["tracking_number"].alias("tracking_id"),
-        last_element(_D["packages"])["tracking_url"].alias("tracking_link"),
+        last_element(_d()["packages"])["tracking_number"].alias("tracking_id"),
+        last_element(_d()["packages"])["tracking_url"].alias("tracking_link"),
         "updated_at",
     )
     return conform(rows, "shipment_trackings")
@@ -88,9 +92,9 @@ def delivery_errors(docs: DataFrame) -> DataFrame:
 
 def tracking_errors(docs: DataFrame) -> DataFrame:
     """'tracking_number_error' when no package has a non-empty tracking number."""
-    has_number = F.exists(_D["packages"], lambda p: p["tracking_number"].isNotNull() & (p["tracking_number"] != ""))
-    flagged = docs.where(_D["order_number"].isNotNull() & ~F.coalesce(has_number, F.lit(False))).select(
-        *_LINEAGE, order_of(_D["order_number"]).alias("order_number"), "updated_at"
+    has_number = F.exists(_d()["packages"], lambda p: p["tracking_number"].isNotNull() & (p["tracking_number"] != ""))
+    flagged = docs.where(_d()["order_number"].isNotNull() & ~F.coalesce(has_number, F.lit(False))).select(
+        *_LINEAGE, order_of(_d()["order_number"]).alias("order_number"), "updated_at"
     )
     return _errors(flagged, "tracking_number_error")
 

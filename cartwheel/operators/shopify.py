@@ -15,23 +15,27 @@ from cartwheel.functions import as_bigint, first_or_null_text, last_element, loc
 from cartwheel.operators.conform import conform
 
 SOURCE = "shopify"
-_O = F.col("doc.order")
+
+
+def _o():
+    return F.col("doc.order")
+
 _LINEAGE = ("path", "line_no", "load_id")
 
 
 def orders(docs: DataFrame) -> DataFrame:
     """One orders row per document; missing ``address2`` becomes the text 'null'."""
-    address = _O["shipping_address"]
+    address = _o()["shipping_address"]
     rows = docs.select(
         *_LINEAGE,
-        _O["name"].alias("number"),
-        as_bigint(_O["customer"]["id"]).alias("customer_id"),
+        _o()["name"].alias("number"),
+        as_bigint(_o()["customer"]["id"]).alias("customer_id"),
         address["address1"].alias("street1"),
         F.coalesce(address["address2"], F.lit("null")).alias("street2"),
         address["zip"].alias("zip_code"),
         address["city"].alias("city"),
         address["country"].alias("country"),
-        local_date_time(_O["created_at"]).alias("created_at"),
+        local_date_time(_o()["created_at"]).alias("created_at"),
         "updated_at",
     )
     return conform(rows, "orders")
@@ -39,7 +43,7 @@ def orders(docs: DataFrame) -> DataFrame:
 
 def customers(docs: DataFrame) -> DataFrame:
     """One customers row per document with an integer customer id; missing names become 'null'."""
-    customer = _O["customer"]
+    customer = _o()["customer"]
     rows = docs.select(
         *_LINEAGE,
         as_bigint(customer["id"]).alias("id"),
@@ -52,7 +56,7 @@ def customers(docs: DataFrame) -> DataFrame:
 
 def order_items(docs: DataFrame) -> DataFrame:
     """One row per line item of every fulfillment; the shipment is the fulfillment's name."""
-    fulfillments = docs.select(*_LINEAGE, "updated_at", F.explode(_O["fulfillments"]).alias("f"))
+    fulfillments = docs.select(*_LINEAGE, "updated_at", F.explode(_o()["fulfillments"]).alias("f"))
     items = fulfillments.select(
         *_LINEAGE, "updated_at", F.col("f.name").alias("shipment_id"), F.explode("f.line_items").alias("li")
     )
@@ -70,7 +74,7 @@ def order_items(docs: DataFrame) -> DataFrame:
 
 
 def order_sources(docs: DataFrame) -> DataFrame:
-    rows = docs.select(*_LINEAGE, _O["name"].alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
+    rows = docs.select(*_LINEAGE, _o()["name"].alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
     return conform(rows, "order_sources")
 
 
@@ -82,24 +86,24 @@ def order_status(docs: DataFrame) -> DataFrame:
     'unfulfilled'.  The payment row is left out when ``financial_status`` is NULL.
     """
     order_state = (
-        F.when(_O["cancelled_at"].isNotNull(), F.lit("cancelled"))
-        .when(_O["closed_at"].isNotNull(), F.lit("closed"))
+        F.when(_o()["cancelled_at"].isNotNull(), F.lit("cancelled"))
+        .when(_o()["closed_at"].isNotNull(), F.lit("closed"))
         .otherwise(F.lit("opened"))
     )
     statuses = F.array(
         F.struct(F.lit("order").alias("type"), order_state.alias("status")),
-        F.struct(F.lit("fulfillment").alias("type"), F.coalesce(_O["fulfillment_status"], F.lit("unfulfilled")).alias("status")),
-        F.struct(F.lit("payment").alias("type"), _O["financial_status"].alias("status")),
+        F.struct(F.lit("fulfillment").alias("type"), F.coalesce(_o()["fulfillment_status"], F.lit("unfulfilled")).alias("status")),
+        F.struct(F.lit("payment").alias("type"), _o()["financial_status"].alias("status")),
     )
     rows = docs.select(
-        *_LINEAGE, _O["name"].alias("order_number"), "updated_at", F.inline(statuses)
+        *_LINEAGE, _o()["name"].alias("order_number"), "updated_at", F.inline(statuses)
     ).select(*_LINEAGE, "order_number", F.lit(SOURCE).alias("source"), "type", "status", "updated_at")
     return conform(rows, "order_status")
 
 
 def _last_fulfillment(docs: DataFrame) -> DataFrame:
-    return docs.where(F.size(_O["fulfillments"]) > 0).select(
-        *_LINEAGE, "updated_at", _O["name"].alias("order_name"), last_element(_O["fulfillments"]).alias("f")
+    return docs.where(F.size(_o()["fulfillments"]) > 0).select(
+        *_LINEAGE, "updated_at", _o()["name"].alias("order_name"), last_element(_o()["fulfillments"]).alias("f")
     )
 
 
@@ -142,9 +146,9 @@ def _errors(rows: DataFrame, error_type: str, source: str = SOURCE) -> DataFrame
 
 def customer_errors(docs: DataFrame) -> DataFrame:
     """'missing_customer_info' when the customer, its id or either name is NULL (empty text passes)."""
-    c = _O["customer"]
+    c = _o()["customer"]
     missing = c.isNull() | c["id"].isNull() | c["first_name"].isNull() | c["last_name"].isNull()
-    flagged = docs.where(_O["name"].isNotNull() & missing).select(*_LINEAGE, _O["name"].alias("order_number"), "updated_at")
+    flagged = docs.where(_o()["name"].isNotNull() & missing).select(*_LINEAGE, _o()["name"].alias("order_number"), "updated_at")
     return _errors(flagged, "missing_customer_info")
 
 
@@ -162,8 +166,8 @@ def delivery_errors(docs: DataFrame) -> DataFrame:
 
 def tracking_errors(docs: DataFrame) -> DataFrame:
     """'tracking_number_error' for each fulfillment (any position) with no tracking numbers."""
-    fulfillments = docs.where(_O["name"].isNotNull()).select(
-        *_LINEAGE, "updated_at", _O["name"].alias("order_number"), F.explode(_O["fulfillments"]).alias("f")
+    fulfillments = docs.where(_o()["name"].isNotNull()).select(
+        *_LINEAGE, "updated_at", _o()["name"].alias("order_number"), F.explode(_o()["fulfillments"]).alias("f")
     )
     flagged = fulfillments.where(F.coalesce(F.size(F.col("f.tracking_numbers")), F.lit(0)) == 0)
     return _errors(flagged, "tracking_number_error")

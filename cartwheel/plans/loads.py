@@ -19,14 +19,14 @@ from pyspark.sql import types as T
 from cartwheel.operators import newstore, shiphawk, shopify
 from cartwheel.operators.conform import union_all
 from cartwheel.operators.documents import bad_lines, feed_documents, staged_lines
-from cartwheel.schemas import BAD_LINES, FEED_TABLES, FEEDS, TABLES
+from cartwheel.schemas import BAD_LINES, BAD_LINES_SCHEMA, FEED_TABLES, FEEDS, TABLES, flat_schema
 from cartwheel.warehouse import LOAD_ID, Warehouse
 
 FEED_MODULES = {"shopify": shopify, "newstore": newstore, "shiphawk": shiphawk}
 
-LOADS_SCHEMA = T.StructType.fromDDL("path STRING, feed STRING, updated_at TIMESTAMP_NTZ, lines BIGINT")
-EVENTS_SCHEMA = T.StructType.fromDDL(
-    "path STRING, table_name STRING, topic STRING, payload STRING, `rows` BIGINT, written_at TIMESTAMP, published_at TIMESTAMP"
+LOADS_SCHEMA = flat_schema("path STRING, feed STRING, updated_at TIMESTAMP_NTZ, lines BIGINT")
+EVENTS_SCHEMA = flat_schema(
+    "path STRING, table_name STRING, topic STRING, payload STRING, rows BIGINT, written_at TIMESTAMP, published_at TIMESTAMP"
 )
 
 
@@ -126,7 +126,7 @@ def load_summary(spark: SparkSession, wh: Warehouse, feed: str, loads: DataFrame
     events = wh.read_loads(wh.path("load_events"), EVENTS_SCHEMA).join(loads.select(LOAD_ID), LOAD_ID, "left_semi")
     per_table = events.groupBy("table_name").agg(F.sum("rows").alias("rows"))
     bad = (
-        wh.read_loads(wh.path(BAD_LINES), T.StructType.fromDDL("path STRING, line_no BIGINT, feed STRING, body STRING"))
+        wh.read_loads(wh.path(BAD_LINES), BAD_LINES_SCHEMA)
         .join(loads.select(LOAD_ID), LOAD_ID, "left_semi")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(BAD_LINES).alias("table_name"), "rows")
@@ -145,7 +145,7 @@ def run_all_loads(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> dict[
 def quarantine_bad_lines(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> DataFrame:
     """Load all feeds, setting bad lines aside; return the quarantined lines."""
     run_all_loads(spark, lines, wh)
-    return wh.read_loads(wh.path(BAD_LINES), T.StructType.fromDDL("path STRING, line_no BIGINT, feed STRING, body STRING")).drop(LOAD_ID)
+    return wh.read_loads(wh.path(BAD_LINES), BAD_LINES_SCHEMA).drop(LOAD_ID)
 
 
 __all__ = [

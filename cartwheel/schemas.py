@@ -31,8 +31,30 @@ class Table:
         return self.name.replace("_", "-")
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+# Column types used by the tables, by their SQL names.
+_TYPES = {
+    "STRING": T.StringType(),
+    "BIGINT": T.LongType(),
+    "BOOLEAN": T.BooleanType(),
+    "TIMESTAMP": T.TimestampType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "DECIMAL(38,9)": T.DecimalType(38, 9),
+}
+
+
+def flat_schema(columns: str) -> T.StructType:
+    """A flat schema from ``"name TYPE, name TYPE"`` (types as in ``_TYPES``).
+
+    Built without a Spark session, so modules can declare schemas at import.
+    """
+    fields = []
+    for column in columns.split(", "):
+        name, kind = column.strip().split(" ", 1)
+        fields.append(T.StructField(name.strip("`"), _TYPES[kind.strip()]))
+    return T.StructType(fields)
+
+
+_schema = flat_schema
 
 
 ORDERS = Table(
@@ -140,7 +162,7 @@ BAD_LINES_SCHEMA = _schema("path STRING, line_no BIGINT, feed STRING, body STRIN
 # Storefront order documents: one top-level ``order`` object.  Ids and
 # quantities are read as text and cast later, so a quoted number is accepted;
 # prices are read as decimals, which accepts both JSON numbers and numeric text.
-SHOPIFY_DOCUMENT = _schema(
+SHOPIFY_DOCUMENT = (
     "`order` STRUCT<"
     "name: STRING, created_at: STRING, cancelled_at: STRING, closed_at: STRING, "
     "financial_status: STRING, fulfillment_status: STRING, "
@@ -152,7 +174,7 @@ SHOPIFY_DOCUMENT = _schema(
 )
 
 # Point-of-sale order documents.
-NEWSTORE_DOCUMENT = _schema(
+NEWSTORE_DOCUMENT = (
     "order_id STRING, external_order_id STRING, status_label STRING, shipment_uuid STRING, "
     "payments ARRAY<STRUCT<status_label: STRING>>, "
     "shipments ARRAY<STRUCT<id: STRING, details: STRUCT<delivery_status_id: STRING>>>, "
@@ -160,13 +182,14 @@ NEWSTORE_DOCUMENT = _schema(
 )
 
 # Shipping-service documents: one shipment each.
-SHIPHAWK_DOCUMENT = _schema(
+SHIPHAWK_DOCUMENT = (
     "order_number STRING, status STRING, "
     "packages ARRAY<STRUCT<tracking_number: STRING, tracking_url: STRING>>, "
     "shipment_line_items ARRAY<STRUCT<sku: STRING, name: STRING, value: DECIMAL(38,9), quantity: STRING>>"
 )
 
-FEED_DOCUMENTS: dict[str, T.StructType] = {
+# Document schemas are DDL text: ``from_json`` takes them as they are.
+FEED_DOCUMENTS: dict[str, str] = {
     "shopify": SHOPIFY_DOCUMENT,
     "newstore": NEWSTORE_DOCUMENT,
     "shiphawk": SHIPHAWK_DOCUMENT,

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.plans.current import refresh_current
+from cartwheel.schemas import flat_schema
 from cartwheel.sources.messages import triggered_table
 from cartwheel.warehouse import Warehouse
 
-_LOG_SCHEMA = T.StructType.fromDDL("message_id BIGINT, table_name STRING, batch_id BIGINT")
+_LOG_SCHEMA = flat_schema("message_id BIGINT, table_name STRING, batch_id BIGINT")
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:

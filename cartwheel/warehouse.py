@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.schemas import TABLES
+from cartwheel.schemas import TABLES, flat_schema
 
 LOAD_ID = "load_id"
 
-_MANIFEST_SCHEMA = T.StructType.fromDDL("table_name STRING, snapshot STRING, committed_seq BIGINT")
+_MANIFEST_SCHEMA = flat_schema("table_name STRING, snapshot STRING, committed_seq BIGINT")
 
 
 def shared_folder(spark: SparkSession) -> str:
