@@ -28,7 +28,7 @@ def _announce(table: str):
 
 def row_messages(wh: Warehouse) -> DataFrame:
     """One message per row now in history, with the path of the file whose load wrote it."""
-    loads = wh.read_loads(wh.path("loads"), flat_schema("path STRING")).select(LOAD_ID, "path")
+    loads = wh.loads().select(LOAD_ID, "path").where(F.col("path").isNotNull()).distinct()
     frames = [
         wh.read_history(t, with_load_id=True)
         .select(LOAD_ID)

@@ -20,7 +20,7 @@ from cartwheel.operators import newstore, shiphawk, shopify
 from cartwheel.operators.conform import union_all
 from cartwheel.operators.documents import bad_lines, feed_documents, staged_lines
 from cartwheel.schemas import BAD_LINES, BAD_LINES_SCHEMA, FEED_TABLES, FEEDS, TABLES, flat_schema
-from cartwheel.warehouse import LOAD_ID, Warehouse
+from cartwheel.warehouse import LOAD_ID, Warehouse, new_run_id
 
 FEED_MODULES = {"shopify": shopify, "newstore": newstore, "shiphawk": shiphawk}
 
@@ -63,76 +63,70 @@ def error_counts_by_load(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- jobs
 
 
-def _events(wh: Warehouse, loads: DataFrame, tables: tuple[str, ...], written_at: dict[str, dt.datetime]) -> DataFrame:
+def _events(wh: Warehouse, run_id: str, loads: DataFrame, tables: tuple[str, ...], written_at: dt.datetime) -> DataFrame:
     """Per (load, table) row counts of what these loads put in history, as load events.
 
-    Only the given loads' history partitions are counted (the semi-join on the
-    partition column lets Spark prune the rest), so the cost follows the
-    size of this run, not of all history.
+    Counts come from this run's history partitions, so the cost follows the
+    run rather than all history.
     """
     published = dt.datetime.now(dt.timezone.utc)
-    counts = union_all(
-        [
-            wh.read_history(t, with_load_id=True)
-            .join(loads.select(LOAD_ID), LOAD_ID, "left_semi")
-            .groupBy(LOAD_ID)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
-                LOAD_ID,
-                F.lit(t).alias("table_name"),
-                F.lit(TABLES[t].topic).alias("topic"),
-                F.lit(TABLES[t].payload).alias("payload"),
-                "rows",
-                F.lit(written_at[t]).cast("timestamp").alias("written_at"),
-            )
-            for t in tables
-        ]
+    topics = F.create_map(*[F.lit(x) for t in tables for x in (t, TABLES[t].topic)])
+    payloads = F.create_map(*[F.lit(x) for t in tables for x in (t, TABLES[t].payload)])
+    counts = (
+        wh.history_index(run_id)
+        .where(F.col("table_name").isin(*tables))
+        .groupBy(LOAD_ID, "table_name")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
     return counts.join(loads.select(LOAD_ID, "path"), LOAD_ID, "inner").select(
-        "path", "table_name", "topic", "payload", "rows", "written_at",
-        F.lit(published).cast("timestamp").alias("published_at"), LOAD_ID,
+        "path",
+        "table_name",
+        topics[F.col("table_name")].alias("topic"),
+        payloads[F.col("table_name")].alias("payload"),
+        "rows",
+        F.lit(written_at).cast("timestamp").alias("written_at"),
+        F.lit(published).cast("timestamp").alias("published_at"),
+        LOAD_ID,
     )
 
 
-def run_feed_load(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse) -> DataFrame:
+def run_feed_load(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse, run_id: str | None = None) -> DataFrame:
     """Load every file of ``feed`` found in ``lines`` into ``wh``.
 
     Returns one row per target table and ``bad_lines`` with the rows this run
     appended (zeros included).  Each file is one load, stamped with its
-    modification time; rerunning it replaces its rows and events.
+    modification time; rerunning it replaces its rows and events.  Passing the
+    ``run_id`` of an earlier run (as a replayed stream batch does) overwrites
+    that run's partitions.
+
+    Jobs: parse once into a staging table; one write appends every table and
+    the quarantine; one write publishes the events.
     """
+    run_id = run_id or new_run_id(feed)
     staged = wh.stage(staged_lines(lines, feed), f"{feed}-lines")
     loads = staged.groupBy(LOAD_ID, "path", "updated_at").agg(F.count(F.lit(1)).alias("lines")).withColumn("feed", F.lit(feed))
-    loads = wh.stage(loads, f"{feed}-loads")
-    wh.write_loads(loads, wh.path("loads"))
-
-    quarantine = staged.where(~F.col("is_document")).select("path", "line_no", F.lit(feed).alias("feed"), "body", LOAD_ID)
-    wh.write_loads(quarantine, wh.path(BAD_LINES))
 
     docs = staged.where(F.col("is_document")).select("path", "line_no", LOAD_ID, "updated_at", "doc")
     tables = FEED_TABLES[feed]
-    written_at = {}
-    for table in tables:
-        wh.append_history(feed_table(docs, feed, table), table)
-        written_at[table] = dt.datetime.now(dt.timezone.utc)
-
-    # Events go out only after every table write above has committed.
-    wh.write_loads(_events(wh, loads, tables, written_at), wh.path("load_events"))
-    return load_summary(spark, wh, feed, loads)
-
-
-def load_summary(spark: SparkSession, wh: Warehouse, feed: str, loads: DataFrame) -> DataFrame:
-    """Rows appended per target table (and bad lines) for the given loads."""
-    events = wh.read_loads(wh.path("load_events"), EVENTS_SCHEMA).join(loads.select(LOAD_ID), LOAD_ID, "left_semi")
-    per_table = events.groupBy("table_name").agg(F.sum("rows").alias("rows"))
-    bad = (
-        wh.read_loads(wh.path(BAD_LINES), BAD_LINES_SCHEMA)
-        .join(loads.select(LOAD_ID), LOAD_ID, "left_semi")
+    frames = {table: feed_table(docs, feed, table) for table in tables}
+    frames[BAD_LINES] = staged.where(~F.col("is_document")).select("path", "line_no", F.lit(feed).alias("feed"), "body", LOAD_ID)
+    run_id = wh.append_tables(frames, loads, run_id)
+    written_at = dt.datetime.now(dt.timezone.utc)
+
+    # Events go out only after the table write above has committed.
+    wh.write_run(_events(wh, run_id, loads, tables, written_at), "load_events", run_id)
+    return load_summary(spark, wh, feed, run_id)
+
+
+def load_summary(spark: SparkSession, wh: Warehouse, feed: str, run_id: str) -> DataFrame:
+    """Rows appended per target table (and bad lines) by one run."""
+    counts = (
+        wh.history_index(run_id)
+        .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(BAD_LINES).alias("table_name"), "rows")
     )
     targets = spark.createDataFrame([(t,) for t in (*FEED_TABLES[feed], BAD_LINES)], "table_name STRING")
-    return targets.join(per_table.unionByName(bad), "table_name", "left").select(
+    return targets.join(counts, "table_name", "left").select(
         "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
 
@@ -145,7 +139,7 @@ def run_all_loads(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> dict[
 def quarantine_bad_lines(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> DataFrame:
     """Load all feeds, setting bad lines aside; return the quarantined lines."""
     run_all_loads(spark, lines, wh)
-    return wh.read_loads(wh.path(BAD_LINES), BAD_LINES_SCHEMA).drop(LOAD_ID)
+    return wh.read_history(BAD_LINES)
 
 
 __all__ = [

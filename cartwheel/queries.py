@@ -23,7 +23,7 @@ from cartwheel.schemas import FEEDS, LANDED_LINES_SCHEMA, TABLES
 from cartwheel.sources import landing, messages, notices
 from cartwheel.sources.landing import landed_lines, read_table
 from cartwheel.streaming import ingest, triggers, windows
-from cartwheel.warehouse import LOAD_ID, Warehouse
+from cartwheel.warehouse import LOAD_ID, Warehouse, new_run_id
 
 MESSAGES_SCHEMA = "message_id BIGINT, topic STRING, payload STRING, attributes MAP<STRING, STRING>, publish_time TIMESTAMP, received_at TIMESTAMP"
 
@@ -274,8 +274,9 @@ def row_events(spark, tables_dir):
     wh = Warehouse.fresh(spark, "row_events")
     load_plans.run_all_loads(spark, landed_lines(spark, tables_dir), wh)
     messages = events_ops.row_messages(wh)
-    wh.write_loads(messages, wh.path("row_messages"))
-    return wh.read_loads(wh.path("row_messages"), events_ops.ROW_MESSAGE_SCHEMA).drop(LOAD_ID)
+    run_id = new_run_id("row-messages")
+    wh.write_run(messages, "row_messages", run_id)
+    return wh.read_runs("row_messages", events_ops.ROW_MESSAGE_SCHEMA).drop(LOAD_ID, "run_id")
 
 
 def document_events(spark, tables_dir):

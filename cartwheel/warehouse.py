@@ -2,9 +2,19 @@
 
 Layout below one root folder:
 
-- ``history/<table>/load_id=<id>/``: append-only rows, one partition per load.
-  Writes use dynamic partition overwrite, so a replayed load replaces its own
-  rows and leaves every other load alone.
+- ``history/table_name=<table>/run_id=<run>/``: append-only rows of all eight
+  tables and the quarantined bad lines, one partition per (table, run).  Each
+  table's rows sit in a struct column named after it, so a run writes every
+  table in one job and a reader of one table touches only its partitions and
+  its own nested columns.  Every row carries the ``load_id`` of the file load
+  that produced it.
+- ``loads/run_id=<run>/``: which loads each run wrote, stamped at commit.  A
+  load written again by a later run (a replay) supersedes its earlier copy:
+  readers drop rows whose (load, run) is not the load's newest run.  The
+  superseded pairs are few (replays only), so that anti-join is cheap, and
+  adaptive execution removes it entirely when there are none.  A run that is
+  itself replayed (same run id, as a stream batch is) overwrites its own
+  partitions.
 - ``current/<table>/<snapshot>/``: immutable deduplicated snapshots.  A
   snapshot becomes current only when a row naming it is appended to
   ``_manifest`` after its write has committed, so readers never see a
@@ -25,9 +35,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.schemas import TABLES, flat_schema
+from cartwheel.operators.conform import union_all
+from cartwheel.schemas import BAD_LINES, BAD_LINES_SCHEMA, TABLES, flat_schema
 
 LOAD_ID = "load_id"
+RUN_ID = "run_id"
+TABLE_NAME = "table_name"
+
+# Everything a load appends: the eight tables and the quarantine.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {**{t: TABLES[t].schema for t in TABLES}, BAD_LINES: BAD_LINES_SCHEMA}
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField(t, s) for t, s in HISTORY_SCHEMAS.items()]
+    + [T.StructField(LOAD_ID, T.StringType()), T.StructField(TABLE_NAME, T.StringType()), T.StructField(RUN_ID, T.StringType())]
+)
+_LOADS_SCHEMA = T.StructType(
+    [
+        T.StructField(LOAD_ID, T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_seq", T.LongType()),
+        T.StructField(RUN_ID, T.StringType()),
+    ]
+)
+
+
+def new_run_id(label: str = "run") -> str:
+    """A run id that sorts by start time."""
+    return f"{label}-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
 _MANIFEST_SCHEMA = flat_schema("table_name STRING, snapshot STRING, committed_seq BIGINT")
 
@@ -63,8 +96,9 @@ class Warehouse:
         return cls(spark, f"{shared_folder(spark)}/cartwheel/{label}-{uuid.uuid4().hex[:12]}")
 
     # paths -----------------------------------------------------------------
-    def history_path(self, table: str) -> str:
-        return f"{self.root}/history/{table}"
+    @property
+    def history_path(self) -> str:
+        return f"{self.root}/history"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -79,9 +113,76 @@ class Warehouse:
             .parquet(path)
         )
 
-    def append_history(self, rows: DataFrame, table: str) -> None:
-        cols = [*TABLES[table].columns, LOAD_ID]
-        self.write_loads(rows.select(*cols), self.history_path(table))
+    def append_tables(self, frames: dict[str, DataFrame], loads: DataFrame, run_id: str | None = None) -> str:
+        """Append rows of several tables in one job, then record the run's loads.
+
+        Each frame holds its table's columns plus ``load_id``; ``loads`` lists
+        the run's (load_id, path).  Returns the run id.
+        """
+        run_id = run_id or new_run_id()
+        parts = []
+        for table, rows in frames.items():
+            columns = [
+                (F.struct(*[F.col(f.name) for f in schema.fields]) if name == table else F.lit(None).cast(schema)).alias(name)
+                for name, schema in HISTORY_SCHEMAS.items()
+            ]
+            parts.append(rows.select(*columns, LOAD_ID, F.lit(table).alias(TABLE_NAME), F.lit(run_id).alias(RUN_ID)))
+        self._overwrite_partitions(union_all(parts), self.history_path, [TABLE_NAME, RUN_ID])
+        # Recorded only after the rows above committed: a crash in between
+        # leaves rows no reader counts until the run is retried.
+        index = loads.select(LOAD_ID, "path").distinct().select(
+            LOAD_ID, "path", F.lit(time.time_ns()).alias("committed_seq"), F.lit(run_id).alias(RUN_ID)
+        )
+        self._overwrite_partitions(index, self.path("loads"), [RUN_ID])
+        return run_id
+
+    def append_history(self, rows: DataFrame, table: str, run_id: str | None = None) -> str:
+        """Append one table's rows (with ``load_id``); their loads are the rows' loads."""
+        loads = rows.select(LOAD_ID).distinct().withColumn("path", F.lit(None).cast("string"))
+        return self.append_tables({table: rows}, loads, run_id)
+
+    @staticmethod
+    def _overwrite_partitions(rows: DataFrame, path: str, by: list[str]) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def write_run(self, rows: DataFrame, name: str, run_id: str) -> None:
+        """Write a run's rows (with ``load_id``) to dataset ``name``, replacing that run's earlier copy."""
+        self._overwrite_partitions(rows.withColumn(RUN_ID, F.lit(run_id)), self.path(name), [RUN_ID])
+
+    def read_runs(self, name: str, schema: T.StructType) -> DataFrame:
+        """A per-run dataset, keeping only each load's newest copy."""
+        full = T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType()), T.StructField(RUN_ID, T.StringType())])
+        return self._read(self.path(name), full).join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
+
+    def loads(self) -> DataFrame:
+        """(load_id, path, committed_seq, run_id) for every load every run wrote."""
+        return self._read(self.path("loads"), _LOADS_SCHEMA)
+
+    def superseded(self) -> DataFrame:
+        """(load_id, run_id) pairs replaced by a later run of the same load."""
+        runs = self.loads()
+        newest = runs.groupBy(LOAD_ID).agg(F.max_by(RUN_ID, "committed_seq").alias("newest"))
+        return runs.join(newest, LOAD_ID).where(F.col(RUN_ID) != F.col("newest")).select(LOAD_ID, RUN_ID)
+
+    def _history(self) -> DataFrame:
+        """All appended rows that are their load's newest copy."""
+        rows = self._read(self.history_path, HISTORY_SCHEMA)
+        return rows.join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
+
+    def history_index(self, run_id: str | None = None) -> DataFrame:
+        """(table_name, load_id) of appended rows, optionally of one run only."""
+        rows = self._read(self.history_path, HISTORY_SCHEMA)
+        if run_id is not None:
+            return rows.where(F.col(RUN_ID) == run_id).select(TABLE_NAME, LOAD_ID)
+        return self._history().select(TABLE_NAME, LOAD_ID)
 
     def read_loads(self, path: str, schema: T.StructType) -> DataFrame:
         """A per-load dataset with its ``load_id`` column; empty when nothing was written."""
@@ -94,8 +195,9 @@ class Warehouse:
             return self.spark.createDataFrame([], full)
 
     def read_history(self, table: str, *, with_load_id: bool = False) -> DataFrame:
-        df = self.read_loads(self.history_path(table), TABLES[table].schema)
-        return df if with_load_id else df.drop(LOAD_ID)
+        """Rows appended to ``table`` (or the quarantine), with its own columns."""
+        rows = self._history().where(F.col(TABLE_NAME) == table).select(f"`{table}`.*", LOAD_ID)
+        return rows if with_load_id else rows.drop(LOAD_ID)
 
     # current snapshots ------------------------------------------------------
     def publish_current(self, rows: DataFrame, table: str) -> str:
