@@ -103,16 +103,7 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # per-load datasets -------------------------------------------------------
-    def write_loads(self, rows: DataFrame, path: str) -> None:
-        """Write rows partitioned by load; each load present replaces its earlier copy."""
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_ID)
-            .parquet(path)
-        )
-
+    # history -----------------------------------------------------------------
     def append_tables(self, frames: dict[str, DataFrame], loads: DataFrame, run_id: str | None = None) -> str:
         """Append rows of several tables in one job, then record the run's loads.
 
@@ -184,16 +175,6 @@ class Warehouse:
             return rows.where(F.col(RUN_ID) == run_id).select(TABLE_NAME, LOAD_ID)
         return self._history().select(TABLE_NAME, LOAD_ID)
 
-    def read_loads(self, path: str, schema: T.StructType) -> DataFrame:
-        """A per-load dataset with its ``load_id`` column; empty when nothing was written."""
-        full = T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType())])
-        try:
-            return self.spark.read.schema(full).parquet(path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], full)
-
     def read_history(self, table: str, *, with_load_id: bool = False) -> DataFrame:
         """Rows appended to ``table`` (or the quarantine), with its own columns."""
         rows = self._history().where(F.col(TABLE_NAME) == table).select(f"`{table}`.*", LOAD_ID)
