@@ -8,12 +8,12 @@ bad line: it is set aside for inspection and never stops a load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import is_json_object, json_trim, utc_wall_time
 from cartwheel.schemas import FEED_DOCUMENTS
-from cartwheel.sources.landing import any_feed, feed_of, load_identity, routed_to
+from cartwheel.sources.landing import any_feed, feed_of, load_identity, routed_to, spread_for_parsing
 
 # Strict reading of documents: these options match what the validity test
 # already enforced, so ``from_json`` never sees text that test rejected.
@@ -27,6 +27,18 @@ JSON_OPTIONS = {
 }
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, computed exactly once per row where they stand.
+
+    The optimizer would otherwise inline a costly expression (the JSON test or
+    parse) into every filter that reads it and push those filters below the
+    spread of the input, running the parse several times in few tasks.  A
+    one-element ``inline`` is a generator, which filters are not pushed
+    through, so the work stays here and runs once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def classify_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Routed lines with ``feed``, the trimmed text ``_text`` and ``is_document``.
 
@@ -38,8 +50,8 @@ def classify_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
         routed = lines.where(any_feed(path)).withColumn("feed", feed_of(path))
     else:
         routed = lines.where(routed_to(path, feed)).withColumn("feed", F.lit(feed))
-    text = json_trim(F.col("body"))
-    return routed.withColumn("_text", text).withColumn("is_document", is_json_object(F.col("_text")))
+    text = evaluate_once(spread_for_parsing(routed), _text=json_trim(F.col("body")))
+    return evaluate_once(text, is_document=is_json_object(F.col("_text")))
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -59,15 +71,17 @@ def staged_lines(lines: DataFrame, feed: str) -> DataFrame:
     parsed struct, documents only) and ``body`` (bad lines only).  A load
     writes this once and reads it back for every table and the quarantine.
     """
-    classified = classify_lines(lines, feed)
     is_doc = F.col("is_document")
+    classified = evaluate_once(
+        classify_lines(lines, feed), doc=F.when(is_doc, F.from_json(F.col("_text"), FEED_DOCUMENTS[feed], JSON_OPTIONS))
+    )
     return classified.select(
         "path",
         "line_no",
         load_identity(F.col("path"), F.col("modified_at")).alias("load_id"),
         utc_wall_time(F.col("modified_at")).alias("updated_at"),
         is_doc,
-        F.when(is_doc, F.from_json(F.col("_text"), FEED_DOCUMENTS[feed], JSON_OPTIONS)).alias("doc"),
+        "doc",
         F.when(~is_doc, F.col("body")).alias("body"),
     )
 
@@ -81,10 +95,11 @@ def feed_documents(lines: DataFrame, feed: str) -> DataFrame:
     losing the rest of the document.
     """
     classified = classify_lines(lines, feed).where(F.col("is_document"))
-    return classified.select(
+    parsed = evaluate_once(classified, doc=F.from_json(F.col("_text"), FEED_DOCUMENTS[feed], JSON_OPTIONS))
+    return parsed.select(
         "path",
         "line_no",
         load_identity(F.col("path"), F.col("modified_at")).alias("load_id"),
         utc_wall_time(F.col("modified_at")).alias("updated_at"),
-        F.from_json(F.col("_text"), FEED_DOCUMENTS[feed], JSON_OPTIONS).alias("doc"),
+        "doc",
     )

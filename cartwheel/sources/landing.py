@@ -45,6 +45,19 @@ def any_feed(path: Column) -> Column:
     return path.contains("shopify/") | path.contains("newstore/") | path.contains("shiphawk/")
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Lines spread over at least the cluster's parallelism before the costly JSON work.
+
+    A large input arrives in many splits and is returned as it is (no
+    shuffle).  A small input stored as a single row group would otherwise be
+    parsed by one task, so it is spread round-robin, which is cheap at that size.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the input tables stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

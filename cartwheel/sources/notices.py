@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import is_json_object, json_trim
-from cartwheel.sources.landing import any_feed, feed_of
+from cartwheel.sources.landing import any_feed, feed_of, spread_for_parsing
 
 FINALIZE = "object.finalize"
 
@@ -35,7 +35,7 @@ def load_notified_files(routed: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are counted per path first (an aggregate, so the hot backfill file
     costs one partial row per task) and only then joined to the notices.
     """
-    per_path = lines.groupBy("path").agg(
+    per_path = spread_for_parsing(lines).groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_json_object(json_trim(F.col("body")))).alias("documents"),
     )

@@ -1,4 +1,4 @@
-"""Plan checks: projections and rules stay in the JVM and never shuffle."""
+"""Plan checks: projections and rules stay in the JVM and never shuffle by key."""
 
 import os
 
@@ -21,7 +21,9 @@ def _plan(df):
 @pytest.mark.parametrize("name", PROJECTIONS)
 def test_projection_plan(spark, data_root, name):
     plan = _plan(getattr(queries, name)(spark, os.path.join(data_root, "sf0.001")))
-    assert "Exchange" not in plan
+    # The only exchange allowed spreads a small input before parsing; nothing shuffles by key.
+    assert "hashpartitioning" not in plan.lower()
+    assert plan.count("Exchange") == plan.count("RoundRobinPartitioning")
     assert "Python" not in plan
 
 
