@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each job returns.
 
 Each constant is one SELECT over the input tables registered as views under
 their own names (``landed_lines``, ``hist_orders`` ...).  They are written from
@@ -547,7 +547,7 @@ SELECT fired.table_name, messages, kept.rows AS rows_kept FROM fired JOIN kept U
 
 
 def all_sql() -> dict[str, str]:
-    """Reference SQL by job name."""
+    """Expected-result SQL by job name."""
     return {
         name[: -len("_SQL")].lower(): value
         for name, value in globals().items()
