@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwheel.warehouse import shared_folder
+
 WINDOW = "5 minutes"
 ALLOWED_LATENESS_SECONDS = 300
 
@@ -33,17 +35,22 @@ def prior_newest(messages: DataFrame, partitions: int) -> DataFrame:
     exclusive running maximum, and the maxima of all earlier partitions (one
     row per partition, broadcast) are folded in.  Equal receipt times always
     share a partition, so "strictly earlier" holds across partition borders.
+
+    The per-partition results are checkpointed (to the shared checkpoint
+    folder) before they are used twice: range boundaries come from sampling,
+    so two evaluations could number the partitions differently.
     """
     per_receipt = messages.groupBy("received_at").agg(F.max("publish_time").alias("newest"))
     ranged = per_receipt.repartitionByRange(partitions, "received_at").withColumn("part", F.spark_partition_id())
     within = Window.partitionBy("part").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("part")
+    shared_folder(messages.sparkSession)
     local = ranged.select(
         "part",
         "received_at",
         F.max("newest").over(within).alias("local_seen"),
         F.max("newest").over(whole).alias("part_newest"),
-    )
+    ).checkpoint(eager=True)
     per_part = local.groupBy("part").agg(F.max("part_newest").alias("part_newest"))
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = per_part.select("part", F.max("part_newest").over(earlier_parts).alias("before"))
