@@ -7,9 +7,6 @@ keep any lineage columns (``path``, ``line_no``, ``load_id``) they arrive with.
 
 from __future__ import annotations
 
-import contextvars
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -55,29 +52,18 @@ def conform_split(rows: DataFrame, table: str | Table) -> tuple[DataFrame, DataF
     return valid, rejected
 
 
-_OUTCOMES: contextvars.ContextVar[list | None] = contextvars.ContextVar("conform_outcomes", default=None)
-
-
-@contextmanager
-def recording_outcomes() -> Iterator[list]:
-    """Within the block, every ``conform`` call also records (table, valid, rejected)."""
-    seen: list = []
-    token = _OUTCOMES.set(seen)
-    try:
-        yield seen
-    finally:
-        _OUTCOMES.reset(token)
-
-
 def conform(rows: DataFrame, table: str | Table) -> DataFrame:
     """Only the rows of ``rows`` that conform to ``table``, typed as the table."""
-    valid, rejected = conform_split(rows, table)
-    seen = _OUTCOMES.get()
-    if seen is not None:
-        seen.append((_table(table).name, valid, rejected))
+    valid, _ = conform_split(rows, table)
     return valid
 
 
+def missing_reason(row: Column, table: str | Table) -> Column:
+    """For a row struct: the first required column that is NULL, as 'name: required', or NULL."""
+    required = [c for c in _table(table).required if c != "updated_at"]
+    return F.coalesce(*[F.when(row[c].isNull(), F.lit(f"{c}: required")) for c in required])
+
+
 def table_columns(rows: DataFrame, table: str | Table) -> DataFrame:
     """Just the table's columns, in table order."""
     return rows.select(*_table(table).columns)

@@ -64,24 +64,33 @@ def bad_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     return classify_lines(lines, feed).where(~F.col("is_document")).select("path", "line_no", "feed", "body")
 
 
-def staged_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """One feed's routed lines, classified and parsed in a single pass.
+def parsed_lines(lines: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+    """Routed lines of ``feeds``, classified and parsed in a single pass.
 
-    Columns: path, line_no, load_id, updated_at, is_document, ``doc`` (the
-    parsed struct, documents only) and ``body`` (bad lines only).  A load
-    writes this once and reads it back for every table and the quarantine.
+    Columns: path, line_no, feed, load_id, updated_at, is_document, one
+    ``doc_<feed>`` column per feed (the parsed struct, set only for that
+    feed's documents) and ``body`` (bad lines only).  A load generates every
+    table's rows and the quarantine from this in one pass.
     """
+    classified = classify_lines(lines, feeds[0]) if len(feeds) == 1 else classify_lines(lines)
+    if len(feeds) not in (1, len(FEED_DOCUMENTS)):
+        classified = classified.where(F.col("feed").isin(*feeds))
     is_doc = F.col("is_document")
-    classified = evaluate_once(
-        classify_lines(lines, feed), doc=F.when(is_doc, F.from_json(F.col("_text"), FEED_DOCUMENTS[feed], JSON_OPTIONS))
+    parsed = evaluate_once(
+        classified,
+        **{
+            f"doc_{feed}": F.when(is_doc & (F.col("feed") == feed), F.from_json(F.col("_text"), FEED_DOCUMENTS[feed], JSON_OPTIONS))
+            for feed in feeds
+        },
     )
-    return classified.select(
+    return parsed.select(
         "path",
         "line_no",
+        "feed",
         load_identity(F.col("path"), F.col("modified_at")).alias("load_id"),
         utc_wall_time(F.col("modified_at")).alias("updated_at"),
         is_doc,
-        "doc",
+        *[f"doc_{feed}" for feed in feeds],
         F.when(~is_doc, F.col("body")).alias("body"),
     )
 

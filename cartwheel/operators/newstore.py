@@ -1,102 +1,121 @@
 """Point-of-sale feed: projections and rules.
 
-Input is ``feed_documents(lines, "newstore")``; fields sit at the document
-root.  The feed uses ``order_id`` for status and sources, ``external_order_id``
-for shipments and ``shipment_uuid`` for items, and every shipment row carries
-the placeholder id 'id value ?'.
+Fields sit at the document root.  The feed uses ``order_id`` for status and
+sources, ``external_order_id`` for shipments and ``shipment_uuid`` for items,
+and every shipment row carries the placeholder id 'id value ?'.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import as_bigint, last_element
-from cartwheel.operators.conform import conform
+from cartwheel.operators.rows import accepted, each, errors, only_if, project
 
 SOURCE = "newstore"
 PLACEHOLDER_SHIPMENT_ID = "id value ?"
+FAILED_DELIVERY = ("failed", "rejected", "partially_rejected")
 
 
-def _d():
-    return F.col("doc")
-
-_LINEAGE = ("path", "line_no", "load_id")
-
-
-def order_status(docs: DataFrame) -> DataFrame:
+def order_status_rows(doc: Column) -> Column:
     """Order status as written, and the last payment's status lower-cased."""
-    statuses = F.array(
-        F.struct(F.lit("order").alias("type"), _d()["status_label"].alias("status")),
-        F.struct(F.lit("payment").alias("type"), F.lower(last_element(_d()["payments"])["status_label"]).alias("status")),
-    )
-    rows = docs.select(*_LINEAGE, _d()["order_id"].alias("order_number"), "updated_at", F.inline(statuses)).select(
-        *_LINEAGE, "order_number", F.lit(SOURCE).alias("source"), "type", "status", "updated_at"
-    )
-    return conform(rows, "order_status")
-
 
-def order_shipments(docs: DataFrame) -> DataFrame:
-    """The last shipment of each order, under the placeholder id."""
-    rows = docs.where(F.size(_d()["shipments"]) > 0).select(
-        *_LINEAGE,
-        F.lit(PLACEHOLDER_SHIPMENT_ID).alias("id"),
-        F.lit(SOURCE).alias("source"),
-        _d()["external_order_id"].alias("order_number"),
-        last_element(_d()["shipments"])["details"]["delivery_status_id"].alias("status"),
-        "updated_at",
+    def row(kind: str, status: Column) -> Column:
+        return F.struct(
+            doc["order_id"].alias("order_number"), F.lit(SOURCE).alias("source"), F.lit(kind).alias("type"), status.alias("status")
+        )
+
+    return F.array(row("order", doc["status_label"]), row("payment", F.lower(last_element(doc["payments"])["status_label"])))
+
+
+def order_shipments_rows(doc: Column) -> Column:
+    """The last shipment of the order, under the placeholder id."""
+    return only_if(
+        F.size(doc["shipments"]) > 0,
+        F.array(
+            F.struct(
+                F.lit(PLACEHOLDER_SHIPMENT_ID).alias("id"),
+                F.lit(SOURCE).alias("source"),
+                doc["external_order_id"].alias("order_number"),
+                last_element(doc["shipments"])["details"]["delivery_status_id"].alias("status"),
+            )
+        ),
     )
-    return conform(rows, "order_shipments")
 
 
-def order_sources(docs: DataFrame) -> DataFrame:
-    rows = docs.select(*_LINEAGE, _d()["order_id"].alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
-    return conform(rows, "order_sources")
+def order_sources_rows(doc: Column) -> Column:
+    return F.array(F.struct(doc["order_id"].alias("order_number"), F.lit(SOURCE).alias("source")))
 
 
-def order_items(docs: DataFrame) -> DataFrame:
+def order_items_rows(doc: Column) -> Column:
     """One row per ordered product, under the document's ``shipment_uuid``."""
-    products = docs.select(
-        *_LINEAGE, "updated_at", _d()["shipment_uuid"].alias("shipment_id"), F.explode(_d()["ordered_products"]).alias("p")
+    return each(
+        doc["ordered_products"],
+        lambda p: F.struct(
+            p["sku"].alias("id"),
+            doc["shipment_uuid"].alias("shipment_id"),
+            F.lit(SOURCE).alias("source"),
+            p["name"].alias("name"),
+            p["price"].alias("price"),
+            as_bigint(p["quantity"]).alias("quantity"),
+        ),
     )
-    rows = products.select(
-        *_LINEAGE,
-        F.col("p.sku").alias("id"),
-        "shipment_id",
-        F.lit(SOURCE).alias("source"),
-        F.col("p.name").alias("name"),
-        F.col("p.price").alias("price"),
-        as_bigint(F.col("p.quantity")).alias("quantity"),
-        "updated_at",
-    )
-    return conform(rows, "order_items")
-
-
-def _errors(rows: DataFrame, error_type: str, source: str) -> DataFrame:
-    out = rows.select(
-        *_LINEAGE, "order_number", F.lit(error_type).alias("error_type"), "updated_at", F.lit(source).alias("source")
-    )
-    return conform(out, "order_errors")
 
 
-def payment_errors(docs: DataFrame) -> DataFrame:
+def payment_errors_rows(doc: Column) -> Column:
     """'payment_failure' when the last payment's lower-cased status is 'pending'."""
-    pending = order_status(docs).where((F.col("type") == "payment") & (F.col("status") == "pending"))
-    return _errors(pending, "payment_failure", SOURCE)
+    statuses = accepted(order_status_rows(doc), "order_status")
+    pending = F.filter(statuses, lambda r: (r["type"] == "payment") & (r["status"] == "pending"))
+    return errors(pending, "payment_failure", SOURCE)
 
 
-FAILED_DELIVERY = ("failed", "rejected", "partially_rejected")
-
-
-def delivery_errors(docs: DataFrame, *, source_label: str = "shopify") -> DataFrame:
+def delivery_errors_rows(doc: Column, source_label: str = "shopify") -> Column:
     """'delivery_failure' when the last shipment failed, was rejected or has no status.
 
     These rows are labelled 'shopify' by default, as the existing warehouse
     rows are; pass ``source_label="newstore"`` for the true feed name.
     """
-    status = F.col("status")
-    failed = order_shipments(docs).where(status.isNull() | status.isin(*FAILED_DELIVERY))
-    return _errors(failed, "delivery_failure", source_label)
+    shipments = accepted(order_shipments_rows(doc), "order_shipments")
+    failed = F.filter(shipments, lambda r: r["status"].isNull() | r["status"].isin(*FAILED_DELIVERY))
+    return errors(failed, "delivery_failure", source_label)
+
+
+ROWS = {
+    "order_status": order_status_rows,
+    "order_shipments": order_shipments_rows,
+    "order_sources": order_sources_rows,
+    "order_items": order_items_rows,
+}
+LOAD_RULE_ROWS = (payment_errors_rows, delivery_errors_rows)
+
+
+def _doc() -> Column:
+    return F.col("doc")
+
+
+def order_status(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_status", order_status_rows(_doc()))
+
+
+def order_shipments(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_shipments", order_shipments_rows(_doc()))
+
+
+def order_sources(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_sources", order_sources_rows(_doc()))
+
+
+def order_items(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_items", order_items_rows(_doc()))
+
+
+def payment_errors(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_errors", payment_errors_rows(_doc()))
+
+
+def delivery_errors(docs: DataFrame, *, source_label: str = "shopify") -> DataFrame:
+    return project(docs, "order_errors", delivery_errors_rows(_doc(), source_label))
 
 
 PROJECTIONS = {
@@ -105,5 +124,4 @@ PROJECTIONS = {
     "order_sources": order_sources,
     "order_items": order_items,
 }
-
 LOAD_RULES = (payment_errors, delivery_errors)

@@ -11,17 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import as_bigint, last_element
-from cartwheel.operators.conform import conform
+from cartwheel.operators.rows import accepted, each, errors, only_if, project
 
 SOURCE = "shiphawk"
 
 
-def _d():
-    return F.col("doc")
-
-_LINEAGE = ("path", "line_no", "load_id")
-
-
 def order_of(shipment: Column) -> Column:
     """The order a shipment id belongs to: the text before its first '-'."""
     return F.substring_index(shipment, "-", 1)
@@ -31,72 +25,99 @@ def dotted(shipment: Column) -> Column:
     return F.replace(shipment, F.lit("-"), F.lit("."))
 
 
-def order_shipments(docs: DataFrame) -> DataFrame:
-    rows = docs.select(
-        *_LINEAGE,
-        _d()["order_number"].alias("id"),
-        F.lit(SOURCE).alias("source"),
-        order_of(_d()["order_number"]).alias("order_number"),
-        _d()["status"].alias("status"),
-        "updated_at",
+def order_shipments_rows(doc: Column) -> Column:
+    return F.array(
+        F.struct(
+            doc["order_number"].alias("id"),
+            F.lit(SOURCE).alias("source"),
+            order_of(doc["order_number"]).alias("order_number"),
+            doc["status"].alias("status"),
+        )
     )
-    return conform(rows, "order_shipments")
 
 
-def order_items(docs: DataFrame) -> DataFrame:
-    items = docs.select(
-        *_LINEAGE, "updated_at", dotted(_d()["order_number"]).alias("shipment_id"), F.explode(_d()["shipment_line_items"]).alias("li")
-    )
-    rows = items.select(
-        *_LINEAGE,
-        F.col("li.sku").alias("id"),
-        "shipment_id",
-        F.lit(SOURCE).alias("source"),
-        F.col("li.name").alias("name"),
-        F.col("li.value").alias("price"),
-        as_bigint(F.col("li.quantity")).alias("quantity"),
-        "updated_at",
+def order_items_rows(doc: Column) -> Column:
+    return each(
+        doc["shipment_line_items"],
+        lambda li: F.struct(
+            li["sku"].alias("id"),
+            dotted(doc["order_number"]).alias("shipment_id"),
+            F.lit(SOURCE).alias("source"),
+            li["name"].alias("name"),
+            li["value"].alias("price"),
+            as_bigint(li["quantity"]).alias("quantity"),
+        ),
     )
-    return conform(rows, "order_items")
 
 
-def order_sources(docs: DataFrame) -> DataFrame:
-    rows = docs.select(*_LINEAGE, order_of(_d()["order_number"]).alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
-    return conform(rows, "order_sources")
+def order_sources_rows(doc: Column) -> Column:
+    return F.array(F.struct(order_of(doc["order_number"]).alias("order_number"), F.lit(SOURCE).alias("source")))
 
 
-def shipment_trackings(docs: DataFrame) -> DataFrame:
+def shipment_trackings_rows(doc: Column) -> Column:
     """The last package's tracking number and link; NULLs and empty text kept."""
-    rows = docs.where(F.size(_d()["packages"]) > 0).select(
-        *_LINEAGE,
-        _d()["order_number"].alias("shipment_id"),
-        F.lit(SOURCE).alias("source"),
-        last_element(_d()["packages"])["tracking_number"].alias("tracking_id"),
-        last_element(_d()["packages"])["tracking_url"].alias("tracking_link"),
-        "updated_at",
+    package = last_element(doc["packages"])
+    return only_if(
+        F.size(doc["packages"]) > 0,
+        F.array(
+            F.struct(
+                doc["order_number"].alias("shipment_id"),
+                F.lit(SOURCE).alias("source"),
+                package["tracking_number"].alias("tracking_id"),
+                package["tracking_url"].alias("tracking_link"),
+            )
+        ),
     )
-    return conform(rows, "shipment_trackings")
 
 
-def _errors(rows: DataFrame, error_type: str) -> DataFrame:
-    out = rows.select(
-        *_LINEAGE, "order_number", F.lit(error_type).alias("error_type"), "updated_at", F.lit(SOURCE).alias("source")
-    )
-    return conform(out, "order_errors")
+def delivery_errors_rows(doc: Column) -> Column:
+    """'delivery_failure' for shipments with no status ('failure' is not flagged)."""
+    shipments = accepted(order_shipments_rows(doc), "order_shipments")
+    return errors(F.filter(shipments, lambda r: r["status"].isNull()), "delivery_failure", SOURCE)
+
+
+def tracking_errors_rows(doc: Column) -> Column:
+    """'tracking_number_error' when no package has a non-empty tracking number."""
+    has_number = F.exists(doc["packages"], lambda p: p["tracking_number"].isNotNull() & (p["tracking_number"] != ""))
+    flagged = doc["order_number"].isNotNull() & ~F.coalesce(has_number, F.lit(False))
+    return only_if(flagged, errors(F.array(F.struct(order_of(doc["order_number"]).alias("order_number"))), "tracking_number_error", SOURCE))
+
+
+ROWS = {
+    "order_shipments": order_shipments_rows,
+    "order_items": order_items_rows,
+    "order_sources": order_sources_rows,
+    "shipment_trackings": shipment_trackings_rows,
+}
+LOAD_RULE_ROWS = (delivery_errors_rows,)
+
+
+def _doc() -> Column:
+    return F.col("doc")
+
+
+def order_shipments(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_shipments", order_shipments_rows(_doc()))
+
+
+def order_items(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_items", order_items_rows(_doc()))
+
+
+def order_sources(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_sources", order_sources_rows(_doc()))
+
+
+def shipment_trackings(docs: DataFrame) -> DataFrame:
+    return project(docs, "shipment_trackings", shipment_trackings_rows(_doc()))
 
 
 def delivery_errors(docs: DataFrame) -> DataFrame:
-    """'delivery_failure' for shipments with no status ('failure' is not flagged)."""
-    return _errors(order_shipments(docs).where(F.col("status").isNull()), "delivery_failure")
+    return project(docs, "order_errors", delivery_errors_rows(_doc()))
 
 
 def tracking_errors(docs: DataFrame) -> DataFrame:
-    """'tracking_number_error' when no package has a non-empty tracking number."""
-    has_number = F.exists(_d()["packages"], lambda p: p["tracking_number"].isNotNull() & (p["tracking_number"] != ""))
-    flagged = docs.where(_d()["order_number"].isNotNull() & ~F.coalesce(has_number, F.lit(False))).select(
-        *_LINEAGE, order_of(_d()["order_number"]).alias("order_number"), "updated_at"
-    )
-    return _errors(flagged, "tracking_number_error")
+    return project(docs, "order_errors", tracking_errors_rows(_doc()))
 
 
 PROJECTIONS = {
@@ -105,5 +126,4 @@ PROJECTIONS = {
     "order_sources": order_sources,
     "shipment_trackings": shipment_trackings,
 }
-
 LOAD_RULES = (delivery_errors,)

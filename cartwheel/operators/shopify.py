@@ -1,179 +1,234 @@
 """Storefront feed: projections of order documents and the storefront rules.
 
-Input is the output of ``feed_documents(lines, "shopify")``; every field lives
-under the top-level ``order`` object.  Each function returns the table's
-columns plus the lineage columns ``path`` and ``line_no``, already conformed
-(rows missing a required value are rejected).
+Every field lives under the top-level ``order`` object.  Each ``*_rows``
+function maps a parsed document to candidate rows of one table; the
+DataFrame functions below take ``feed_documents(lines, "shopify")`` and
+return accepted rows with their lineage (``path``, ``line_no``, ``load_id``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import as_bigint, first_or_null_text, last_element, local_date_time
-from cartwheel.operators.conform import conform
+from cartwheel.operators.rows import accepted, each, errors, flat_each, only_if, project
 
 SOURCE = "shopify"
 
 
-def _o():
-    return F.col("doc.order")
-
-_LINEAGE = ("path", "line_no", "load_id")
-
-
-def orders(docs: DataFrame) -> DataFrame:
-    """One orders row per document; missing ``address2`` becomes the text 'null'."""
-    address = _o()["shipping_address"]
-    rows = docs.select(
-        *_LINEAGE,
-        _o()["name"].alias("number"),
-        as_bigint(_o()["customer"]["id"]).alias("customer_id"),
-        address["address1"].alias("street1"),
-        F.coalesce(address["address2"], F.lit("null")).alias("street2"),
-        address["zip"].alias("zip_code"),
-        address["city"].alias("city"),
-        address["country"].alias("country"),
-        local_date_time(_o()["created_at"]).alias("created_at"),
-        "updated_at",
+def _o(doc: Column) -> Column:
+    return doc["order"]
+
+
+def orders_rows(doc: Column) -> Column:
+    """One orders row; a missing ``address2`` becomes the text 'null'."""
+    o = _o(doc)
+    address = o["shipping_address"]
+    return F.array(
+        F.struct(
+            o["name"].alias("number"),
+            as_bigint(o["customer"]["id"]).alias("customer_id"),
+            address["address1"].alias("street1"),
+            F.coalesce(address["address2"], F.lit("null")).alias("street2"),
+            address["zip"].alias("zip_code"),
+            address["city"].alias("city"),
+            address["country"].alias("country"),
+            local_date_time(o["created_at"]).alias("created_at"),
+        )
     )
-    return conform(rows, "orders")
 
 
-def customers(docs: DataFrame) -> DataFrame:
-    """One customers row per document with an integer customer id; missing names become 'null'."""
-    customer = _o()["customer"]
-    rows = docs.select(
-        *_LINEAGE,
-        as_bigint(customer["id"]).alias("id"),
-        F.coalesce(customer["last_name"], F.lit("null")).alias("lastname"),
-        F.coalesce(customer["first_name"], F.lit("null")).alias("firstname"),
-        "updated_at",
+def customers_rows(doc: Column) -> Column:
+    """One customers row for an integer customer id; missing names become 'null'."""
+    customer = _o(doc)["customer"]
+    return F.array(
+        F.struct(
+            as_bigint(customer["id"]).alias("id"),
+            F.coalesce(customer["last_name"], F.lit("null")).alias("lastname"),
+            F.coalesce(customer["first_name"], F.lit("null")).alias("firstname"),
+        )
     )
-    return conform(rows, "customers")
 
 
-def order_items(docs: DataFrame) -> DataFrame:
+def order_items_rows(doc: Column) -> Column:
     """One row per line item of every fulfillment; the shipment is the fulfillment's name."""
-    fulfillments = docs.select(*_LINEAGE, "updated_at", F.explode(_o()["fulfillments"]).alias("f"))
-    items = fulfillments.select(
-        *_LINEAGE, "updated_at", F.col("f.name").alias("shipment_id"), F.explode("f.line_items").alias("li")
-    )
-    rows = items.select(
-        *_LINEAGE,
-        F.col("li.sku").alias("id"),
-        "shipment_id",
-        F.lit(SOURCE).alias("source"),
-        F.col("li.name").alias("name"),
-        F.col("li.price").alias("price"),
-        as_bigint(F.col("li.quantity")).alias("quantity"),
-        "updated_at",
+    return flat_each(
+        _o(doc)["fulfillments"],
+        lambda f: each(
+            f["line_items"],
+            lambda li: F.struct(
+                li["sku"].alias("id"),
+                f["name"].alias("shipment_id"),
+                F.lit(SOURCE).alias("source"),
+                li["name"].alias("name"),
+                li["price"].alias("price"),
+                as_bigint(li["quantity"]).alias("quantity"),
+            ),
+        ),
     )
-    return conform(rows, "order_items")
 
 
-def order_sources(docs: DataFrame) -> DataFrame:
-    rows = docs.select(*_LINEAGE, _o()["name"].alias("order_number"), F.lit(SOURCE).alias("source"), "updated_at")
-    return conform(rows, "order_sources")
+def order_sources_rows(doc: Column) -> Column:
+    return F.array(F.struct(_o(doc)["name"].alias("order_number"), F.lit(SOURCE).alias("source")))
 
 
-def order_status(docs: DataFrame) -> DataFrame:
-    """Unpivot into order, fulfillment and payment status rows.
+def order_status_rows(doc: Column) -> Column:
+    """Order, fulfillment and payment status rows.
 
     Order status: cancelled if ``cancelled_at`` is set, else closed if
     ``closed_at`` is set, else opened.  Fulfillment status defaults to
-    'unfulfilled'.  The payment row is left out when ``financial_status`` is NULL.
+    'unfulfilled'.  No payment row when ``financial_status`` is NULL.
     """
+    o = _o(doc)
     order_state = (
-        F.when(_o()["cancelled_at"].isNotNull(), F.lit("cancelled"))
-        .when(_o()["closed_at"].isNotNull(), F.lit("closed"))
+        F.when(o["cancelled_at"].isNotNull(), F.lit("cancelled"))
+        .when(o["closed_at"].isNotNull(), F.lit("closed"))
         .otherwise(F.lit("opened"))
     )
-    statuses = F.array(
-        F.struct(F.lit("order").alias("type"), order_state.alias("status")),
-        F.struct(F.lit("fulfillment").alias("type"), F.coalesce(_o()["fulfillment_status"], F.lit("unfulfilled")).alias("status")),
-        F.struct(F.lit("payment").alias("type"), _o()["financial_status"].alias("status")),
-    )
-    rows = docs.select(
-        *_LINEAGE, _o()["name"].alias("order_number"), "updated_at", F.inline(statuses)
-    ).select(*_LINEAGE, "order_number", F.lit(SOURCE).alias("source"), "type", "status", "updated_at")
-    return conform(rows, "order_status")
 
+    def row(kind: str, status: Column) -> Column:
+        return F.struct(
+            o["name"].alias("order_number"), F.lit(SOURCE).alias("source"), F.lit(kind).alias("type"), status.alias("status")
+        )
 
-def _last_fulfillment(docs: DataFrame) -> DataFrame:
-    return docs.where(F.size(_o()["fulfillments"]) > 0).select(
-        *_LINEAGE, "updated_at", _o()["name"].alias("order_name"), last_element(_o()["fulfillments"]).alias("f")
+    return F.array(
+        row("order", order_state),
+        row("fulfillment", F.coalesce(o["fulfillment_status"], F.lit("unfulfilled"))),
+        row("payment", o["financial_status"]),
     )
 
 
-def order_shipments(docs: DataFrame) -> DataFrame:
-    """The last fulfillment of each order as its shipment."""
-    rows = _last_fulfillment(docs).select(
-        *_LINEAGE,
-        F.col("f.name").alias("id"),
-        F.lit(SOURCE).alias("source"),
-        F.col("order_name").alias("order_number"),
-        F.col("f.shipment_status").alias("status"),
-        "updated_at",
+def _last_fulfillment(doc: Column) -> Column:
+    return last_element(_o(doc)["fulfillments"])
+
+
+def order_shipments_rows(doc: Column) -> Column:
+    """The last fulfillment of the order as its shipment."""
+    f = _last_fulfillment(doc)
+    return only_if(
+        F.size(_o(doc)["fulfillments"]) > 0,
+        F.array(
+            F.struct(
+                f["name"].alias("id"),
+                F.lit(SOURCE).alias("source"),
+                _o(doc)["name"].alias("order_number"),
+                f["shipment_status"].alias("status"),
+            )
+        ),
     )
-    return conform(rows, "order_shipments")
 
 
-def shipment_trackings(docs: DataFrame) -> DataFrame:
+def shipment_trackings_rows(doc: Column) -> Column:
     """First tracking number and link of the last fulfillment ('null' text for none)."""
-    rows = _last_fulfillment(docs).select(
-        *_LINEAGE,
-        F.col("f.name").alias("shipment_id"),
-        F.lit(SOURCE).alias("source"),
-        first_or_null_text(F.col("f.tracking_numbers")).alias("tracking_id"),
-        first_or_null_text(F.col("f.tracking_urls")).alias("tracking_link"),
-        "updated_at",
+    f = _last_fulfillment(doc)
+    return only_if(
+        F.size(_o(doc)["fulfillments"]) > 0,
+        F.array(
+            F.struct(
+                f["name"].alias("shipment_id"),
+                F.lit(SOURCE).alias("source"),
+                first_or_null_text(f["tracking_numbers"]).alias("tracking_id"),
+                first_or_null_text(f["tracking_urls"]).alias("tracking_link"),
+            )
+        ),
     )
-    return conform(rows, "shipment_trackings")
 
 
-def _errors(rows: DataFrame, error_type: str, source: str = SOURCE) -> DataFrame:
-    out = rows.select(
-        *_LINEAGE,
-        F.col("order_number"),
-        F.lit(error_type).alias("error_type"),
-        "updated_at",
-        F.lit(source).alias("source"),
+def _flag(doc: Column, condition: Column, error_type: str) -> Column:
+    o = _o(doc)
+    return only_if(o["name"].isNotNull() & condition, errors(F.array(F.struct(o["name"].alias("order_number"))), error_type, SOURCE))
+
+
+def customer_errors_rows(doc: Column) -> Column:
+    """'missing_customer_info' when the customer, its id or either name is NULL (empty text passes)."""
+    c = _o(doc)["customer"]
+    return _flag(doc, c.isNull() | c["id"].isNull() | c["first_name"].isNull() | c["last_name"].isNull(), "missing_customer_info")
+
+
+def payment_errors_rows(doc: Column) -> Column:
+    """'payment_failure' when the payment status is exactly 'voided'."""
+    return _flag(doc, _o(doc)["financial_status"] == "voided", "payment_failure")
+
+
+def delivery_errors_rows(doc: Column) -> Column:
+    """'delivery_failure' when the last shipment's status is NULL or exactly 'failure'."""
+    shipments = accepted(order_shipments_rows(doc), "order_shipments")
+    failed = F.filter(shipments, lambda r: r["status"].isNull() | (r["status"] == "failure"))
+    return errors(failed, "delivery_failure", SOURCE)
+
+
+def tracking_errors_rows(doc: Column) -> Column:
+    """'tracking_number_error' for each fulfillment (any position) with no tracking numbers."""
+    o = _o(doc)
+    bare = F.filter(
+        F.coalesce(o["fulfillments"], F.array()), lambda f: F.coalesce(F.size(f["tracking_numbers"]), F.lit(0)) == 0
     )
-    return conform(out, "order_errors")
+    return only_if(o["name"].isNotNull(), errors(F.transform(bare, lambda f: F.struct(o["name"].alias("order_number"))), "tracking_number_error", SOURCE))
+
+
+# Candidate rows by target table, in load order, and the rules the load writes
+# (tracking errors are not wired into the load).
+ROWS = {
+    "orders": orders_rows,
+    "customers": customers_rows,
+    "order_items": order_items_rows,
+    "order_sources": order_sources_rows,
+    "order_status": order_status_rows,
+    "order_shipments": order_shipments_rows,
+    "shipment_trackings": shipment_trackings_rows,
+}
+LOAD_RULE_ROWS = (customer_errors_rows, payment_errors_rows, delivery_errors_rows)
+
+
+def _doc() -> Column:
+    return F.col("doc")
+
+
+def orders(docs: DataFrame) -> DataFrame:
+    return project(docs, "orders", orders_rows(_doc()))
+
+
+def customers(docs: DataFrame) -> DataFrame:
+    return project(docs, "customers", customers_rows(_doc()))
+
+
+def order_items(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_items", order_items_rows(_doc()))
+
+
+def order_sources(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_sources", order_sources_rows(_doc()))
+
+
+def order_status(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_status", order_status_rows(_doc()))
+
+
+def order_shipments(docs: DataFrame) -> DataFrame:
+    return project(docs, "order_shipments", order_shipments_rows(_doc()))
+
+
+def shipment_trackings(docs: DataFrame) -> DataFrame:
+    return project(docs, "shipment_trackings", shipment_trackings_rows(_doc()))
 
 
 def customer_errors(docs: DataFrame) -> DataFrame:
-    """'missing_customer_info' when the customer, its id or either name is NULL (empty text passes)."""
-    c = _o()["customer"]
-    missing = c.isNull() | c["id"].isNull() | c["first_name"].isNull() | c["last_name"].isNull()
-    flagged = docs.where(_o()["name"].isNotNull() & missing).select(*_LINEAGE, _o()["name"].alias("order_number"), "updated_at")
-    return _errors(flagged, "missing_customer_info")
+    return project(docs, "order_errors", customer_errors_rows(_doc()))
 
 
 def payment_errors(docs: DataFrame) -> DataFrame:
-    """'payment_failure' for each payment status row that is exactly 'voided'."""
-    voided = order_status(docs).where((F.col("type") == "payment") & (F.col("status") == "voided"))
-    return _errors(voided, "payment_failure")
+    return project(docs, "order_errors", payment_errors_rows(_doc()))
 
 
 def delivery_errors(docs: DataFrame) -> DataFrame:
-    """'delivery_failure' when the last shipment's status is NULL or exactly 'failure'."""
-    failed = order_shipments(docs).where(F.col("status").isNull() | (F.col("status") == "failure"))
-    return _errors(failed, "delivery_failure")
+    return project(docs, "order_errors", delivery_errors_rows(_doc()))
 
 
 def tracking_errors(docs: DataFrame) -> DataFrame:
-    """'tracking_number_error' for each fulfillment (any position) with no tracking numbers."""
-    fulfillments = docs.where(_o()["name"].isNotNull()).select(
-        *_LINEAGE, "updated_at", _o()["name"].alias("order_number"), F.explode(_o()["fulfillments"]).alias("f")
-    )
-    flagged = fulfillments.where(F.coalesce(F.size(F.col("f.tracking_numbers")), F.lit(0)) == 0)
-    return _errors(flagged, "tracking_number_error")
+    return project(docs, "order_errors", tracking_errors_rows(_doc()))
 
 
-# Projections by target table, in load order.
 PROJECTIONS = {
     "orders": orders,
     "customers": customers,
@@ -183,6 +238,4 @@ PROJECTIONS = {
     "order_shipments": order_shipments,
     "shipment_trackings": shipment_trackings,
 }
-
-# Error rules the load writes (tracking errors are not wired into the load).
 LOAD_RULES = (customer_errors, payment_errors, delivery_errors)

@@ -1,41 +1,48 @@
 """Feed loads: from landed lines to appended table rows and load events.
 
 ``feed_table`` gives the rows one feed's load appends to one table;
-``load_rows`` unions them across feeds.  ``run_feed_load`` is the load job:
-it parses the feed's lines once into a staging table, quarantines bad lines,
-appends each table's rows to history (one partition per file load, so a rerun
-replaces instead of duplicating), and only then publishes one load event per
-(file, table) with the number of rows written.
+``load_rows`` unions them across feeds.  ``run_loads`` is the load job: it
+parses the lines of the given feeds once into a staging table, appends every
+table's rows and the quarantined bad lines to history in one write (by run,
+with each row's file load recorded, so a rerun of a file supersedes its older
+copy), and only then publishes one load event per (file, table) with the
+number of rows written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.operators import newstore, shiphawk, shopify
 from cartwheel.operators.conform import union_all
-from cartwheel.operators.documents import bad_lines, feed_documents, staged_lines
+from cartwheel.operators.documents import bad_lines, feed_documents, parsed_lines
+from cartwheel.operators.rows import accepted, only_if, project
 from cartwheel.schemas import BAD_LINES, BAD_LINES_SCHEMA, FEED_TABLES, FEEDS, TABLES, flat_schema
-from cartwheel.warehouse import LOAD_ID, Warehouse, new_run_id
+from cartwheel.sources.landing import feed_of, load_identity
+from cartwheel.warehouse import LOAD_ID, Warehouse, history_entry, new_run_id
 
 FEED_MODULES = {"shopify": shopify, "newstore": newstore, "shiphawk": shiphawk}
 
-LOADS_SCHEMA = flat_schema("path STRING, feed STRING, updated_at TIMESTAMP_NTZ, lines BIGINT")
 EVENTS_SCHEMA = flat_schema(
     "path STRING, table_name STRING, topic STRING, payload STRING, rows BIGINT, written_at TIMESTAMP, published_at TIMESTAMP"
 )
 
 
-def feed_table(docs: DataFrame, feed: str, table: str) -> DataFrame:
-    """Rows ``feed``'s load appends to ``table`` (with lineage columns)."""
+def feed_rows(feed: str, doc: Column) -> dict[str, Column]:
+    """Accepted rows ``feed``'s load appends to each of its tables, as row arrays of one document."""
     module = FEED_MODULES[feed]
-    if table == "order_errors":
-        return union_all([rule(docs) for rule in module.LOAD_RULES])
-    return module.PROJECTIONS[table](docs)
+    out = {table: accepted(rows(doc), table) for table, rows in module.ROWS.items()}
+    out["order_errors"] = accepted(F.concat(*[rule(doc) for rule in module.LOAD_RULE_ROWS]), "order_errors")
+    return {table: out[table] for table in FEED_TABLES[feed]}
+
+
+def feed_table(docs: DataFrame, feed: str, table: str) -> DataFrame:
+    """Rows ``feed``'s load appends to ``table``, with lineage columns."""
+    return project(docs, table, feed_rows(feed, F.col("doc"))[table])
 
 
 def load_rows(lines: DataFrame, table: str) -> DataFrame:
@@ -45,13 +52,18 @@ def load_rows(lines: DataFrame, table: str) -> DataFrame:
 
 
 def load_row_counts(lines: DataFrame) -> DataFrame:
-    """Rows appended per (table_name, feed), for pairs with at least one row."""
+    """Rows appended per (table_name, feed), for pairs with at least one row.
+
+    One pass per feed: each document contributes the sizes of its row arrays.
+    """
     frames = []
     for feed in FEEDS:
-        docs = feed_documents(lines, feed)
-        for table in FEED_TABLES[feed]:
-            frames.append(feed_table(docs, feed, table).select(F.lit(table).alias("table_name"), F.lit(feed).alias("feed")))
-    return union_all(frames).groupBy("table_name", "feed").agg(F.count(F.lit(1)).alias("rows"))
+        rows = feed_rows(feed, F.col("doc"))
+        sizes = F.array(*[F.struct(F.lit(t).alias("table_name"), F.size(r).alias("n")) for t, r in rows.items()])
+        per_doc = feed_documents(lines, feed).select(F.inline(sizes))
+        frames.append(per_doc.groupBy("table_name").agg(F.sum("n").alias("rows")).withColumn("feed", F.lit(feed)))
+    counts = union_all(frames).where(F.col("rows") > 0)
+    return counts.select("table_name", "feed", F.col("rows").cast("bigint").alias("rows"))
 
 
 def error_counts_by_load(lines: DataFrame) -> DataFrame:
@@ -90,50 +102,73 @@ def _events(wh: Warehouse, run_id: str, loads: DataFrame, tables: tuple[str, ...
     )
 
 
-def run_feed_load(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Load every file of ``feed`` found in ``lines`` into ``wh``.
+def _tagger(table: str):
+    return lambda row: history_entry(table, row)
 
-    Returns one row per target table and ``bad_lines`` with the rows this run
-    appended (zeros included).  Each file is one load, stamped with its
+
+def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Load every file of ``feeds`` found in ``lines`` into ``wh``, all feeds in one run.
+
+    Returns one row per (feed, target table or ``bad_lines``) with the rows this
+    run appended, zeros included.  Each file is one load, stamped with its
     modification time; rerunning it replaces its rows and events.  Passing the
     ``run_id`` of an earlier run (as a replayed stream batch does) overwrites
     that run's partitions.
 
-    Jobs: parse once into a staging table; one write appends every table and
-    the quarantine; one write publishes the events.
+    One pass does the work: every line is parsed once and a single generator
+    turns it into history entries for all its tables (or the quarantine),
+    written in one job.  The load index comes from a scan of paths and times
+    only, and the events from this run's history partitions.
     """
-    run_id = run_id or new_run_id(feed)
-    staged = wh.stage(staged_lines(lines, feed), f"{feed}-lines")
-    loads = staged.groupBy(LOAD_ID, "path", "updated_at").agg(F.count(F.lit(1)).alias("lines")).withColumn("feed", F.lit(feed))
-
-    docs = staged.where(F.col("is_document")).select("path", "line_no", LOAD_ID, "updated_at", "doc")
-    tables = FEED_TABLES[feed]
-    frames = {table: feed_table(docs, feed, table) for table in tables}
-    frames[BAD_LINES] = staged.where(~F.col("is_document")).select("path", "line_no", F.lit(feed).alias("feed"), "body", LOAD_ID)
-    run_id = wh.append_tables(frames, loads, run_id)
+    parsed = parsed_lines(lines, feeds)
+    entries = []
+    for feed in feeds:
+        for table, rows in feed_rows(feed, F.col(f"doc_{feed}")).items():
+            entries.append(only_if(F.col("feed") == feed, F.transform(rows, _tagger(table))))
+    bad = F.struct(F.col("path"), F.col("line_no"), F.col("feed"), F.col("body"))
+    entries.append(only_if(~F.col("is_document"), F.array(history_entry(BAD_LINES, bad))))
+    generated = parsed.select(LOAD_ID, F.inline(F.concat(*entries)))
+
+    routed = lines.where(F.col("path").isNotNull()).select("path", "modified_at", feed_of(F.col("path")).alias("feed"))
+    loads = (
+        routed.where(F.col("feed").isin(*feeds))
+        .groupBy("path", "modified_at", "feed")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .select(load_identity(F.col("path"), F.col("modified_at")).alias(LOAD_ID), "path", "feed", "lines")
+    )
+    run_id = wh.append_entries(generated, loads, run_id or new_run_id("load"))
     written_at = dt.datetime.now(dt.timezone.utc)
 
     # Events go out only after the table write above has committed.
+    tables = tuple(t for t in TABLES if any(t in FEED_TABLES[f] for f in feeds))
     wh.write_run(_events(wh, run_id, loads, tables, written_at), "load_events", run_id)
-    return load_summary(spark, wh, feed, run_id)
+    return run_summary(spark, wh, run_id, loads, feeds)
 
 
-def load_summary(spark: SparkSession, wh: Warehouse, feed: str, run_id: str) -> DataFrame:
-    """Rows appended per target table (and bad lines) by one run."""
+def run_summary(spark: SparkSession, wh: Warehouse, run_id: str, loads: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+    """Rows one run appended per (feed, table), with bad lines and zero counts."""
     counts = (
         wh.history_index(run_id)
-        .groupBy("table_name")
+        .join(loads.select(LOAD_ID, "feed"), LOAD_ID)
+        .groupBy("feed", "table_name")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    targets = spark.createDataFrame([(t,) for t in (*FEED_TABLES[feed], BAD_LINES)], "table_name STRING")
-    return targets.join(counts, "table_name", "left").select(
-        "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    targets = spark.createDataFrame(
+        [(feed, table) for feed in feeds for table in (*FEED_TABLES[feed], BAD_LINES)], "feed STRING, table_name STRING"
+    )
+    return targets.join(counts, ["feed", "table_name"], "left").select(
+        "feed", "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
 
 
-def run_all_loads(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
-    """Run the three feed loads over ``lines`` into one warehouse."""
-    return {feed: run_feed_load(spark, lines, feed, wh) for feed in FEEDS}
+def run_feed_load(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Load one feed's files; rows appended per target table and bad lines."""
+    return run_loads(spark, lines, (feed,), wh, run_id).select("table_name", "rows")
+
+
+def run_all_loads(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Load the files of all three feeds in one run."""
+    return run_loads(spark, lines, FEEDS, wh, run_id)
 
 
 def quarantine_bad_lines(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> DataFrame:
@@ -145,10 +180,12 @@ def quarantine_bad_lines(spark: SparkSession, lines: DataFrame, wh: Warehouse) -
 __all__ = [
     "bad_lines",
     "error_counts_by_load",
+    "feed_rows",
     "feed_table",
     "load_row_counts",
     "load_rows",
     "quarantine_bad_lines",
     "run_all_loads",
     "run_feed_load",
+    "run_loads",
 ]

@@ -207,27 +207,32 @@ def error_counts_by_load(spark, tables_dir):
 
 
 def conform_rows(spark, tables_dir):
-    """Per (table_name, feed): projected rows that conform and rows rejected, by reason."""
-    from cartwheel.operators.conform import recording_outcomes, union_all
+    """Per (table_name, feed): how many projected rows conform, and how many are rejected, by reason."""
+    from cartwheel.operators.conform import union_all
 
     lines = landed_lines(spark, tables_dir)
     frames = []
     for feed in FEEDS:
-        docs = docs_ops.feed_documents(lines, feed)
         module = load_plans.FEED_MODULES[feed]
-        steps = [*module.PROJECTIONS.values(), *module.LOAD_RULES]
-        for step in steps:
-            with recording_outcomes() as seen:
-                step(docs)
-            table, valid, rejected = seen[-1]  # the step's own, outermost conform
-            frames.append(valid.select(F.lit(table).alias("table_name"), F.lit(feed).alias("feed"), F.lit(None).cast("string").alias("reason")))
-            frames.append(rejected.select(F.lit(table).alias("table_name"), F.lit(feed).alias("feed"), "reason"))
-    outcomes = union_all(frames)
-    return outcomes.groupBy("table_name", "feed", "reason").agg(F.count(F.lit(1)).alias("rows")).select(
-        "table_name", "feed", F.coalesce("reason", F.lit("conforms")).alias("outcome"), "rows"
+        doc = F.col("doc")
+        steps = [*module.ROWS.items(), *[("order_errors", rule) for rule in module.LOAD_RULE_ROWS]]
+        outcomes = F.concat(*[_outcomes(rows(doc), table) for table, rows in steps])
+        per_doc = docs_ops.feed_documents(lines, feed).select(F.inline(outcomes))
+        frames.append(per_doc.withColumn("feed", F.lit(feed)))
+    return (
+        union_all(frames)
+        .groupBy("table_name", "feed", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("table_name", "feed", F.coalesce("reason", F.lit("conforms")).alias("outcome"), "rows")
     )
 
 
+def _outcomes(rows, table):
+    from cartwheel.operators.conform import missing_reason
+
+    return F.transform(rows, lambda r: F.struct(F.lit(table).alias("table_name"), missing_reason(r, table).alias("reason")))
+
+
 def append_table(spark, tables_dir):
     """History of order_sources after appending every file's load twice (the second a replay)."""
     wh = Warehouse.fresh(spark, "append_table")

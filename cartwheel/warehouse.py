@@ -31,7 +31,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,26 @@ _LOADS_SCHEMA = T.StructType(
 )
 
 
+def history_entry(table: str, row: Column) -> Column:
+    """A history entry: ``row`` (a struct with the table's columns) in its table's
+    slot, NULL in every other slot, and the table's name.
+
+    For the eight tables ``row`` may lack ``updated_at``; it is then taken from
+    the ``updated_at`` column where the entry is built.
+    """
+    slots = []
+    for name, schema in HISTORY_SCHEMAS.items():
+        if name != table:
+            slots.append(F.lit(None).cast(schema).alias(name))
+            continue
+        fields = []
+        for field in schema.fields:
+            value = F.col("updated_at") if (field.name == "updated_at" and name != BAD_LINES) else row[field.name]
+            fields.append(value.cast(field.dataType).alias(field.name))
+        slots.append(F.struct(*fields).alias(name))
+    return F.struct(*slots, F.lit(table).alias(TABLE_NAME))
+
+
 def new_run_id(label: str = "run") -> str:
     """A run id that sorts by start time."""
     return f"{label}-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
@@ -110,17 +130,20 @@ class Warehouse:
         Each frame holds its table's columns plus ``load_id``; ``loads`` lists
         the run's (load_id, path).  Returns the run id.
         """
-        run_id = run_id or new_run_id()
         parts = []
         for table, rows in frames.items():
-            columns = [
-                (F.struct(*[F.col(f.name) for f in schema.fields]) if name == table else F.lit(None).cast(schema)).alias(name)
-                for name, schema in HISTORY_SCHEMAS.items()
-            ]
-            parts.append(rows.select(*columns, LOAD_ID, F.lit(table).alias(TABLE_NAME), F.lit(run_id).alias(RUN_ID)))
-        self._overwrite_partitions(union_all(parts), self.history_path, [TABLE_NAME, RUN_ID])
-        # Recorded only after the rows above committed: a crash in between
-        # leaves rows no reader counts until the run is retried.
+            entry = history_entry(table, F.struct(*[F.col(c) for c in HISTORY_SCHEMAS[table].fieldNames()]))
+            parts.append(rows.select(LOAD_ID, F.inline(F.array(entry))))
+        return self.append_entries(union_all(parts), loads, run_id)
+
+    def append_entries(self, entries: DataFrame, loads: DataFrame, run_id: str | None = None) -> str:
+        """Append history entries (``history_entry`` columns plus ``load_id``) as one run.
+
+        The run's loads are recorded only after the rows have committed: a
+        crash in between leaves rows no reader counts until the run is retried.
+        """
+        run_id = run_id or new_run_id()
+        self._overwrite_partitions(entries.withColumn(RUN_ID, F.lit(run_id)), self.history_path, [TABLE_NAME, RUN_ID])
         index = loads.select(LOAD_ID, "path").distinct().select(
             LOAD_ID, "path", F.lit(time.time_ns()).alias("committed_seq"), F.lit(run_id).alias(RUN_ID)
         )
