@@ -34,16 +34,21 @@ def deduplicate(history: DataFrame, table: str, *, by_type: bool = False) -> Dat
 
 def refresh_current(wh: Warehouse, history: DataFrame, table: str, *, by_type: bool = False) -> DataFrame:
     """Overwrite the current ``table`` with the deduplicated ``history``; return it, read back."""
-    wh.publish_current(deduplicate(history, table, by_type=by_type), table)
-    return wh.read_current(table)
+    snapshot = wh.publish_current(deduplicate(history, table, by_type=by_type), table)
+    return wh.read_snapshot(table, snapshot)
 
 
 def rebuild_current_tables(spark: SparkSession, histories: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
-    """Rebuild every current table from its history; one row per table with the kept count."""
-    counts = []
-    for table, history in histories.items():
-        current = refresh_current(wh, history, table)
-        counts.append(current.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
+    """Rebuild every current table from its history; one row per table with the kept count.
+
+    All snapshots are written first and switched to together, so readers see
+    either every old table or every new one.
+    """
+    snapshots = wh.publish_currents({table: deduplicate(history, table) for table, history in histories.items()})
+    counts = [
+        wh.read_snapshot(table, snapshot).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(table).alias("table_name"), "rows")
+        for table, snapshot in snapshots.items()
+    ]
     return union_all(counts)
 
 
@@ -52,7 +57,8 @@ def merge_into_current(wh: Warehouse, history: DataFrame, load: DataFrame, table
 
     Deduplicating history first and merging the load afterwards gives the same
     rows: keep-latest of a union equals keep-latest of (keep-latest of one part)
-    united with the other.
+    united with the other.  History here is the given table plus what this
+    warehouse has appended.
     """
     wh.append_history(load, table)
     appended = wh.read_history(table)

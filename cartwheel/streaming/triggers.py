@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.plans.current import refresh_current
+from cartwheel.plans.current import deduplicate
 from cartwheel.schemas import flat_schema
 from cartwheel.sources.messages import triggered_table
 from cartwheel.warehouse import Warehouse
@@ -54,8 +54,8 @@ def run_dedup_on_event(
         staged = wh.stage(new, f"triggers-{batch_id}")
         # At most seven table names: the trigger map is fixed, so this is bounded.
         tables = sorted(r.table_name for r in staged.select("table_name").distinct().collect())
-        for table in tables:
-            refresh_current(wh, histories(table), table)
+        if tables:
+            wh.publish_currents({table: deduplicate(histories(table), table) for table in tables})
         staged.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(log_path)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -206,11 +206,26 @@ class Warehouse:
     # current snapshots ------------------------------------------------------
     def publish_current(self, rows: DataFrame, table: str) -> str:
         """Write a new snapshot of ``table`` and make it current once committed."""
-        snapshot = f"{self.root}/current/{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(snapshot)
-        marker = self.spark.createDataFrame([(table, snapshot, time.time_ns())], _MANIFEST_SCHEMA)
+        return self.publish_currents({table: rows})[table]
+
+    def publish_currents(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write new snapshots of several tables, then make them current together.
+
+        Each snapshot is an ordinary parquet write; one append to the manifest,
+        after all of them have committed, switches readers over.
+        """
+        snapshots = {}
+        for table, rows in tables.items():
+            snapshot = f"{self.root}/current/{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+            rows.write.parquet(snapshot)
+            snapshots[table] = snapshot
+        seq = time.time_ns()
+        marker = self.spark.createDataFrame([(t, path, seq) for t, path in snapshots.items()], _MANIFEST_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.path("_manifest"))
-        return snapshot
+        return snapshots
+
+    def read_snapshot(self, table: str, snapshot: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[table].schema).parquet(snapshot)
 
     def current_snapshot(self, table: str) -> str | None:
         try:
