@@ -109,9 +109,8 @@ def read_landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """
     root = landing_root.rstrip("/") + "/"
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(landing_root)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(landing_root, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
