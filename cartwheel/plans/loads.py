@@ -147,11 +147,13 @@ def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh:
 
 def run_summary(spark: SparkSession, wh: Warehouse, run_id: str, loads: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     """Rows one run appended per (feed, table), with bad lines and zero counts."""
+    # Count per (load, table) first, so a hot file is one partial row per task
+    # before anything is joined to the load index.
+    per_load = wh.history_index(run_id).groupBy(LOAD_ID, "table_name").agg(F.count(F.lit(1)).alias("rows"))
     counts = (
-        wh.history_index(run_id)
-        .join(loads.select(LOAD_ID, "feed"), LOAD_ID)
+        per_load.join(loads.select(LOAD_ID, "feed"), LOAD_ID)
         .groupBy("feed", "table_name")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
     )
     targets = spark.createDataFrame(
         [(feed, table) for feed in feeds for table in (*FEED_TABLES[feed], BAD_LINES)], "feed STRING, table_name STRING"
