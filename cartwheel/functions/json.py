@@ -2,9 +2,10 @@
 
 ``from_json`` and ``parse_json`` both stop after the first complete value and
 ignore whatever follows, so ``{"a": 1} {"b": 2}`` would pass as a document.
-The first value must parse under ``try_parse_json``, whose parser is strict
-(no single quotes, raw control characters, comments, NaN or leading zeros,
-and a byte-order mark is an error).  Two cheap token-only passes then close
+The first value must pass a strict ``from_json`` whose schema has no fields
+but the corrupt-record column: the parser only tokenizes (nothing is
+materialised) and flags single quotes, raw control characters in strings,
+comments, NaN, leading zeros, trailing commas and a byte-order mark.  Two cheap token-only passes then close
 the trailing-text gap: wrapped as ``[t]`` the text must hold exactly one array
 element, and wrapped as ``{"k": t}`` exactly one key.  The array form misses
 only text that continues with ``]`` after the first object and the object
@@ -22,6 +23,19 @@ from pyspark.sql import functions as F
 # The four characters JSON treats as white space around values.
 JSON_WHITESPACE = " \t\n\r"
 
+# Reader options that turn off every leniency of Spark's JSON parser.
+STRICT_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowComments": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowUnquotedControlChars": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
+
 
 def json_trim(text: Column) -> Column:
     """Strip JSON white space (and nothing else) from both ends."""
@@ -32,6 +46,7 @@ def is_json_object(trimmed: Column) -> Column:
     """True when ``trimmed`` is exactly one strict JSON object; never NULL."""
     one_element = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
     one_key = F.coalesce(F.size(F.json_object_keys(F.concat(F.lit('{"k":'), trimmed, F.lit("}")))), F.lit(0)) == 1
-    strict = F.try_parse_json(trimmed).isNotNull()
+    checked = F.from_json(trimmed, "_corrupt_record STRING", STRICT_JSON_OPTIONS)
+    strict = checked.isNotNull() & checked["_corrupt_record"].isNull()
     test = trimmed.startswith("{") & trimmed.endswith("}") & strict & one_element & one_key
     return F.coalesce(test, F.lit(False))

@@ -12,19 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import is_json_object, json_trim, utc_wall_time
+from cartwheel.functions.json import STRICT_JSON_OPTIONS
 from cartwheel.schemas import FEED_DOCUMENTS
 from cartwheel.sources.landing import any_feed, feed_of, load_identity, routed_to, spread_for_parsing
 
-# Strict reading of documents: these options match what the validity test
-# already enforced, so ``from_json`` never sees text that test rejected.
-JSON_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowComments": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowUnquotedFieldNames": "false",
-    "mode": "PERMISSIVE",
-}
+# Documents are read with the same strict options the validity test used.
+JSON_OPTIONS = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:

@@ -52,7 +52,7 @@ def rebuild_current_tables(spark: SparkSession, histories: dict[str, DataFrame],
     return union_all(counts)
 
 
-def merge_into_current(wh: Warehouse, history: DataFrame, load: DataFrame, table: str) -> DataFrame:
+def merge_into_current(wh: Warehouse, history: DataFrame, load: DataFrame, table: str, loads: DataFrame | None = None) -> DataFrame:
     """Append a load's rows to history, then rebuild the current table from all of it.
 
     Deduplicating history first and merging the load afterwards gives the same
@@ -60,7 +60,7 @@ def merge_into_current(wh: Warehouse, history: DataFrame, load: DataFrame, table
     united with the other.  History here is the given table plus what this
     warehouse has appended.
     """
-    wh.append_history(load, table)
+    wh.append_history(load, table, loads)
     appended = wh.read_history(table)
     return refresh_current(wh, history.select(*TABLES[table].columns).unionByName(appended), table)
 

@@ -102,6 +102,21 @@ def _events(wh: Warehouse, run_id: str, loads: DataFrame, tables: tuple[str, ...
     )
 
 
+def load_index(lines: DataFrame, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
+    """One row per file load of ``feeds``: load_id, path, feed and its line count.
+
+    Reads only paths and modification times (no bodies), aggregated map-side,
+    so the hot file costs one partial row per task.
+    """
+    routed = lines.where(F.col("path").isNotNull()).select("path", "modified_at", feed_of(F.col("path")).alias("feed"))
+    return (
+        routed.where(F.col("feed").isin(*feeds))
+        .groupBy("path", "modified_at", "feed")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .select(load_identity(F.col("path"), F.col("modified_at")).alias(LOAD_ID), "path", "feed", "lines")
+    )
+
+
 def _tagger(table: str):
     return lambda row: history_entry(table, row)
 
@@ -129,13 +144,7 @@ def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh:
     entries.append(only_if(~F.col("is_document"), F.array(history_entry(BAD_LINES, bad))))
     generated = parsed.select(LOAD_ID, F.inline(F.concat(*entries)))
 
-    routed = lines.where(F.col("path").isNotNull()).select("path", "modified_at", feed_of(F.col("path")).alias("feed"))
-    loads = (
-        routed.where(F.col("feed").isin(*feeds))
-        .groupBy("path", "modified_at", "feed")
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(load_identity(F.col("path"), F.col("modified_at")).alias(LOAD_ID), "path", "feed", "lines")
-    )
+    loads = load_index(lines, feeds)
     run_id = wh.append_entries(generated, loads, run_id or new_run_id("load"))
     written_at = dt.datetime.now(dt.timezone.utc)
 
@@ -184,6 +193,7 @@ __all__ = [
     "error_counts_by_load",
     "feed_rows",
     "feed_table",
+    "load_index",
     "load_row_counts",
     "load_rows",
     "quarantine_bad_lines",

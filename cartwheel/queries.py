@@ -238,9 +238,11 @@ def append_table(spark, tables_dir):
     wh = Warehouse.fresh(spark, "append_table")
     seed = read_table(spark, tables_dir, "hist_order_sources").withColumn(LOAD_ID, F.lit("history"))
     wh.append_history(seed, "order_sources")
-    rows = load_plans.load_rows(landed_lines(spark, tables_dir), "order_sources")
+    lines = landed_lines(spark, tables_dir)
+    rows = load_plans.load_rows(lines, "order_sources")
+    loads = load_plans.load_index(lines)
     for _attempt in ("first", "replay"):
-        wh.append_history(rows, "order_sources")
+        wh.append_history(rows, "order_sources", loads)
     return wh.read_history("order_sources")
 
 
@@ -360,14 +362,18 @@ def rebuild_current_tables(spark, tables_dir):
 
 def merge_load_into_current(spark, tables_dir):
     wh = Warehouse.fresh(spark, "merge_status")
-    load = load_plans.load_rows(landed_lines(spark, tables_dir), "order_status")
-    return current_plans.merge_into_current(wh, _history(spark, tables_dir, "order_status"), load, "order_status")
+    lines = landed_lines(spark, tables_dir)
+    load = load_plans.load_rows(lines, "order_status")
+    loads = load_plans.load_index(lines, ("shopify", "newstore"))
+    return current_plans.merge_into_current(wh, _history(spark, tables_dir, "order_status"), load, "order_status", loads)
 
 
 def refresh_order_errors(spark, tables_dir):
     wh = Warehouse.fresh(spark, "refresh_errors")
-    load = load_plans.load_rows(landed_lines(spark, tables_dir), "order_errors")
-    return current_plans.merge_into_current(wh, _history(spark, tables_dir, "order_errors"), load, "order_errors")
+    lines = landed_lines(spark, tables_dir)
+    load = load_plans.load_rows(lines, "order_errors")
+    loads = load_plans.load_index(lines)
+    return current_plans.merge_into_current(wh, _history(spark, tables_dir, "order_errors"), load, "order_errors", loads)
 
 
 def failed_payment_orders(spark, tables_dir):

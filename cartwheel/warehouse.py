@@ -29,6 +29,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -150,9 +151,14 @@ class Warehouse:
         self._overwrite_partitions(index, self.path("loads"), [RUN_ID])
         return run_id
 
-    def append_history(self, rows: DataFrame, table: str, run_id: str | None = None) -> str:
-        """Append one table's rows (with ``load_id``); their loads are the rows' loads."""
-        loads = rows.select(LOAD_ID).distinct().withColumn("path", F.lit(None).cast("string"))
+    def append_history(self, rows: DataFrame, table: str, loads: DataFrame | None = None, run_id: str | None = None) -> str:
+        """Append one table's rows (with ``load_id``).
+
+        ``loads`` (load_id, path) names the run's loads; without it they are
+        taken from the rows themselves, which evaluates ``rows`` a second time.
+        """
+        if loads is None:
+            loads = rows.select(LOAD_ID).distinct().withColumn("path", F.lit(None).cast("string"))
         return self.append_tables({table: rows}, loads, run_id)
 
     @staticmethod
@@ -214,11 +220,13 @@ class Warehouse:
         Each snapshot is an ordinary parquet write; one append to the manifest,
         after all of them have committed, switches readers over.
         """
-        snapshots = {}
-        for table, rows in tables.items():
-            snapshot = f"{self.root}/current/{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-            rows.write.parquet(snapshot)
-            snapshots[table] = snapshot
+        snapshots = {
+            table: f"{self.root}/current/{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" for table in tables
+        }
+        # Independent writes go to the cluster as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            for done in [pool.submit(rows.write.parquet, snapshots[table]) for table, rows in tables.items()]:
+                done.result()
         seq = time.time_ns()
         marker = self.spark.createDataFrame([(t, path, seq) for t, path in snapshots.items()], _MANIFEST_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.path("_manifest"))

@@ -28,6 +28,8 @@ CASES = [
     ('{"a":NaN}', False),
     ('{"a":01}', False),
     ('{"a":1,}', False),
+    ('{"a":"\x01"}', False),
+    ('{"a":1,"a":2}', True),
     (" {}", False),
 ]
 
