@@ -16,7 +16,7 @@ from cartwheel.operators import corrected, newstore, shiphawk, shopify
 from cartwheel.operators import dedup as dedup_ops
 from cartwheel.operators import documents as docs_ops
 from cartwheel.operators import events as events_ops
-from cartwheel.operators.conform import table_columns
+from cartwheel.operators.conform import missing_reason, table_columns, union_all
 from cartwheel.plans import current as current_plans
 from cartwheel.plans import loads as load_plans
 from cartwheel.schemas import FEEDS, LANDED_LINES_SCHEMA, TABLES
@@ -208,8 +208,6 @@ def error_counts_by_load(spark, tables_dir):
 
 def conform_rows(spark, tables_dir):
     """Per (table_name, feed): how many projected rows conform, and how many are rejected, by reason."""
-    from cartwheel.operators.conform import union_all
-
     lines = landed_lines(spark, tables_dir)
     frames = []
     for feed in FEEDS:
@@ -228,8 +226,6 @@ def conform_rows(spark, tables_dir):
 
 
 def _outcomes(rows, table):
-    from cartwheel.operators.conform import missing_reason
-
     return F.transform(rows, lambda r: F.struct(F.lit(table).alias("table_name"), missing_reason(r, table).alias("reason")))
 
 

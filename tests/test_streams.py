@@ -38,3 +38,31 @@ def test_dedup_on_event_counts_each_message_once(spark, data_root):
         kept = keep_latest(read_table(spark, tables, "hist_order_status"), TABLES["order_status"].dedup_keys).count()
         assert result["order_status"] == (fired, kept)
     assert "order_errors" not in result
+
+
+def test_load_events_can_be_consumed_as_a_stream(spark, data_root):
+    from cartwheel.plans.loads import run_all_loads
+    from cartwheel.sources.landing import landed_lines
+    from cartwheel.streaming import ingest
+    from cartwheel.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "events-stream")
+    run_all_loads(spark, landed_lines(spark, os.path.join(data_root, "sf0.001")), wh)
+    seen = []
+
+    def collect_counts(batch, batch_id):
+        seen.extend((r.table_name, r.rows) for r in batch.groupBy("table_name").agg(F.sum("rows").alias("rows")).collect())
+
+    query = (
+        ingest.load_events_stream(spark, wh)
+        .writeStream.foreachBatch(collect_counts)
+        .option("checkpointLocation", wh.path("_checkpoints/events-reader"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    totals = Counter()
+    for table, rows in seen:
+        totals[table] += rows
+    expected = {r.table_name: r.rows for r in ingest.ingest_totals(spark, wh).collect() if r.table_name != "bad_lines"}
+    assert dict(totals) == {t: n for t, n in expected.items() if n}
