@@ -1,24 +1,30 @@
-"""Strict JSON-object test, built from Spark's own JSON tokenizer.
+"""Strict JSON-object test, built from Spark's own JSON parser.
 
 ``from_json`` and ``parse_json`` both stop after the first complete value and
 ignore whatever follows, so ``{"a": 1} {"b": 2}`` would pass as a document.
-The first value must pass a strict ``from_json`` whose schema has no fields
-but the corrupt-record column: the parser only tokenizes (nothing is
-materialised) and flags single quotes, raw control characters in strings,
-comments, NaN, leading zeros, trailing commas and a byte-order mark.  Two cheap token-only passes then close
-the trailing-text gap: wrapped as ``[t]`` the text must hold exactly one array
-element, and wrapped as ``{"k": t}`` exactly one key.  The array form misses
-only text that continues with ``]`` after the first object and the object
-form misses only text that continues with ``}``, so together they accept
-exactly one JSON object with nothing after it.  (Those two passes use Spark's
-lenient shared tokenizer, which is harmless here: the first value is already
-known to be strict JSON, and both tokenizers read it the same way.)
+Two token-only passes decide instead:
+
+- wrapped as ``[t]`` and read by a strict ``from_json`` as an array of empty
+  structs, the text must give exactly one element.  Nothing is materialised;
+  the parser only tokenizes, and it flags single quotes, raw control
+  characters, comments, NaN, leading zeros, trailing commas and a byte-order
+  mark.  A second value after the first (``, {...}``) makes two elements, and
+  other trailing text is a syntax error, except text that continues with ``]``,
+  which closes the array early;
+- wrapped as ``{"k": t}``, the text must give exactly one key.  This misses
+  only text that continues with ``}`` after the first object, which the first
+  pass rejects.
+
+Together they accept exactly one strict JSON object with nothing after it.
+(The second pass uses Spark's lenient shared tokenizer, which is harmless:
+the first pass has already proven the object strict.)
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The four characters JSON treats as white space around values.
 JSON_WHITESPACE = " \t\n\r"
@@ -35,6 +41,10 @@ STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
+STRICT_ARRAY_OPTIONS = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+
+# Array elements read as structs without fields: parsed for syntax, never built.
+_ELEMENTS = T.ArrayType(T.StructType([]))
 
 
 def json_trim(text: Column) -> Column:
@@ -44,9 +54,7 @@ def json_trim(text: Column) -> Column:
 
 def is_json_object(trimmed: Column) -> Column:
     """True when ``trimmed`` is exactly one strict JSON object; never NULL."""
-    one_element = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
+    one_element = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), _ELEMENTS, STRICT_ARRAY_OPTIONS)), F.lit(0)) == 1
     one_key = F.coalesce(F.size(F.json_object_keys(F.concat(F.lit('{"k":'), trimmed, F.lit("}")))), F.lit(0)) == 1
-    checked = F.from_json(trimmed, "_corrupt_record STRING", STRICT_JSON_OPTIONS)
-    strict = checked.isNotNull() & checked["_corrupt_record"].isNull()
-    test = trimmed.startswith("{") & trimmed.endswith("}") & strict & one_element & one_key
+    test = trimmed.startswith("{") & trimmed.endswith("}") & one_element & one_key
     return F.coalesce(test, F.lit(False))
