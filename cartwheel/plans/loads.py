@@ -12,6 +12,7 @@ number of rows written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,24 +46,38 @@ def feed_table(docs: DataFrame, feed: str, table: str) -> DataFrame:
     return project(docs, table, feed_rows(feed, F.col("doc"))[table])
 
 
+def rows_of_feeds(lines: DataFrame, rows_by_feed: dict[str, Callable[[Column], Column]], table: str) -> DataFrame:
+    """Rows of ``table`` from the documents of several feeds, in one scan of ``lines``.
+
+    ``rows_by_feed`` maps each feed to a function from its parsed document to
+    candidate rows; every line is parsed once, with its own feed's schema.
+    """
+    feeds = tuple(f for f in FEEDS if f in rows_by_feed)
+    parsed = parsed_lines(lines, feeds).where(F.col("is_document"))
+    rows = F.concat(*[only_if(F.col("feed") == f, rows_by_feed[f](F.col(f"doc_{f}"))) for f in feeds])
+    exploded = parsed.select("path", "line_no", LOAD_ID, "updated_at", F.inline(accepted(rows, table)))
+    return exploded.select("path", "line_no", LOAD_ID, *TABLES[table].columns)
+
+
 def load_rows(lines: DataFrame, table: str) -> DataFrame:
     """Rows one pass over all landed lines appends to ``table``, all feeds, duplicates kept."""
-    frames = [feed_table(feed_documents(lines, feed), feed, table) for feed in FEEDS if table in FEED_TABLES[feed]]
-    return union_all(frames)
+    rows_by_feed = {f: (lambda doc, f=f: feed_rows(f, doc)[table]) for f in FEEDS if table in FEED_TABLES[f]}
+    return rows_of_feeds(lines, rows_by_feed, table)
 
 
 def load_row_counts(lines: DataFrame) -> DataFrame:
     """Rows appended per (table_name, feed), for pairs with at least one row.
 
-    One pass per feed: each document contributes the sizes of its row arrays.
+    One scan: each document contributes the sizes of its row arrays.
     """
-    frames = []
+    parsed = parsed_lines(lines, FEEDS).where(F.col("is_document"))
+    sizes = []
     for feed in FEEDS:
-        rows = feed_rows(feed, F.col("doc"))
-        sizes = F.array(*[F.struct(F.lit(t).alias("table_name"), F.size(r).alias("n")) for t, r in rows.items()])
-        per_doc = feed_documents(lines, feed).select(F.inline(sizes))
-        frames.append(per_doc.groupBy("table_name").agg(F.sum("n").alias("rows")).withColumn("feed", F.lit(feed)))
-    counts = union_all(frames).where(F.col("rows") > 0)
+        for table, rows in feed_rows(feed, F.col(f"doc_{feed}")).items():
+            entry = F.struct(F.lit(table).alias("table_name"), F.lit(feed).alias("feed"), F.size(rows).alias("n"))
+            sizes.append(only_if(F.col("feed") == feed, F.array(entry)))
+    per_doc = parsed.select(F.inline(F.concat(*sizes)))
+    counts = per_doc.groupBy("table_name", "feed").agg(F.sum("n").alias("rows")).where(F.col("rows") > 0)
     return counts.select("table_name", "feed", F.col("rows").cast("bigint").alias("rows"))
 
 
@@ -196,6 +211,7 @@ __all__ = [
     "load_index",
     "load_row_counts",
     "load_rows",
+    "rows_of_feeds",
     "quarantine_bad_lines",
     "run_all_loads",
     "run_feed_load",

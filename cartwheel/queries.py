@@ -156,21 +156,18 @@ def shiphawk_tracking_errors(spark, tables_dir):
 
 
 def corrected_order_shipments(spark, tables_dir):
-    lines = landed_lines(spark, tables_dir)
-    rows = corrected.order_shipments(*(docs_ops.feed_documents(lines, f) for f in ("shopify", "newstore", "shiphawk")))
-    return table_columns(rows, "order_shipments")
+    rows = {"shopify": corrected.shopify_shipments_rows, "newstore": corrected.newstore_shipments_rows, "shiphawk": corrected.shiphawk_shipments_rows}
+    return table_columns(load_plans.rows_of_feeds(landed_lines(spark, tables_dir), rows, "order_shipments"), "order_shipments")
 
 
 def corrected_shipment_trackings(spark, tables_dir):
-    lines = landed_lines(spark, tables_dir)
-    rows = corrected.shipment_trackings(docs_ops.feed_documents(lines, "shopify"), docs_ops.feed_documents(lines, "shiphawk"))
-    return table_columns(rows, "shipment_trackings")
+    rows = {"shopify": corrected.shopify_trackings_rows, "shiphawk": corrected.shiphawk_trackings_rows}
+    return table_columns(load_plans.rows_of_feeds(landed_lines(spark, tables_dir), rows, "shipment_trackings"), "shipment_trackings")
 
 
 def corrected_order_errors(spark, tables_dir):
-    lines = landed_lines(spark, tables_dir)
-    rows = corrected.order_errors(*(docs_ops.feed_documents(lines, f) for f in ("shopify", "newstore", "shiphawk")))
-    return table_columns(rows, "order_errors")
+    rows = {"shopify": corrected.shopify_errors_rows, "newstore": corrected.newstore_errors_rows, "shiphawk": corrected.shiphawk_errors_rows}
+    return table_columns(load_plans.rows_of_feeds(landed_lines(spark, tables_dir), rows, "order_errors"), "order_errors")
 
 
 # ----------------------------------------------------------------- one pass over all files
