@@ -197,6 +197,15 @@ def run_all_loads(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id:
     return run_loads(spark, lines, FEEDS, wh, run_id)
 
 
+def loaded_files(wh: Warehouse) -> DataFrame:
+    """Per loaded path: its lines and how many of them were documents (lines not quarantined)."""
+    bad = wh.read_history(BAD_LINES, with_load_id=True).groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("bad"))
+    per_load = wh.current_loads().join(bad, LOAD_ID, "left")
+    return per_load.groupBy("path").agg(
+        F.sum("lines").alias("lines"), F.sum(F.col("lines") - F.coalesce(F.col("bad"), F.lit(0))).alias("documents")
+    )
+
+
 def quarantine_bad_lines(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> DataFrame:
     """Load all feeds, setting bad lines aside; return the quarantined lines."""
     run_all_loads(spark, lines, wh)
@@ -209,6 +218,7 @@ __all__ = [
     "feed_rows",
     "feed_table",
     "load_index",
+    "loaded_files",
     "load_row_counts",
     "load_rows",
     "rows_of_feeds",

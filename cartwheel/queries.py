@@ -389,7 +389,8 @@ def load_notified_files(spark, tables_dir):
     wh = Warehouse.fresh(spark, "notified")
     objects = routed.select(F.col("name").alias("path")).distinct()
     load_plans.run_all_loads(spark, lines.join(objects, "path", "left_semi"), wh)
-    return notices.load_notified_files(routed, lines)
+    # The loads already counted each file's lines and set its bad lines aside.
+    return notices.notice_counts(routed, load_plans.loaded_files(wh))
 
 
 # ----------------------------------------------------------------- load messages

@@ -29,16 +29,20 @@ def notified_lines(routed: DataFrame, lines: DataFrame) -> DataFrame:
     return routed.join(lines.withColumnRenamed("path", "name"), "name", "inner")
 
 
-def load_notified_files(routed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per routed notice: its object's line count and how many lines are documents.
+def file_counts(lines: DataFrame) -> DataFrame:
+    """Per path: its line count and how many lines are documents.
 
-    Lines are counted per path first (an aggregate, so the hot backfill file
-    costs one partial row per task) and only then joined to the notices.
+    Counted per path first (an aggregate, so the hot backfill file costs one
+    partial row per task).
     """
-    per_path = spread_for_parsing(lines).groupBy("path").agg(
+    return spread_for_parsing(lines).groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_json_object(json_trim(F.col("body")))).alias("documents"),
     )
+
+
+def notice_counts(routed: DataFrame, per_path: DataFrame) -> DataFrame:
+    """Per routed notice: the line and document counts of the object it names (0 when none)."""
     joined = routed.join(per_path, routed["name"] == per_path["path"], "left")
     return joined.select(
         "event_id",
@@ -47,3 +51,8 @@ def load_notified_files(routed: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.col("documents"), F.lit(0)).cast("bigint").alias("documents"),
     )
+
+
+def load_notified_files(routed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per routed notice: its object's line count and how many lines are documents."""
+    return notice_counts(routed, file_counts(lines))

@@ -53,6 +53,7 @@ _LOADS_SCHEMA = T.StructType(
     [
         T.StructField(LOAD_ID, T.StringType()),
         T.StructField("path", T.StringType()),
+        T.StructField("lines", T.LongType()),
         T.StructField("committed_seq", T.LongType()),
         T.StructField(RUN_ID, T.StringType()),
     ]
@@ -145,8 +146,9 @@ class Warehouse:
         """
         run_id = run_id or new_run_id()
         self._overwrite_partitions(entries.withColumn(RUN_ID, F.lit(run_id)), self.history_path, [TABLE_NAME, RUN_ID])
-        index = loads.select(LOAD_ID, "path").distinct().select(
-            LOAD_ID, "path", F.lit(time.time_ns()).alias("committed_seq"), F.lit(run_id).alias(RUN_ID)
+        line_count = F.col("lines").cast("bigint") if "lines" in loads.columns else F.lit(None).cast("bigint")
+        index = loads.select(LOAD_ID, "path", line_count.alias("lines")).distinct().select(
+            LOAD_ID, "path", "lines", F.lit(time.time_ns()).alias("committed_seq"), F.lit(run_id).alias(RUN_ID)
         )
         self._overwrite_partitions(index, self.path("loads"), [RUN_ID])
         return run_id
@@ -183,9 +185,13 @@ class Warehouse:
         return self._read(self.path(name), full).join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
 
     def loads(self) -> DataFrame:
-        """(load_id, path, committed_seq, run_id) for every load every run wrote."""
+        """(load_id, path, lines, committed_seq, run_id) for every load every run wrote."""
         return self._read(self.path("loads"), _LOADS_SCHEMA)
 
+    def current_loads(self) -> DataFrame:
+        """The newest run's record of every load."""
+        return self.loads().join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
+
     def superseded(self) -> DataFrame:
         """(load_id, run_id) pairs replaced by a later run of the same load."""
         runs = self.loads()
