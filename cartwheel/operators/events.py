@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwheel.operators import shiphawk
 from cartwheel.operators.conform import union_all
-from cartwheel.operators.documents import feed_documents
-from cartwheel.schemas import FEED_TABLES, TABLES, flat_schema
+from cartwheel.operators.documents import parsed_lines
+from cartwheel.operators.rows import accepted, only_if
+from cartwheel.schemas import TABLES, flat_schema
 from cartwheel.warehouse import LOAD_ID, Warehouse
 
 ROW_MESSAGE_SCHEMA = flat_schema("path STRING, table_name STRING, topic STRING, payload STRING")
@@ -40,27 +40,29 @@ def row_messages(wh: Warehouse) -> DataFrame:
 
 
 def document_messages(lines: DataFrame) -> DataFrame:
-    """One message per (document, announced table) for storefront and shipping documents."""
-    frames = []
-    for feed, tables in DOCUMENT_TABLES.items():
-        docs = feed_documents(lines, feed).select("path", "line_no")
-        announced = F.array(*[F.struct(*_announce(t)) for t in tables])
-        frames.append(docs.select("path", "line_no", F.inline(announced)))
-    return union_all(frames)
+    """One message per (document, announced table) for storefront and shipping documents, in one scan."""
+    feeds = tuple(DOCUMENT_TABLES)
+    docs = parsed_lines(lines, feeds).where(F.col("is_document"))
+    announced = F.concat(
+        *[only_if(F.col("feed") == feed, F.array(*[F.struct(*_announce(t)) for t in tables])) for feed, tables in DOCUMENT_TABLES.items()]
+    )
+    return docs.select("path", "line_no", F.inline(announced))
+
+
+def _constant(value):
+    return lambda _row: value
 
 
 def dedup_requests(lines: DataFrame) -> DataFrame:
-    """Per shipping row appended to a table, a message naming that table's two dedup keys."""
-    docs = feed_documents(lines, "shiphawk")
-    frames = []
-    for table, project in shiphawk.PROJECTIONS.items():
+    """Per shipping row appended to a table, a message naming that table's two dedup keys (one scan)."""
+    doc = F.col("doc_shiphawk")
+    requests = []
+    for table, rows in shiphawk.ROWS.items():
         first, second = TABLES[table].dedup_keys
-        frames.append(
-            project(docs).select(
-                "path", F.lit(table).alias("table_name"), F.lit(first).alias("first_key"), F.lit(second).alias("second_key")
-            )
-        )
-    return union_all(frames)
+        request = F.struct(F.lit(table).alias("table_name"), F.lit(first).alias("first_key"), F.lit(second).alias("second_key"))
+        requests.append(F.transform(accepted(rows(doc), table), _constant(request)))
+    docs = parsed_lines(lines, ("shiphawk",)).where(F.col("is_document"))
+    return docs.select("path", F.inline(F.concat(*requests)))
 
 
-__all__ = ["DOCUMENT_TABLES", "FEED_TABLES", "ROW_MESSAGE_SCHEMA", "dedup_requests", "document_messages", "row_messages"]
+__all__ = ["DOCUMENT_TABLES", "ROW_MESSAGE_SCHEMA", "dedup_requests", "document_messages", "row_messages"]

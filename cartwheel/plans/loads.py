@@ -16,13 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwheel.operators import newstore, shiphawk, shopify
-from cartwheel.operators.conform import union_all
-from cartwheel.operators.documents import bad_lines, feed_documents, parsed_lines
+from cartwheel.operators.documents import bad_lines, parsed_lines
 from cartwheel.operators.rows import accepted, only_if, project
-from cartwheel.schemas import BAD_LINES, BAD_LINES_SCHEMA, FEED_TABLES, FEEDS, TABLES, flat_schema
+from cartwheel.schemas import BAD_LINES, FEED_TABLES, FEEDS, TABLES, flat_schema
 from cartwheel.sources.landing import feed_of, load_identity
 from cartwheel.warehouse import LOAD_ID, Warehouse, history_entry, new_run_id
 

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwheel.plans.current import deduplicate
 from cartwheel.schemas import flat_schema
