@@ -45,15 +45,24 @@ def any_feed(path: Column) -> Column:
     return path.contains("shopify/") | path.contains("newstore/") | path.contains("shiphawk/")
 
 
+# At most this many parse tasks per input split: a split is one parquet row
+# group or file block, so its pieces stay a few megabytes or more even on a
+# cluster with thousands of cores.
+SPLITS_PER_INPUT_PARTITION = 64
+
+
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Lines spread over at least the cluster's parallelism before the costly JSON work.
+    """Lines spread over the cluster before the costly JSON work, when they arrive in few splits.
 
     A large input arrives in many splits and is returned as it is (no
-    shuffle).  A small input stored as a single row group would otherwise be
-    parsed by one task, so it is spread round-robin, which is cheap at that size.
+    shuffle).  A small input stored as a few row groups would otherwise be
+    parsed by a few tasks, so it is spread round-robin over up to the
+    cluster's parallelism, and at most ``SPLITS_PER_INPUT_PARTITION`` pieces
+    per split so that a tiny stream batch does not become thousands of tasks.
     """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
+    have = lines.rdd.getNumPartitions()
+    target = min(lines.sparkSession.sparkContext.defaultParallelism, have * SPLITS_PER_INPUT_PARTITION)
+    if have >= target:
         return lines
     return lines.repartition(target)
 
