@@ -157,9 +157,11 @@ def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh:
     entries.append(only_if(~F.col("is_document"), F.array(history_entry(BAD_LINES, bad))))
     generated = parsed.select(LOAD_ID, F.inline(F.concat(*entries)))
 
-    loads = load_index(lines, feeds)
-    run_id = wh.append_entries(generated, loads, run_id or new_run_id("load"))
+    run_id = wh.append_entries(generated, load_index(lines, feeds), run_id or new_run_id("load"))
     written_at = dt.datetime.now(dt.timezone.utc)
+    # The run's loads, read back from the small index just written rather than
+    # recomputed from the input.
+    loads = wh.loads().where(F.col("run_id") == run_id).withColumn("feed", feed_of(F.col("path")))
 
     # Events go out only after the table write above has committed.
     tables = tuple(t for t in TABLES if any(t in FEED_TABLES[f] for f in feeds))
