@@ -93,16 +93,21 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session without the setting gets a folder of its own (and
     registers it as the checkpoint folder); a cluster session must name one.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
     if folder:
+        if not context.getCheckpointDir():
+            # Named in the settings but not registered: make DataFrame checkpoints use it too.
+            context.setCheckpointDir(folder)
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    folder = context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="cartwheel-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
 
 
 class Warehouse:
