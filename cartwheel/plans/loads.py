@@ -22,7 +22,7 @@ from cartwheel.operators.documents import bad_lines, parsed_lines
 from cartwheel.operators.rows import accepted, only_if, project
 from cartwheel.schemas import BAD_LINES, FEED_TABLES, FEEDS, TABLES, flat_schema
 from cartwheel.sources.landing import feed_of, load_identity
-from cartwheel.warehouse import LOAD_ID, Warehouse, history_entry, new_run_id
+from cartwheel.warehouse import LOAD_ID, Warehouse, history_columns, new_run_id
 
 FEED_MODULES = {"shopify": shopify, "newstore": newstore, "shiphawk": shiphawk}
 
@@ -97,12 +97,7 @@ def _events(wh: Warehouse, run_id: str, loads: DataFrame, tables: tuple[str, ...
     published = dt.datetime.now(dt.timezone.utc)
     topics = F.create_map(*[F.lit(x) for t in tables for x in (t, TABLES[t].topic)])
     payloads = F.create_map(*[F.lit(x) for t in tables for x in (t, TABLES[t].payload)])
-    counts = (
-        wh.history_index(run_id)
-        .where(F.col("table_name").isin(*tables))
-        .groupBy(LOAD_ID, "table_name")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    counts = wh.history_counts(run_id).where(F.col("table_name").isin(*tables))
     return counts.join(loads.select(LOAD_ID, "path"), LOAD_ID, "inner").select(
         "path",
         "table_name",
@@ -130,10 +125,6 @@ def load_index(lines: DataFrame, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
     )
 
 
-def _tagger(table: str):
-    return lambda row: history_entry(table, row)
-
-
 def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh: Warehouse, run_id: str | None = None) -> DataFrame:
     """Load every file of ``feeds`` found in ``lines`` into ``wh``, all feeds in one run.
 
@@ -143,28 +134,29 @@ def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh:
     ``run_id`` of an earlier run (as a replayed stream batch does) overwrites
     that run's partitions.
 
-    One pass does the work: every line is parsed once and a single generator
-    turns it into history entries for all its tables (or the quarantine),
-    written in one job.  The load index comes from a scan of paths and times
-    only, and the events from this run's history partitions.
+    One pass does the work: every line is parsed once and becomes one history
+    row holding, per table, the array of rows it produced (or itself, as a
+    quarantined line), written in one job.  The load index comes from a scan
+    of paths and times only, and the events from this run's history.
     """
     parsed = parsed_lines(lines, feeds)
-    entries = []
+    arrays: dict[str, list[Column]] = {}
     for feed in feeds:
         for table, rows in feed_rows(feed, F.col(f"doc_{feed}")).items():
-            entries.append(only_if(F.col("feed") == feed, F.transform(rows, _tagger(table))))
+            arrays.setdefault(table, []).append(only_if(F.col("feed") == feed, rows))
+    columns = {table: (parts[0] if len(parts) == 1 else F.concat(*parts)) for table, parts in arrays.items()}
     bad = F.struct(F.col("path"), F.col("line_no"), F.col("feed"), F.col("body"))
-    entries.append(only_if(~F.col("is_document"), F.array(history_entry(BAD_LINES, bad))))
-    generated = parsed.select(LOAD_ID, F.inline(F.concat(*entries)))
+    columns[BAD_LINES] = only_if(~F.col("is_document"), F.array(bad))
+    history = parsed.select(LOAD_ID, "updated_at", *history_columns(columns))
 
-    run_id = wh.append_entries(generated, load_index(lines, feeds), run_id or new_run_id("load"))
+    run_id = wh.append_rows(history, load_index(lines, feeds), run_id or new_run_id("load"))
     written_at = dt.datetime.now(dt.timezone.utc)
     # The run's loads, read back from the small index just written rather than
     # recomputed from the input.
     loads = wh.loads().where(F.col("run_id") == run_id).withColumn("feed", feed_of(F.col("path")))
 
     # Events go out only after the table write above has committed.
-    tables = tuple(t for t in TABLES if any(t in FEED_TABLES[f] for f in feeds))
+    tables = tuple(t for t in TABLES if t in arrays)
     wh.write_run(_events(wh, run_id, loads, tables, written_at), "load_events", run_id)
     return run_summary(spark, wh, run_id, loads, feeds)
 
@@ -173,7 +165,7 @@ def run_summary(spark: SparkSession, wh: Warehouse, run_id: str, loads: DataFram
     """Rows one run appended per (feed, table), with bad lines and zero counts."""
     # Count per (load, table) first, so a hot file is one partial row per task
     # before anything is joined to the load index.
-    per_load = wh.history_index(run_id).groupBy(LOAD_ID, "table_name").agg(F.count(F.lit(1)).alias("rows"))
+    per_load = wh.history_counts(run_id)
     counts = (
         per_load.join(loads.select(LOAD_ID, "feed"), LOAD_ID)
         .groupBy("feed", "table_name")

@@ -2,12 +2,12 @@
 
 Layout below one root folder:
 
-- ``history/table_name=<table>/run_id=<run>/``: append-only rows of all eight
-  tables and the quarantined bad lines, one partition per (table, run).  Each
-  table's rows sit in a struct column named after it, so a run writes every
-  table in one job and a reader of one table touches only its partitions and
-  its own nested columns.  Every row carries the ``load_id`` of the file load
-  that produced it.
+- ``history/run_id=<run>/``: append-only history of all eight tables and the
+  quarantined bad lines.  A load writes one history row per input line: its
+  ``load_id``, its ``updated_at`` and one array column per table holding the
+  rows that line produced.  A run therefore writes every table in one job
+  without reshaping rows, and a reader of one table explodes just that
+  column (parquet reads no other).
 - ``loads/run_id=<run>/``: which loads each run wrote, stamped at commit.  A
   load written again by a later run (a replay) supersedes its earlier copy:
   readers drop rows whose (load, run) is not the load's newest run.  The
@@ -43,11 +43,21 @@ LOAD_ID = "load_id"
 RUN_ID = "run_id"
 TABLE_NAME = "table_name"
 
-# Everything a load appends: the eight tables and the quarantine.
+# Everything a load appends: the eight tables and the quarantine.  History
+# keeps each table's rows without ``updated_at``, which is stored once per line.
 HISTORY_SCHEMAS: dict[str, T.StructType] = {**{t: TABLES[t].schema for t in TABLES}, BAD_LINES: BAD_LINES_SCHEMA}
+
+
+def row_type(table: str) -> T.StructType:
+    """The element type of ``table``'s history column."""
+    return T.StructType([f for f in HISTORY_SCHEMAS[table].fields if not (table != BAD_LINES and f.name == "updated_at")])
+
+
+HISTORY_COLUMNS: dict[str, T.ArrayType] = {t: T.ArrayType(row_type(t)) for t in HISTORY_SCHEMAS}
 HISTORY_SCHEMA = T.StructType(
-    [T.StructField(t, s) for t, s in HISTORY_SCHEMAS.items()]
-    + [T.StructField(LOAD_ID, T.StringType()), T.StructField(TABLE_NAME, T.StringType()), T.StructField(RUN_ID, T.StringType())]
+    [T.StructField(LOAD_ID, T.StringType()), T.StructField("updated_at", T.TimestampNTZType())]
+    + [T.StructField(t, kind) for t, kind in HISTORY_COLUMNS.items()]
+    + [T.StructField(RUN_ID, T.StringType())]
 )
 _LOADS_SCHEMA = T.StructType(
     [
@@ -60,24 +70,13 @@ _LOADS_SCHEMA = T.StructType(
 )
 
 
-def history_entry(table: str, row: Column) -> Column:
-    """A history entry: ``row`` (a struct with the table's columns) in its table's
-    slot, NULL in every other slot, and the table's name.
-
-    For the eight tables ``row`` may lack ``updated_at``; it is then taken from
-    the ``updated_at`` column where the entry is built.
-    """
-    slots = []
-    for name, schema in HISTORY_SCHEMAS.items():
-        if name != table:
-            slots.append(F.lit(None).cast(schema).alias(name))
-            continue
-        fields = []
-        for field in schema.fields:
-            value = F.col("updated_at") if (field.name == "updated_at" and name != BAD_LINES) else row[field.name]
-            fields.append(value.cast(field.dataType).alias(field.name))
-        slots.append(F.struct(*fields).alias(name))
-    return F.struct(*slots, F.lit(table).alias(TABLE_NAME))
+def history_columns(arrays: dict[str, Column]) -> list[Column]:
+    """The history's table columns: the given row arrays, each typed as its
+    table's column, and NULL (no rows) for every other table."""
+    return [
+        (arrays[name].cast(kind) if name in arrays else F.lit(None).cast(kind)).alias(name)
+        for name, kind in HISTORY_COLUMNS.items()
+    ]
 
 
 def new_run_id(label: str = "run") -> str:
@@ -132,25 +131,22 @@ class Warehouse:
 
     # history -----------------------------------------------------------------
     def append_tables(self, frames: dict[str, DataFrame], loads: DataFrame, run_id: str | None = None) -> str:
-        """Append rows of several tables in one job, then record the run's loads.
-
-        Each frame holds its table's columns plus ``load_id``; ``loads`` lists
-        the run's (load_id, path).  Returns the run id.
-        """
+        """Append rows of several tables (each with its columns and ``load_id``) as one run."""
         parts = []
         for table, rows in frames.items():
-            entry = history_entry(table, F.struct(*[F.col(c) for c in HISTORY_SCHEMAS[table].fieldNames()]))
-            parts.append(rows.select(LOAD_ID, F.inline(F.array(entry))))
-        return self.append_entries(union_all(parts), loads, run_id)
+            element = F.array(F.struct(*[F.col(f.name) for f in row_type(table).fields]))
+            updated = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None).cast("timestamp_ntz")
+            parts.append(rows.select(LOAD_ID, updated.alias("updated_at"), *history_columns({table: element})))
+        return self.append_rows(union_all(parts), loads, run_id)
 
-    def append_entries(self, entries: DataFrame, loads: DataFrame, run_id: str | None = None) -> str:
-        """Append history entries (``history_entry`` columns plus ``load_id``) as one run.
+    def append_rows(self, history: DataFrame, loads: DataFrame, run_id: str | None = None) -> str:
+        """Append history rows (``load_id``, ``updated_at`` and ``history_columns``) as one run.
 
         The run's loads are recorded only after the rows have committed: a
         crash in between leaves rows no reader counts until the run is retried.
         """
         run_id = run_id or new_run_id()
-        self._overwrite_partitions(entries.withColumn(RUN_ID, F.lit(run_id)), self.history_path, [TABLE_NAME, RUN_ID])
+        self._overwrite_partitions(history.withColumn(RUN_ID, F.lit(run_id)), self.history_path, [RUN_ID])
         line_count = F.col("lines").cast("bigint") if "lines" in loads.columns else F.lit(None).cast("bigint")
         index = loads.select(LOAD_ID, "path", line_count.alias("lines")).distinct().select(
             LOAD_ID, "path", "lines", F.lit(time.time_ns()).alias("committed_seq"), F.lit(run_id).alias(RUN_ID)
@@ -204,20 +200,35 @@ class Warehouse:
         return runs.join(newest, LOAD_ID).where(F.col(RUN_ID) != F.col("newest")).select(LOAD_ID, RUN_ID)
 
     def _history(self) -> DataFrame:
-        """All appended rows that are their load's newest copy."""
+        """All history rows that are their load's newest copy."""
         rows = self._read(self.history_path, HISTORY_SCHEMA)
         return rows.join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
 
-    def history_index(self, run_id: str | None = None) -> DataFrame:
-        """(table_name, load_id) of appended rows, optionally of one run only."""
+    def history_counts(self, run_id: str | None = None) -> DataFrame:
+        """Rows per (load_id, table_name), for one run or for the current history.
+
+        Sizes are taken from one nested field per table, so counting reads
+        little more than the array lengths.
+        """
         rows = self._read(self.history_path, HISTORY_SCHEMA)
-        if run_id is not None:
-            return rows.where(F.col(RUN_ID) == run_id).select(TABLE_NAME, LOAD_ID)
-        return self._history().select(TABLE_NAME, LOAD_ID)
+        rows = rows.where(F.col(RUN_ID) == run_id) if run_id is not None else rows.join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
+        sizes = F.array(
+            *[
+                F.struct(F.lit(t).alias(TABLE_NAME), F.coalesce(F.size(F.col(t)[row_type(t).fields[0].name]), F.lit(0)).alias("n"))
+                for t in HISTORY_COLUMNS
+            ]
+        )
+        per_row = rows.select(LOAD_ID, F.inline(sizes))
+        return per_row.groupBy(LOAD_ID, TABLE_NAME).agg(F.sum("n").alias("rows")).where(F.col("rows") > 0)
 
     def read_history(self, table: str, *, with_load_id: bool = False) -> DataFrame:
         """Rows appended to ``table`` (or the quarantine), with its own columns."""
-        rows = self._history().where(F.col(TABLE_NAME) == table).select(f"`{table}`.*", LOAD_ID)
+        exploded = self._history().select(LOAD_ID, "updated_at", F.explode(F.col(table)).alias("_row"))
+        columns = [
+            F.col("updated_at") if (table != BAD_LINES and c == "updated_at") else F.col(f"_row.{c}").alias(c)
+            for c in HISTORY_SCHEMAS[table].fieldNames()
+        ]
+        rows = exploded.select(*columns, LOAD_ID)
         return rows if with_load_id else rows.drop(LOAD_ID)
 
     # current snapshots ------------------------------------------------------
