@@ -191,7 +191,7 @@ def run_all_loads(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id:
 
 def loaded_files(wh: Warehouse) -> DataFrame:
     """Per loaded path: its lines and how many of them were documents (lines not quarantined)."""
-    bad = wh.read_history(BAD_LINES, with_load_id=True).groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("bad"))
+    bad = wh.history_counts().where(F.col("table_name") == BAD_LINES).select(LOAD_ID, F.col("rows").alias("bad"))
     per_load = wh.current_loads().join(bad, LOAD_ID, "left")
     return per_load.groupBy("path").agg(
         F.sum("lines").alias("lines"), F.sum(F.col("lines") - F.coalesce(F.col("bad"), F.lit(0))).alias("documents")
