@@ -1,12 +1,12 @@
 """Feed loads: from landed lines to appended table rows and load events.
 
-``feed_table`` gives the rows one feed's load appends to one table;
-``load_rows`` unions them across feeds.  ``run_loads`` is the load job: it
-parses the lines of the given feeds once into a staging table, appends every
-table's rows and the quarantined bad lines to history in one write (by run,
-with each row's file load recorded, so a rerun of a file supersedes its older
-copy), and only then publishes one load event per (file, table) with the
-number of rows written.
+``feed_rows`` gives, for one parsed document, the rows a feed's load appends
+to each table; ``load_rows`` and ``rows_of_feeds`` turn those into DataFrames
+over all feeds in one scan.  ``run_loads`` is the load job: it parses the
+lines of the given feeds once, appends every table's rows and the quarantined
+bad lines to history in one write (by run, with each row's file load
+recorded, so a rerun of a file supersedes its older copy), and only then
+publishes one load event per (file, table) with the number of rows written.
 """
 
 from __future__ import annotations
