@@ -19,7 +19,8 @@ Layout below one root folder:
   snapshot becomes current only when a row naming it is appended to
   ``_manifest`` after its write has committed, so readers never see a
   half-written current table.
-- ``load_events/``, ``bad_lines/``, ``loads/``: per-load partitions as history.
+- ``load_events/run_id=<run>/``: the events each run published, read like
+  history (a load's newest copy only).
 
 The root lives in the cluster's shared folder (``spark.checkpoint.dir``).
 """
