@@ -40,14 +40,17 @@ def _project(spark, tables_dir, feed, fn, table) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every routed landed file, with its feed and load time."""
     return landing.read_feed(landed_lines(spark, tables_dir))
 
 
 def route_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed path with the feed it routes to (NULL for none)."""
     return landing.route_by_path(landed_lines(spark, tables_dir))
 
 
 def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every routed line, whether it is exactly one strict JSON object."""
     return docs_ops.parse_feed(landed_lines(spark, tables_dir))
 
 
@@ -55,46 +58,57 @@ def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shopify_orders(spark, tables_dir):
+    """One orders row per storefront order document."""
     return _project(spark, tables_dir, "shopify", shopify.orders, "orders")
 
 
 def shopify_customers(spark, tables_dir):
+    """One customers row per storefront document with an integer customer id."""
     return _project(spark, tables_dir, "shopify", shopify.customers, "customers")
 
 
 def shopify_order_items(spark, tables_dir):
+    """The line items of every fulfillment of storefront documents."""
     return _project(spark, tables_dir, "shopify", shopify.order_items, "order_items")
 
 
 def shopify_order_sources(spark, tables_dir):
+    """One storefront source row per order document."""
     return _project(spark, tables_dir, "shopify", shopify.order_sources, "order_sources")
 
 
 def shopify_order_status(spark, tables_dir):
+    """Order, fulfillment and payment status rows of storefront documents."""
     return _project(spark, tables_dir, "shopify", shopify.order_status, "order_status")
 
 
 def shopify_order_shipments(spark, tables_dir):
+    """The last fulfillment of each storefront order, as its shipment."""
     return _project(spark, tables_dir, "shopify", shopify.order_shipments, "order_shipments")
 
 
 def shopify_shipment_trackings(spark, tables_dir):
+    """First tracking number and link of each storefront order's last fulfillment."""
     return _project(spark, tables_dir, "shopify", shopify.shipment_trackings, "shipment_trackings")
 
 
 def shopify_customer_errors(spark, tables_dir):
+    """Storefront orders with a missing customer, customer id or name."""
     return _project(spark, tables_dir, "shopify", shopify.customer_errors, "order_errors")
 
 
 def shopify_payment_errors(spark, tables_dir):
+    """Storefront orders whose payment was voided."""
     return _project(spark, tables_dir, "shopify", shopify.payment_errors, "order_errors")
 
 
 def shopify_delivery_errors(spark, tables_dir):
+    """Storefront orders whose last shipment failed or has no status."""
     return _project(spark, tables_dir, "shopify", shopify.delivery_errors, "order_errors")
 
 
 def shopify_tracking_errors(spark, tables_dir):
+    """Storefront fulfillments that carry no tracking number."""
     return _project(spark, tables_dir, "shopify", shopify.tracking_errors, "order_errors")
 
 
@@ -102,26 +116,32 @@ def shopify_tracking_errors(spark, tables_dir):
 
 
 def newstore_order_status(spark, tables_dir):
+    """Order and last-payment status rows of POS documents."""
     return _project(spark, tables_dir, "newstore", newstore.order_status, "order_status")
 
 
 def newstore_order_shipments(spark, tables_dir):
+    """The last shipment of each POS order, under the placeholder shipment id."""
     return _project(spark, tables_dir, "newstore", newstore.order_shipments, "order_shipments")
 
 
 def newstore_order_sources(spark, tables_dir):
+    """One POS source row per order document."""
     return _project(spark, tables_dir, "newstore", newstore.order_sources, "order_sources")
 
 
 def newstore_order_items(spark, tables_dir):
+    """The ordered products of each POS document."""
     return _project(spark, tables_dir, "newstore", newstore.order_items, "order_items")
 
 
 def newstore_payment_errors(spark, tables_dir):
+    """POS orders whose last payment is still pending."""
     return _project(spark, tables_dir, "newstore", newstore.payment_errors, "order_errors")
 
 
 def newstore_delivery_errors(spark, tables_dir):
+    """POS orders whose last shipment failed, was rejected or has no status."""
     return _project(spark, tables_dir, "newstore", newstore.delivery_errors, "order_errors")
 
 
@@ -129,26 +149,32 @@ def newstore_delivery_errors(spark, tables_dir):
 
 
 def shiphawk_order_shipments(spark, tables_dir):
+    """One shipment row per shipping-service document."""
     return _project(spark, tables_dir, "shiphawk", shiphawk.order_shipments, "order_shipments")
 
 
 def shiphawk_order_items(spark, tables_dir):
+    """The line items of each shipping-service document."""
     return _project(spark, tables_dir, "shiphawk", shiphawk.order_items, "order_items")
 
 
 def shiphawk_order_sources(spark, tables_dir):
+    """One shipping source row per shipping-service document."""
     return _project(spark, tables_dir, "shiphawk", shiphawk.order_sources, "order_sources")
 
 
 def shiphawk_shipment_trackings(spark, tables_dir):
+    """The last package's tracking number and link of each shipping-service document."""
     return _project(spark, tables_dir, "shiphawk", shiphawk.shipment_trackings, "shipment_trackings")
 
 
 def shiphawk_delivery_errors(spark, tables_dir):
+    """Shipping-service shipments with no status."""
     return _project(spark, tables_dir, "shiphawk", shiphawk.delivery_errors, "order_errors")
 
 
 def shiphawk_tracking_errors(spark, tables_dir):
+    """Shipping-service documents where no package has a tracking number."""
     return _project(spark, tables_dir, "shiphawk", shiphawk.tracking_errors, "order_errors")
 
 
@@ -156,16 +182,19 @@ def shiphawk_tracking_errors(spark, tables_dir):
 
 
 def corrected_order_shipments(spark, tables_dir):
+    """Every shipment of every feed under its own id."""
     rows = {"shopify": corrected.shopify_shipments_rows, "newstore": corrected.newstore_shipments_rows, "shiphawk": corrected.shiphawk_shipments_rows}
     return table_columns(load_plans.rows_of_feeds(landed_lines(spark, tables_dir), rows, "order_shipments"), "order_shipments")
 
 
 def corrected_shipment_trackings(spark, tables_dir):
+    """Tracking details of every storefront fulfillment and shipping package, with real NULLs."""
     rows = {"shopify": corrected.shopify_trackings_rows, "shiphawk": corrected.shiphawk_trackings_rows}
     return table_columns(load_plans.rows_of_feeds(landed_lines(spark, tables_dir), rows, "shipment_trackings"), "shipment_trackings")
 
 
 def corrected_order_errors(spark, tables_dir):
+    """All order errors of all feeds, every rule wired in, true feed labels."""
     rows = {"shopify": corrected.shopify_errors_rows, "newstore": corrected.newstore_errors_rows, "shiphawk": corrected.shiphawk_errors_rows}
     return table_columns(load_plans.rows_of_feeds(landed_lines(spark, tables_dir), rows, "order_errors"), "order_errors")
 
@@ -191,10 +220,12 @@ load_order_errors = _load("order_errors")
 
 
 def load_row_counts(spark, tables_dir):
+    """Rows one pass over all landed files appends, per table and feed."""
     return load_plans.load_row_counts(landed_lines(spark, tables_dir))
 
 
 def error_counts_by_load(spark, tables_dir):
+    """Errors each landed file raises, per error type and label."""
     return load_plans.error_counts_by_load(landed_lines(spark, tables_dir))
 
 
@@ -258,6 +289,7 @@ shiphawk_load = _feed_load("shiphawk")
 
 
 def quarantine_bad_lines(spark, tables_dir):
+    """Load all feeds and return the lines set aside as not one JSON document."""
     wh = Warehouse.fresh(spark, "quarantine")
     return load_plans.quarantine_bad_lines(spark, landed_lines(spark, tables_dir), wh)
 
@@ -280,10 +312,12 @@ def row_events(spark, tables_dir):
 
 
 def document_events(spark, tables_dir):
+    """One load message per parsed document for the tables announced per document."""
     return events_ops.document_messages(landed_lines(spark, tables_dir))
 
 
 def dedup_request_events(spark, tables_dir):
+    """Per appended shipping row, a message naming its table and two dedup key columns."""
     return events_ops.dedup_requests(landed_lines(spark, tables_dir))
 
 
@@ -332,10 +366,12 @@ dedup_order_errors = _dedup("order_errors")
 
 
 def superseded_rows(spark, tables_dir):
+    """Order history rows that a newer row of the same order and customer replaces."""
     return dedup_ops.superseded(_history(spark, tables_dir, "orders"), TABLES["orders"].dedup_keys)
 
 
 def duplicate_groups(spark, tables_dir):
+    """Order keys occurring more than once in history, with newest time and count."""
     grouped = dedup_ops.duplicate_groups(_history(spark, tables_dir, "orders"), TABLES["orders"].dedup_keys)
     return grouped.select("number", "customer_id", "updated_at", "counter")
 
@@ -345,15 +381,18 @@ def _histories(spark, tables_dir):
 
 
 def dedup_summary(spark, tables_dir):
+    """Rows in, kept and removed, and duplicated keys, per history table."""
     return current_plans.dedup_summary(_histories(spark, tables_dir))
 
 
 def rebuild_current_tables(spark, tables_dir):
+    """Rebuild all eight current tables from history; kept rows per table."""
     wh = Warehouse.fresh(spark, "rebuild")
     return current_plans.rebuild_current_tables(spark, _histories(spark, tables_dir), wh)
 
 
 def merge_load_into_current(spark, tables_dir):
+    """Append the landed files' status rows to history and rebuild the current status table."""
     wh = Warehouse.fresh(spark, "merge_status")
     lines = landed_lines(spark, tables_dir)
     load = load_plans.load_rows(lines, "order_status")
@@ -362,6 +401,7 @@ def merge_load_into_current(spark, tables_dir):
 
 
 def refresh_order_errors(spark, tables_dir):
+    """Append the landed files' error rows to history and rebuild the current errors table."""
     wh = Warehouse.fresh(spark, "refresh_errors")
     lines = landed_lines(spark, tables_dir)
     load = load_plans.load_rows(lines, "order_errors")
@@ -379,6 +419,7 @@ def failed_payment_orders(spark, tables_dir):
 
 
 def route_landed_files(spark, tables_dir):
+    """Distinct finalize notices whose object routes to a feed, with that feed."""
     return notices.route_landed_files(read_table(spark, tables_dir, "file_notices"))
 
 
@@ -405,14 +446,17 @@ def _partitions(spark) -> int:
 
 
 def distinct_messages(spark, tables_dir):
+    """One row per load message id, at its first receipt."""
     return messages.distinct_messages(_messages(spark, tables_dir))
 
 
 def late_events(spark, tables_dir):
+    """Load messages more than five minutes behind the newest publish time already received."""
     return windows.late_events(_messages(spark, tables_dir), _partitions(spark))
 
 
 def timely_event_windows(spark, tables_dir):
+    """Five-minute window counts of load messages, late messages left out."""
     return windows.timely_window_counts(_messages(spark, tables_dir), _partitions(spark))
 
 
