@@ -6,6 +6,7 @@ from cartwheel.operators.conform import conform_split
 
 
 def test_casts_and_required_values(spark):
+    # Item rows made up for the test, one with a price that is not a number.
     rows = spark.createDataFrame(
         [
             ("A", "#1.1", "shopify", "Tent", "99.90", "2", dt.datetime(2026, 9, 1)),

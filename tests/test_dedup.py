@@ -16,7 +16,8 @@ def t(n):
     return dt.datetime(2026, 9, 1) + dt.timedelta(seconds=n)
 
 
-# Shipment rows keyed by (id, status): ties, NULL keys and a placeholder id shared by orders.
+# Shipment rows made up for the test, keyed by (id, status): ties, NULL keys and a
+# placeholder id shared by orders.
 CASES = [
     ("a", "#1", "delivered", t(1), False),
     ("a", "#1", "delivered", t(2), True),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import is_json_object, json_trim
 
+# Lines made up for the test, broken ones included.
 CASES = [
     ('{"a":1}', True),
     ("{}", True),
