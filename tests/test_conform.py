@@ -21,3 +21,16 @@ def test_casts_and_required_values(spark):
     assert sorted(r.id for r in valid.collect()) == ["A", "D"]
     reasons = {r.id: r.reason for r in rejected.collect()}
     assert reasons == {"B": "price: not a decimal(38,9)", "C": "shipment_id: required"}
+
+
+def test_conform_outcomes_agree_with_load_counts(spark, data_root):
+    import os
+
+    from cartwheel import queries
+
+    tables = os.path.join(data_root, "odd")
+    outcomes = queries.conform_rows(spark, tables).collect()
+    conforming = {(r.table_name, r.feed): r.rows for r in outcomes if r.outcome == "conforms"}
+    loaded = {(r.table_name, r.feed): r.rows for r in queries.load_row_counts(spark, tables).collect()}
+    assert conforming == loaded
+    assert all(r.outcome.endswith(": required") for r in outcomes if r.outcome != "conforms")
