@@ -2,10 +2,12 @@
 
 Each micro-batch of messages is reduced to the set of tables its topics
 trigger; each such table is deduplicated once for the batch, whatever the
-number of messages.  Message ids already handled in earlier batches (bus
-redeliveries) trigger nothing.  Progress lives in the stream's checkpoint and
-the per-batch trigger log is written by batch id, so a replayed batch
-rewrites its own log entries instead of adding to them.
+number of messages.  Bus redeliveries are dropped by the stream itself
+(``dropDuplicates`` on the message id, kept in the stream's state store, one
+entry per distinct message; a watermark is deliberately not used, since it
+would also drop genuine messages that arrive late).  Progress lives in the stream's checkpoint and the
+per-batch trigger log is written by batch id, so a replayed batch rewrites
+its own log entries instead of adding to them.
 """
 
 from __future__ import annotations
@@ -47,17 +49,15 @@ def run_dedup_on_event(
         fired = batch.select("message_id", triggered_table(F.col("topic")).alias("table_name")).where(
             F.col("table_name").isNotNull()
         )
-        earlier = _read_log(spark, log_path).where(F.col("batch_id") != batch_id)
-        new = fired.join(earlier.select("message_id"), "message_id", "left_anti").distinct()
-        new = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        staged = wh.stage(new, f"triggers-{batch_id}")
+        staged = wh.stage(fired.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"triggers-{batch_id}")
         # At most seven table names: the trigger map is fixed, so this is bounded.
         tables = sorted(r.table_name for r in staged.select("table_name").distinct().collect())
         if tables:
             wh.publish_currents({table: deduplicate(histories(table), table) for table in tables})
         staged.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(log_path)
 
-    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    first_copies = messages.dropDuplicates(["message_id"])
+    writer = first_copies.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -66,3 +66,24 @@ def test_load_events_can_be_consumed_as_a_stream(spark, data_root):
         totals[table] += rows
     expected = {r.table_name: r.rows for r in ingest.ingest_totals(spark, wh).collect() if r.table_name != "bad_lines"}
     assert dict(totals) == {t: n for t, n in expected.items() if n}
+
+
+def test_dedup_on_event_resumes_after_a_stop(spark, data_root):
+    import tempfile
+
+    from cartwheel.streaming import triggers
+    from cartwheel.warehouse import Warehouse
+
+    tables = os.path.join(data_root, "sf0.001")
+    messages = read_table(spark, tables, "load_messages")
+    arrivals = tempfile.mkdtemp(prefix="cartwheel-messages-")
+    halves = messages.randomSplit([0.5, 0.5], seed=7)
+    wh = Warehouse.fresh(spark, "dedup-restart")
+    checkpoint = wh.path("_checkpoints/dedup")
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(f"{arrivals}/part={i}")
+        stream = spark.readStream.schema(messages.schema).parquet(arrivals)
+        triggers.run_dedup_on_event(spark, stream, lambda t: read_table(spark, tables, f"hist_{t}"), wh, checkpoint).awaitTermination()
+    got = {r.table_name: (r.messages, r.rows_kept) for r in triggers.dedup_on_event_summary(spark, wh).collect()}
+    expected = {r.table_name: (r.messages, r.rows_kept) for r in queries.dedup_on_event(spark, tables).collect()}
+    assert got == expected
