@@ -6,7 +6,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cartwheel.plans.loads import run_feed_load
-from cartwheel.schemas import LANDED_LINES_SCHEMA
 from cartwheel.sources.landing import landed_lines
 from cartwheel.streaming import ingest
 from cartwheel.warehouse import Warehouse
@@ -49,7 +48,7 @@ def test_stream_restart_loses_and_repeats_nothing(spark, data_root):
             for name in os.listdir(src):
                 if name.endswith(".parquet"):
                     os.link(os.path.join(src, name), os.path.join(feed_dir, f"{os.path.basename(src)}-{name}"))
-        stream = spark.readStream.schema(LANDED_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed_dir)
+        stream = ingest.landed_lines_stream(spark, feed_dir, files_per_batch=1)
         ingest.start_ingest(spark, stream, wh, checkpoint).awaitTermination()
 
     streamed = _counts(ingest.ingest_totals(spark, wh))
