@@ -27,13 +27,15 @@ def _announce(table: str):
 
 
 def row_messages(wh: Warehouse) -> DataFrame:
-    """One message per row now in history, with the path of the file whose load wrote it."""
-    loads = wh.loads().select(LOAD_ID, "path").where(F.col("path").isNotNull()).distinct()
+    """One message per row now in history, with the path of the landed file it came from.
+
+    Each history row carries its file's path, so no join to the load index is
+    needed (a hot file would otherwise put its rows into one join task).
+    """
     frames = [
-        wh.read_history(t, with_load_id=True)
-        .select(LOAD_ID)
-        .join(loads, LOAD_ID, "inner")
-        .select("path", *_announce(t), F.lit(TABLES[t].payload).alias("payload"), LOAD_ID)
+        wh.read_history(t, with_load_id=True, with_source_path=True).select(
+            F.col("source_path").alias("path"), *_announce(t), F.lit(TABLES[t].payload).alias("payload"), LOAD_ID
+        )
         for t in TABLES
     ]
     return union_all(frames)

@@ -147,7 +147,7 @@ def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh:
     columns = {table: (parts[0] if len(parts) == 1 else F.concat(*parts)) for table, parts in arrays.items()}
     bad = F.struct(F.col("path"), F.col("line_no"), F.col("feed"), F.col("body"))
     columns[BAD_LINES] = only_if(~F.col("is_document"), F.array(bad))
-    history = parsed.select(LOAD_ID, "updated_at", *history_columns(columns))
+    history = parsed.select(LOAD_ID, "path", "updated_at", *history_columns(columns))
 
     run_id = wh.append_rows(history, load_index(lines, feeds), run_id or new_run_id("load"))
     written_at = dt.datetime.now(dt.timezone.utc)

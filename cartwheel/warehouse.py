@@ -56,7 +56,7 @@ def row_type(table: str) -> T.StructType:
 
 HISTORY_COLUMNS: dict[str, T.ArrayType] = {t: T.ArrayType(row_type(t)) for t in HISTORY_SCHEMAS}
 HISTORY_SCHEMA = T.StructType(
-    [T.StructField(LOAD_ID, T.StringType()), T.StructField("updated_at", T.TimestampNTZType())]
+    [T.StructField(LOAD_ID, T.StringType()), T.StructField("path", T.StringType()), T.StructField("updated_at", T.TimestampNTZType())]
     + [T.StructField(t, kind) for t, kind in HISTORY_COLUMNS.items()]
     + [T.StructField(RUN_ID, T.StringType())]
 )
@@ -137,11 +137,12 @@ class Warehouse:
         for table, rows in frames.items():
             element = F.array(F.struct(*[F.col(f.name) for f in row_type(table).fields]))
             updated = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None).cast("timestamp_ntz")
-            parts.append(rows.select(LOAD_ID, updated.alias("updated_at"), *history_columns({table: element})))
+            path = F.col("path") if "path" in rows.columns else F.lit(None).cast("string")
+            parts.append(rows.select(LOAD_ID, path.alias("path"), updated.alias("updated_at"), *history_columns({table: element})))
         return self.append_rows(union_all(parts), loads, run_id)
 
     def append_rows(self, history: DataFrame, loads: DataFrame, run_id: str | None = None) -> str:
-        """Append history rows (``load_id``, ``updated_at`` and ``history_columns``) as one run.
+        """Append history rows (``load_id``, ``path``, ``updated_at`` and ``history_columns``) as one run.
 
         The run's loads are recorded only after the rows have committed: a
         crash in between leaves rows no reader counts until the run is retried.
@@ -222,15 +223,21 @@ class Warehouse:
         per_row = rows.select(LOAD_ID, F.inline(sizes))
         return per_row.groupBy(LOAD_ID, TABLE_NAME).agg(F.sum("n").alias("rows")).where(F.col("rows") > 0)
 
-    def read_history(self, table: str, *, with_load_id: bool = False) -> DataFrame:
-        """Rows appended to ``table`` (or the quarantine), with its own columns."""
-        exploded = self._history().select(LOAD_ID, "updated_at", F.explode(F.col(table)).alias("_row"))
+    def read_history(self, table: str, *, with_load_id: bool = False, with_source_path: bool = False) -> DataFrame:
+        """Rows appended to ``table`` (or the quarantine), with its own columns.
+
+        ``with_load_id`` adds the load each row came from; ``with_source_path``
+        adds the path of the landed file, as ``source_path``.
+        """
+        exploded = self._history().select(
+            LOAD_ID, F.col("path").alias("source_path"), "updated_at", F.explode(F.col(table)).alias("_row")
+        )
         columns = [
             F.col("updated_at") if (table != BAD_LINES and c == "updated_at") else F.col(f"_row.{c}").alias(c)
             for c in HISTORY_SCHEMAS[table].fieldNames()
         ]
-        rows = exploded.select(*columns, LOAD_ID)
-        return rows if with_load_id else rows.drop(LOAD_ID)
+        extra = ([LOAD_ID] if with_load_id else []) + (["source_path"] if with_source_path else [])
+        return exploded.select(*columns, *extra)
 
     # current snapshots ------------------------------------------------------
     def publish_current(self, rows: DataFrame, table: str) -> str:
