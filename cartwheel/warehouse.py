@@ -42,6 +42,8 @@ from cartwheel.schemas import BAD_LINES, BAD_LINES_SCHEMA, TABLES, flat_schema
 
 LOAD_ID = "load_id"
 RUN_ID = "run_id"
+# Most superseded (load, run) pairs broadcast to readers of history.
+BROADCAST_LIMIT = 100_000
 TABLE_NAME = "table_name"
 
 # Everything a load appends: the eight tables and the quarantine.  History
@@ -185,7 +187,7 @@ class Warehouse:
     def read_runs(self, name: str, schema: T.StructType) -> DataFrame:
         """A per-run dataset, keeping only each load's newest copy."""
         full = T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType()), T.StructField(RUN_ID, T.StringType())])
-        return self._read(self.path(name), full).join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
+        return self._newest_copies(self._read(self.path(name), full))
 
     def loads(self) -> DataFrame:
         """(load_id, path, lines, committed_seq, run_id) for every load every run wrote."""
@@ -193,7 +195,23 @@ class Warehouse:
 
     def current_loads(self) -> DataFrame:
         """The newest run's record of every load."""
-        return self.loads().join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
+        return self._newest_copies(self.loads())
+
+    def _newest_copies(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of superseded (load, run) pairs.
+
+        The pairs come from the small load index and exist only after replays.
+        They are counted first: none means no join at all, up to
+        ``BROADCAST_LIMIT`` are broadcast (rows stay where they are), and more
+        than that fall back to an ordinary shuffled anti-join.
+        """
+        gone = self.superseded()
+        count = gone.count()
+        if count == 0:
+            return rows
+        if count <= BROADCAST_LIMIT:
+            return rows.join(F.broadcast(gone), [LOAD_ID, RUN_ID], "left_anti")
+        return rows.join(gone, [LOAD_ID, RUN_ID], "left_anti")
 
     def superseded(self) -> DataFrame:
         """(load_id, run_id) pairs replaced by a later run of the same load."""
@@ -203,8 +221,7 @@ class Warehouse:
 
     def _history(self) -> DataFrame:
         """All history rows that are their load's newest copy."""
-        rows = self._read(self.history_path, HISTORY_SCHEMA)
-        return rows.join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
+        return self._newest_copies(self._read(self.history_path, HISTORY_SCHEMA))
 
     def history_counts(self, run_id: str | None = None) -> DataFrame:
         """Rows per (load_id, table_name), for one run or for the current history.
@@ -213,7 +230,7 @@ class Warehouse:
         little more than the array lengths.
         """
         rows = self._read(self.history_path, HISTORY_SCHEMA)
-        rows = rows.where(F.col(RUN_ID) == run_id) if run_id is not None else rows.join(self.superseded(), [LOAD_ID, RUN_ID], "left_anti")
+        rows = rows.where(F.col(RUN_ID) == run_id) if run_id is not None else self._newest_copies(rows)
         sizes = F.array(
             *[
                 F.struct(F.lit(t).alias(TABLE_NAME), F.coalesce(F.size(F.col(t)[row_type(t).fields[0].name]), F.lit(0)).alias("n"))
