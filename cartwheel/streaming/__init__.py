@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous ingest, message-driven deduplication and message windows."""
