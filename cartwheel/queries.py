@@ -411,8 +411,10 @@ def refresh_order_errors(spark, tables_dir):
 
 def failed_payment_orders(spark, tables_dir):
     """Storefront orders whose newest voided-payment flag is kept (ties survive)."""
-    flags = shopify.payment_errors(_docs(spark, tables_dir, "shopify"))
-    return table_columns(dedup_ops.keep_latest(table_columns(flags, "order_errors"), ("order_number",)), "order_errors")
+    flags = table_columns(shopify.payment_errors(_docs(spark, tables_dir, "shopify")), "order_errors")
+    # Keep-latest reads its input three times; staging the flags parses the documents once.
+    staged = Warehouse.fresh(spark, "failed_payments").stage(flags, "payment_flags")
+    return table_columns(dedup_ops.keep_latest(staged, ("order_number",)), "order_errors")
 
 
 # ----------------------------------------------------------------- notices
