@@ -32,17 +32,20 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def classify_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame, feed: str | tuple[str, ...] | None = None) -> DataFrame:
     """Routed lines with ``feed``, the trimmed text ``_text`` and ``is_document``.
 
-    With ``feed`` given, only that feed's lines are kept (the path test is a
-    plain substring predicate on the scan).
+    With one ``feed`` given, only its lines are kept (the path test is a plain
+    substring predicate on the scan); with several, only theirs, before any
+    JSON work.
     """
     path = F.col("path")
-    if feed is None:
-        routed = lines.where(any_feed(path)).withColumn("feed", feed_of(path))
-    else:
+    if isinstance(feed, str):
         routed = lines.where(routed_to(path, feed)).withColumn("feed", F.lit(feed))
+    else:
+        routed = lines.where(any_feed(path)).withColumn("feed", feed_of(path))
+        if feed is not None:
+            routed = routed.where(F.col("feed").isin(*feed))
     text = evaluate_once(spread_for_parsing(routed), _text=json_trim(F.col("body")))
     return evaluate_once(text, is_document=is_json_object(F.col("_text")))
 
@@ -65,9 +68,10 @@ def parsed_lines(lines: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     feed's documents) and ``body`` (bad lines only).  A load generates every
     table's rows and the quarantine from this in one pass.
     """
-    classified = classify_lines(lines, feeds[0]) if len(feeds) == 1 else classify_lines(lines)
-    if len(feeds) not in (1, len(FEED_DOCUMENTS)):
-        classified = classified.where(F.col("feed").isin(*feeds))
+    if len(feeds) == 1:
+        classified = classify_lines(lines, feeds[0])
+    else:
+        classified = classify_lines(lines, None if len(feeds) == len(FEED_DOCUMENTS) else feeds)
     is_doc = F.col("is_document")
     parsed = evaluate_once(
         classified,
