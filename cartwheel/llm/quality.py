@@ -166,7 +166,7 @@ def learn_cutoffs(labelled: DataFrame, risk: float = 0.02, error: float = 0.05)
 
     def chooser(rule: str) -> Column:
         @F.udf(T.DoubleType())
-        def choose(n_good: int, lost: list[int], caught: list[int]) -> float | None:
+        def choose(n_good, lost, caught):
             return choose_cutoff(n_good, lost, caught, CUTOFFS[rule], risk / len(RATIOS), share)
 
         lost, caught = (F.array(*[f"{rule}_{good}_{k}" for k in range(len(CUTOFFS[rule]))]) for good in (True, False))

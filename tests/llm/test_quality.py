@@ -52,15 +52,15 @@ def _corpus(spark):
     # Good documents are made-up prose; bad ones are full of symbols.
     good = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("w"), F.hash(F.col("id"), i).cast("string"))))
     text = F.when(F.col("id") % 10 == 0, F.regexp_replace(good, "w", "#%")).otherwise(good)
-    docs = spark.range(4000).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") % 3 > 0, "en").alias("lang"), F.lit(1).alias("m"), F.lit("x").alias("row"))
-    return docs, docs.where("doc_id < 3000").select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") % 3 > 0, "en").alias("lang"), F.lit(1).alias("m"), F.lit("x").alias("row"))
+    return docs, docs.where("doc_id < 5000").select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
 
 
 def test_learned_cutoffs_reject_bad_and_spare_good(spark):
     docs, labels = _corpus(spark)
     judged = quality.judge(docs, labels).collect()
-    assert len(judged) == 4000
-    assert {r.doc_id for r in judged if not r.kept} == set(range(0, 4000, 10))
+    assert len(judged) == 6000
+    assert {r.doc_id for r in judged if not r.kept} == set(range(0, 6000, 10))
     kept = quality.keep_good(docs, labels)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {r.doc_id for r in judged if r.kept}
@@ -68,6 +68,6 @@ def test_learned_cutoffs_reject_bad_and_spare_good(spark):
 
 def test_without_labels_or_documents(spark):
     docs, labels = _corpus(spark)
-    assert quality.judge(docs, labels.limit(0)).where("kept").count() == 4000
+    assert quality.judge(docs, labels.limit(0)).where("kept").count() == 6000
     assert quality.judge(docs.limit(0), labels).count() == 0
     assert quality.keep_good(docs.limit(0), labels.limit(0)).count() == 0
