@@ -9,7 +9,9 @@
    of a chunk are enumerated as keys, so all such pairs share a key.
 3. Of each key's texts, all are compared with the smallest id first.  Most large
    groups so become one component after as many comparisons as they have texts.
-   Then every pair that shares a key but not yet a component is compared.
+   Texts that share a key but not yet a component go through an exact join: sets
+   that overlap enough share one of their rarest shingles (prefix filter), so a
+   passage that many documents quote makes no pairs of them.
 4. A comparison checks longer b-bit signatures, and then the full sets.
 
 No group is collected and no pairs within a component are made.
@@ -22,6 +24,7 @@ with nothing and is kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -42,6 +45,7 @@ CHUNKS, CHUNK_SIZE, CHUNK_ERRORS = 5, 7, 2
 # in 64 bits on average, with a standard deviation of 11; five deviations more are let through.
 COMPONENTS, BITS = 128, 4
 MOST_BITS_APART = 120
+BUCKET_BITS = 20
 
 _FACTORS = words.mix(np.arange(1, COMPONENTS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -139,6 +143,45 @@ def similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out))
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for batch in batches:
+        for piece in words.slices(batch.column("text")):
+            _, shingle = _distinct_shingles(words.as_texts(piece))
+            counts += np.bincount((shingle >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used])], ["bucket", "n"])
+
+
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """For each of a million buckets of shingles, the magnitude of their count (one byte each)."""
+    counts = texts.select("text").mapInArrow(_count_shingles, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    table = counts.select("bucket", F.least(8 * F.log2("n"), F.lit(255)).cast("int").alias("rank")).toArrow()
+    rarity = np.zeros(1 << BUCKET_BITS, np.uint8)
+    rarity[table.column("bucket").to_numpy()] = table.column("rank").to_numpy()
+    return rarity
+
+
+def _rare_shingles(rarity):
+    """A function from a text to its rarest shingles, of which two similar texts share one."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rare(text: pa.Array) -> pa.Array:
+        parts = []
+        for piece in words.slices(text):
+            owner, shingle = _distinct_shingles(words.as_texts(piece))
+            rank = rarity.value[(shingle >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
+            key = (rank << np.uint64(56)) | (shingle >> np.uint64(8))
+            order = np.lexsort((key, owner))
+            size = np.bincount(owner, minlength=len(piece))
+            count = np.where(size > 0, size + (-size * SIMILAR_PERCENT) // 100 + 1, 0)
+            within = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+            parts.append(words.lists(count, pa.array(key[order][within < np.repeat(count, size)].view(np.int64))))
+        return pa.concat_arrays(parts)
+
+    return rare
+
+
 def _bits_apart(a: Column, b: Column) -> Column:
     out = F.lit(0)
     for k in range(COMPONENTS * BITS // 64):
@@ -173,7 +216,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = sets.select("id", F.col("id").alias("component"))
     groups = _connect(groups, _links(_nearest(close, "a"), texts))
 
-    pairs = _pairs_between(members, bits, groups).checkpoint()
+    placed = members.join(groups, "id")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    undecided = texts.join(placed.join(mixed, "key").select("id").distinct(), "id").checkpoint()
+    rare = _rare_shingles(docs.sparkSession.sparkContext.broadcast(_rarity(undecided)))
+    pairs = _pairs_between(undecided.select("id", F.explode(rare("text")).alias("key")), bits, groups).checkpoint()
     if not pairs.isEmpty():
         groups = _connect(groups, _links(_nearest(pairs, "a", "b_component"), texts))
         groups = _connect(groups, _links(_still_apart(pairs, groups), texts))
