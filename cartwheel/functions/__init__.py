@@ -5,6 +5,7 @@ from cartwheel.functions.columns import (
     first_or_null_text,
     last_element,
     local_date_time,
+    size_of,
     utc_wall_time,
 )
 from cartwheel.functions.json import is_json_object, json_trim
@@ -16,5 +17,6 @@ __all__ = [
     "json_trim",
     "last_element",
     "local_date_time",
+    "size_of",
     "utc_wall_time",
 ]

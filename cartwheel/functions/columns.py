@@ -36,3 +36,8 @@ def last_element(array: Column) -> Column:
 def first_or_null_text(array: Column) -> Column:
     """First element, or the text 'null' when the array is NULL or empty."""
     return F.when(F.coalesce(F.size(array), F.lit(0)) > 0, F.get(array, 0)).otherwise(F.lit("null"))
+
+
+def size_of(array: Column) -> Column:
+    """The number of elements; 0 for NULL, whatever the session's ANSI setting."""
+    return F.when(array.isNotNull(), F.size(array)).otherwise(F.lit(0))

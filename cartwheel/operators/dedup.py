@@ -6,15 +6,10 @@ plain ``=``, so the text 'null' is an ordinary value; all rows tied at the
 greatest time survive, exact duplicates included.  ``dropDuplicates`` and
 ``row_number() = 1`` would both lose tied rows.
 
-Plan shape, chosen for skewed keys (one key may hold a large share of rows):
-the per-key maximum and row count are an aggregate, combined map-side before
-the shuffle, so a hot key costs one partial row per task.  Keys holding at
-least ``hot_rows`` rows are then split off: at most ``max_hot_keys`` of them
-(a proven bound) are broadcast with their maxima, and their rows are matched
-where they lie, without being shuffled.  Every other key is matched by a
-shuffled semi-join on (keys, updated_at), where adaptive execution can still
-split a skewed partition.  Hot keys beyond the cap simply take that second,
-exact path.
+Plan shape: the per-key maximum is an aggregate, combined map-side before the
+shuffle, so a hot key costs one partial row per task.  A semi-join on (keys,
+updated_at) then picks the rows, where adaptive execution can broadcast a small
+side or split a skewed partition.  Rows with a NULL key are added back.
 """
 
 from __future__ import annotations
@@ -35,42 +30,22 @@ def _all_set(keys) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-HOT_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
-
-
 def latest_times(rows: DataFrame, keys) -> DataFrame:
-    """Greatest ``updated_at`` and row count per non-NULL key."""
-    return rows.where(_all_set(keys)).groupBy(*keys).agg(F.max(TS).alias(TS), F.count(F.lit(1)).alias("_rows"))
-
-
-def _split_by_heat(rows: DataFrame, keys, hot_rows: int, max_hot_keys: int):
-    """(rows with all keys set, hot keys with their maxima (bounded), maxima of the other keys)."""
-    keyed = rows.where(_all_set(keys))
-    latest = latest_times(rows, keys)
-    hot = latest.where(F.col("_rows") >= hot_rows).orderBy(F.col("_rows").desc()).limit(max_hot_keys).select(*keys, TS)
-    cold = latest.join(F.broadcast(hot.select(*keys)), keys, "left_anti").select(*keys, TS)
-    return keyed, hot, cold
+    """Greatest ``updated_at`` per non-NULL key."""
+    return rows.where(_all_set(keys)).groupBy(*keys).agg(F.max(TS).alias(TS))
 
 
-def keep_latest(rows: DataFrame, keys, *, hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def keep_latest(rows: DataFrame, keys) -> DataFrame:
     """Rows with a NULL key, plus rows at their key's greatest ``updated_at``."""
     keys = list(keys)
-    keyed, hot, cold = _split_by_heat(rows, keys, hot_rows, max_hot_keys)
-    newest_hot = keyed.join(F.broadcast(hot), [*keys, TS], "left_semi")
-    newest_cold = keyed.join(cold, [*keys, TS], "left_semi")
-    parts = [rows.where(_any_null(keys)), newest_hot.select(*rows.columns), newest_cold.select(*rows.columns)]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    newest = rows.where(_all_set(keys)).join(latest_times(rows, keys), [*keys, TS], "left_semi")
+    return newest.select(*rows.columns).unionByName(rows.where(_any_null(keys)))
 
 
-def superseded(rows: DataFrame, keys, *, hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def superseded(rows: DataFrame, keys) -> DataFrame:
     """Rows with all keys set whose ``updated_at`` is below their key's greatest."""
     keys = list(keys)
-    keyed, hot, cold = _split_by_heat(rows, keys, hot_rows, max_hot_keys)
-    hot_keys = F.broadcast(hot.select(*keys))
-    older_hot = keyed.join(hot_keys, keys, "left_semi").join(F.broadcast(hot), [*keys, TS], "left_anti")
-    older_cold = keyed.join(hot_keys, keys, "left_anti").join(cold, [*keys, TS], "left_anti")
-    return older_hot.select(*rows.columns).unionByName(older_cold.select(*rows.columns))
+    return rows.where(_all_set(keys)).join(latest_times(rows, keys), [*keys, TS], "left_anti").select(*rows.columns)
 
 
 def duplicate_groups(rows: DataFrame, keys) -> DataFrame:

@@ -32,12 +32,13 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def classify_lines(lines: DataFrame, feed: str | tuple[str, ...] | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame, feed: str | tuple[str, ...] | None = None, *, spread: bool = True) -> DataFrame:
     """Routed lines with ``feed``, the trimmed text ``_text`` and ``is_document``.
 
     With one ``feed`` given, only its lines are kept (the path test is a plain
     substring predicate on the scan); with several, only theirs, before any
-    JSON work.
+    JSON work.  ``spread`` deals a small scan out over the cluster first; it
+    is for plain scans, as it looks at the number of their splits.
     """
     path = F.col("path")
     if isinstance(feed, str):
@@ -46,7 +47,7 @@ def classify_lines(lines: DataFrame, feed: str | tuple[str, ...] | None = None)
         routed = lines.where(any_feed(path)).withColumn("feed", feed_of(path))
         if feed is not None:
             routed = routed.where(F.col("feed").isin(*feed))
-    text = evaluate_once(spread_for_parsing(routed), _text=json_trim(F.col("body")))
+    text = evaluate_once(spread_for_parsing(routed) if spread else routed, _text=json_trim(F.col("body")))
     return evaluate_once(text, is_document=is_json_object(F.col("_text")))
 
 
@@ -60,7 +61,7 @@ def bad_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     return classify_lines(lines, feed).where(~F.col("is_document")).select("path", "line_no", "feed", "body")
 
 
-def parsed_lines(lines: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+def parsed_lines(lines: DataFrame, feeds: tuple[str, ...], *, spread: bool = True) -> DataFrame:
     """Routed lines of ``feeds``, classified and parsed in a single pass.
 
     Columns: path, line_no, feed, load_id, updated_at, is_document, one
@@ -69,9 +70,9 @@ def parsed_lines(lines: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     table's rows and the quarantine from this in one pass.
     """
     if len(feeds) == 1:
-        classified = classify_lines(lines, feeds[0])
+        classified = classify_lines(lines, feeds[0], spread=spread)
     else:
-        classified = classify_lines(lines, None if len(feeds) == len(FEED_DOCUMENTS) else feeds)
+        classified = classify_lines(lines, None if len(feeds) == len(FEED_DOCUMENTS) else feeds, spread=spread)
     is_doc = F.col("is_document")
     parsed = evaluate_once(
         classified,

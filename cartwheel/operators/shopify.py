@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions import as_bigint, first_or_null_text, last_element, local_date_time
+from cartwheel.functions import as_bigint, first_or_null_text, last_element, local_date_time, size_of
 from cartwheel.operators.rows import accepted, each, errors, flat_each, only_if, project
 
 SOURCE = "shopify"
@@ -162,7 +162,7 @@ def tracking_errors_rows(doc: Column) -> Column:
     """'tracking_number_error' for each fulfillment (any position) with no tracking numbers."""
     o = _o(doc)
     bare = F.filter(
-        F.coalesce(o["fulfillments"], F.array()), lambda f: F.coalesce(F.size(f["tracking_numbers"]), F.lit(0)) == 0
+        F.coalesce(o["fulfillments"], F.array()), lambda f: size_of(f["tracking_numbers"]) == 0
     )
     return only_if(o["name"].isNotNull(), errors(F.transform(bare, lambda f: F.struct(o["name"].alias("order_number"))), "tracking_number_error", SOURCE))
 

@@ -53,16 +53,20 @@ def rebuild_current_tables(spark: SparkSession, histories: dict[str, DataFrame],
 
 
 def merge_into_current(wh: Warehouse, history: DataFrame, load: DataFrame, table: str, loads: DataFrame | None = None) -> DataFrame:
-    """Append a load's rows to history, then rebuild the current table from all of it.
+    """Append a load's rows to history and merge them into the current table.
 
-    Deduplicating history first and merging the load afterwards gives the same
-    rows: keep-latest of a union equals keep-latest of (keep-latest of one part)
-    united with the other.  History here is the given table plus what this
-    warehouse has appended.
+    Keep-latest of a union equals keep-latest of (keep-latest of one part)
+    united with the other, so only the current table and the load are read.
+    ``history``, the rows from before this warehouse, is read only when there is
+    no current table yet, or when the load replaces an earlier copy of itself,
+    whose rows the current table may hold.
     """
-    wh.append_history(load, table, loads)
-    appended = wh.read_history(table)
-    return refresh_current(wh, history.select(*TABLES[table].columns).unionByName(appended), table)
+    run_id = wh.append_history(load, table, loads)
+    columns = TABLES[table].columns
+    if wh.replaces_loads(run_id):
+        return refresh_current(wh, history.select(*columns).unionByName(wh.read_history(table)), table)
+    before = wh.read_current(table) if wh.current_snapshot(table) else history.select(*columns)
+    return refresh_current(wh, before.unionByName(wh.read_run(table, run_id)), table)
 
 
 def dedup_summary(histories: dict[str, DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions import size_of
 from cartwheel.operators import newstore, shiphawk, shopify
 from cartwheel.operators.documents import bad_lines, parsed_lines
 from cartwheel.operators.rows import accepted, only_if, project
@@ -72,7 +73,7 @@ def load_row_counts(lines: DataFrame) -> DataFrame:
     sizes = []
     for feed in FEEDS:
         for table, rows in feed_rows(feed, F.col(f"doc_{feed}")).items():
-            entry = F.struct(F.lit(table).alias("table_name"), F.lit(feed).alias("feed"), F.size(rows).alias("n"))
+            entry = F.struct(F.lit(table).alias("table_name"), F.lit(feed).alias("feed"), size_of(rows).alias("n"))
             sizes.append(only_if(F.col("feed") == feed, F.array(entry)))
     per_doc = parsed.select(F.inline(F.concat(*sizes)))
     counts = per_doc.groupBy("table_name", "feed").agg(F.sum("n").alias("rows")).where(F.col("rows") > 0)
@@ -125,21 +126,24 @@ def load_index(lines: DataFrame, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
     )
 
 
-def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh: Warehouse, run_id: str | None = None) -> DataFrame:
+def run_loads(
+    spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh: Warehouse, run_id: str | None = None, *, spread: bool = True
+) -> DataFrame:
     """Load every file of ``feeds`` found in ``lines`` into ``wh``, all feeds in one run.
 
     Returns one row per (feed, target table or ``bad_lines``) with the rows this
     run appended, zeros included.  Each file is one load, stamped with its
     modification time; rerunning it replaces its rows and events.  Passing the
     ``run_id`` of an earlier run (as a replayed stream batch does) overwrites
-    that run's partitions.
+    that run's partitions.  ``spread`` lets a small scan be dealt out before
+    parsing; turn it off for ``lines`` that come from a join.
 
     One pass does the work: every line is parsed once and becomes one history
     row holding, per table, the array of rows it produced (or itself, as a
     quarantined line), written in one job.  The load index comes from a scan
     of paths and times only, and the events from this run's history.
     """
-    parsed = parsed_lines(lines, feeds)
+    parsed = parsed_lines(lines, feeds, spread=spread)
     arrays: dict[str, list[Column]] = {}
     for feed in feeds:
         for table, rows in feed_rows(feed, F.col(f"doc_{feed}")).items():
@@ -147,7 +151,7 @@ def run_loads(spark: SparkSession, lines: DataFrame, feeds: tuple[str, ...], wh:
     columns = {table: (parts[0] if len(parts) == 1 else F.concat(*parts)) for table, parts in arrays.items()}
     bad = F.struct(F.col("path"), F.col("line_no"), F.col("feed"), F.col("body"))
     columns[BAD_LINES] = only_if(~F.col("is_document"), F.array(bad))
-    history = parsed.select(LOAD_ID, "path", "updated_at", *history_columns(columns))
+    history = parsed.select(LOAD_ID, "path", "line_no", "updated_at", *history_columns(columns))
 
     run_id = wh.append_rows(history, load_index(lines, feeds), run_id or new_run_id("load"))
     written_at = dt.datetime.now(dt.timezone.utc)
@@ -184,15 +188,15 @@ def run_feed_load(spark: SparkSession, lines: DataFrame, feed: str, wh: Warehous
     return run_loads(spark, lines, (feed,), wh, run_id).select("table_name", "rows")
 
 
-def run_all_loads(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str | None = None) -> DataFrame:
+def run_all_loads(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str | None = None, *, spread: bool = True) -> DataFrame:
     """Load the files of all three feeds in one run."""
-    return run_loads(spark, lines, FEEDS, wh, run_id)
+    return run_loads(spark, lines, FEEDS, wh, run_id, spread=spread)
 
 
 def loaded_files(wh: Warehouse) -> DataFrame:
     """Per loaded path: its lines and how many of them were documents (lines not quarantined)."""
     bad = wh.history_counts().where(F.col("table_name") == BAD_LINES).select(LOAD_ID, F.col("rows").alias("bad"))
-    per_load = wh.current_loads().join(bad, LOAD_ID, "left")
+    per_load = wh.current_loads().groupBy(LOAD_ID, "path").agg(F.sum("lines").alias("lines")).join(bad, LOAD_ID, "left")
     return per_load.groupBy("path").agg(
         F.sum("lines").alias("lines"), F.sum(F.col("lines") - F.coalesce(F.col("bad"), F.lit(0))).alias("documents")
     )

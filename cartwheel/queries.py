@@ -304,10 +304,9 @@ def publish_events(spark, tables_dir):
 def row_events(spark, tables_dir):
     """Load all feeds, then emit one message per appended row, from the committed history."""
     wh = Warehouse.fresh(spark, "row_events")
-    load_plans.run_all_loads(spark, landed_lines(spark, tables_dir), wh)
-    messages = events_ops.row_messages(wh)
-    run_id = new_run_id("row-messages")
-    wh.write_run(messages, "row_messages", run_id)
+    run_id = new_run_id("load")
+    load_plans.run_all_loads(spark, landed_lines(spark, tables_dir), wh, run_id)
+    wh.write_run(events_ops.row_messages(wh), "row_messages", run_id)
     return wh.read_runs("row_messages", events_ops.ROW_MESSAGE_SCHEMA).drop(LOAD_ID, "run_id")
 
 
@@ -392,7 +391,7 @@ def rebuild_current_tables(spark, tables_dir):
 
 
 def merge_load_into_current(spark, tables_dir):
-    """Append the landed files' status rows to history and rebuild the current status table."""
+    """Append the landed files' status rows to history and merge them into the current status table."""
     wh = Warehouse.fresh(spark, "merge_status")
     lines = landed_lines(spark, tables_dir)
     load = load_plans.load_rows(lines, "order_status")
@@ -401,7 +400,7 @@ def merge_load_into_current(spark, tables_dir):
 
 
 def refresh_order_errors(spark, tables_dir):
-    """Append the landed files' error rows to history and rebuild the current errors table."""
+    """Append the landed files' error rows to history and merge them into the current errors table."""
     wh = Warehouse.fresh(spark, "refresh_errors")
     lines = landed_lines(spark, tables_dir)
     load = load_plans.load_rows(lines, "order_errors")
@@ -428,10 +427,11 @@ def route_landed_files(spark, tables_dir):
 def load_notified_files(spark, tables_dir):
     """Load the objects of routed finalize notices; per notice, its lines and documents."""
     routed = notices.route_landed_files(read_table(spark, tables_dir, "file_notices"))
-    lines = landed_lines(spark, tables_dir)
+    # Dealt out before the join, whose partitions only running it would tell.
+    lines = landing.spread_for_parsing(landed_lines(spark, tables_dir))
     wh = Warehouse.fresh(spark, "notified")
     objects = routed.select(F.col("name").alias("path")).distinct()
-    load_plans.run_all_loads(spark, lines.join(objects, "path", "left_semi"), wh)
+    load_plans.run_all_loads(spark, lines.join(objects, "path", "left_semi"), wh, spread=False)
     # The loads already counted each file's lines and set its bad lines aside.
     return notices.notice_counts(routed, load_plans.loaded_files(wh))
 

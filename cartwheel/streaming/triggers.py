@@ -6,12 +6,13 @@ number of messages.  Bus redeliveries are dropped by the stream itself
 (``dropDuplicates`` on the message id, kept in the stream's state store, one
 entry per distinct message; a watermark is deliberately not used, since it
 would also drop genuine messages that arrive late).  Progress lives in the stream's checkpoint and the
-per-batch trigger log is written by batch id, so a replayed batch rewrites
+trigger log is written by stream and batch, so a replayed batch rewrites
 its own log entries instead of adding to them.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -23,7 +24,7 @@ from cartwheel.schemas import flat_schema
 from cartwheel.sources.messages import triggered_table
 from cartwheel.warehouse import Warehouse
 
-_LOG_SCHEMA = flat_schema("message_id BIGINT, table_name STRING, batch_id BIGINT")
+_LOG_SCHEMA = flat_schema("message_id BIGINT, table_name STRING, batch_id STRING")
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -44,12 +45,13 @@ def run_dedup_on_event(
 ):
     """Start the message-driven deduplication stream; returns the query."""
     log_path = wh.path("dedup_triggers")
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fired = batch.select("message_id", triggered_table(F.col("topic")).alias("table_name")).where(
             F.col("table_name").isNotNull()
         )
-        staged = wh.stage(fired.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"triggers-{batch_id}")
+        staged = wh.stage(fired.withColumn("batch_id", F.lit(f"{stream}-{batch_id}")), f"triggers-{batch_id}")
         # At most seven table names: the trigger map is fixed, so this is bounded.
         tables = sorted(r.table_name for r in staged.select("table_name").distinct().collect())
         if tables:

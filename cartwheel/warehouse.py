@@ -8,13 +8,14 @@ Layout below one root folder:
   rows that line produced.  A run therefore writes every table in one job
   without reshaping rows, and a reader of one table explodes just that
   column (parquet reads no other).
-- ``loads/run_id=<run>/``: which loads each run wrote, stamped at commit.  A
-  load written again by a later run (a replay) supersedes its earlier copy:
-  readers drop rows whose (load, run) is not the load's newest run.  The
-  superseded pairs are few (replays only), so that anti-join is cheap, and
-  adaptive execution removes it entirely when there are none.  A run that is
-  itself replayed (same run id, as a stream batch is) overwrites its own
-  partitions.
+- ``loads/run_id=<run>/``: which loads each run wrote, stamped at commit.
+  Readers take only runs recorded here, so what an interrupted run left behind
+  never counts.  A line written again by a later run (a replay) supersedes its
+  earlier copy, while different lines of one load add up, whichever runs or
+  streams wrote them.  Rows appended without line numbers count as one line of
+  their load.  Superseded lines are few (replays only), so the anti-join against
+  them is cheap.  A run that is itself replayed (same run id, as a stream batch
+  is) overwrites its own partitions.
 - ``current/<table>/<snapshot>/``: immutable deduplicated snapshots.  A
   snapshot becomes current only when a row naming it is appended to
   ``_manifest`` after its write has committed, so readers never see a
@@ -37,13 +38,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.functions.columns import size_of
 from cartwheel.operators.conform import union_all
 from cartwheel.schemas import BAD_LINES, BAD_LINES_SCHEMA, TABLES, flat_schema
 
 LOAD_ID = "load_id"
 RUN_ID = "run_id"
-# Most superseded (load, run) pairs broadcast to readers of history.
-BROADCAST_LIMIT = 100_000
+LINE = "line_no"
 TABLE_NAME = "table_name"
 
 # Everything a load appends: the eight tables and the quarantine.  History
@@ -58,7 +59,12 @@ def row_type(table: str) -> T.StructType:
 
 HISTORY_COLUMNS: dict[str, T.ArrayType] = {t: T.ArrayType(row_type(t)) for t in HISTORY_SCHEMAS}
 HISTORY_SCHEMA = T.StructType(
-    [T.StructField(LOAD_ID, T.StringType()), T.StructField("path", T.StringType()), T.StructField("updated_at", T.TimestampNTZType())]
+    [
+        T.StructField(LOAD_ID, T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField(LINE, T.LongType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+    ]
     + [T.StructField(t, kind) for t, kind in HISTORY_COLUMNS.items()]
     + [T.StructField(RUN_ID, T.StringType())]
 )
@@ -140,11 +146,11 @@ class Warehouse:
             element = F.array(F.struct(*[F.col(f.name) for f in row_type(table).fields]))
             updated = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None).cast("timestamp_ntz")
             path = F.col("path") if "path" in rows.columns else F.lit(None).cast("string")
-            parts.append(rows.select(LOAD_ID, path.alias("path"), updated.alias("updated_at"), *history_columns({table: element})))
+            parts.append(rows.select(LOAD_ID, path.alias("path"), F.lit(None).cast("bigint").alias(LINE), updated.alias("updated_at"), *history_columns({table: element})))
         return self.append_rows(union_all(parts), loads, run_id)
 
     def append_rows(self, history: DataFrame, loads: DataFrame, run_id: str | None = None) -> str:
-        """Append history rows (``load_id``, ``path``, ``updated_at`` and ``history_columns``) as one run.
+        """Append history rows (``load_id``, ``path``, ``line_no``, ``updated_at`` and ``history_columns``) as one run.
 
         The run's loads are recorded only after the rows have committed: a
         crash in between leaves rows no reader counts until the run is retried.
@@ -185,39 +191,45 @@ class Warehouse:
         self._overwrite_partitions(rows.withColumn(RUN_ID, F.lit(run_id)), self.path(name), [RUN_ID])
 
     def read_runs(self, name: str, schema: T.StructType) -> DataFrame:
-        """A per-run dataset, keeping only each load's newest copy."""
+        """A per-run dataset, without the loads that later runs replaced whole."""
         full = T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType()), T.StructField(RUN_ID, T.StringType())])
-        return self._newest_copies(self._read(self.path(name), full))
+        return self._committed(self._read(self.path(name), full)).join(self._replaced_loads(), [LOAD_ID, RUN_ID], "left_anti")
 
     def loads(self) -> DataFrame:
         """(load_id, path, lines, committed_seq, run_id) for every load every run wrote."""
         return self._read(self.path("loads"), _LOADS_SCHEMA)
 
     def current_loads(self) -> DataFrame:
-        """The newest run's record of every load."""
-        return self._newest_copies(self.loads())
+        """The runs' records of every load that still has lines of theirs; parts of a load have one each."""
+        return self.loads().join(self._replaced_loads(), [LOAD_ID, RUN_ID], "left_anti")
+
+    def replaces_loads(self, run_id: str) -> bool:
+        """Whether a run wrote loads that another run has written too."""
+        own = F.col(RUN_ID) == run_id
+        return not self.loads().where(own).join(self.loads().where(~own), LOAD_ID, "left_semi").isEmpty()
+
+    def _committed(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.loads().select(RUN_ID).distinct(), RUN_ID, "left_semi")
+
+    def _rewritten_lines(self) -> DataFrame:
+        """Every run's copy of the lines of loads that several runs wrote: load_id, line (-1: not
+        numbered), run_id and whether it is the ``newest`` copy."""
+        runs = self.loads().select(LOAD_ID, RUN_ID, "committed_seq")
+        several = runs.groupBy(LOAD_ID).agg((F.min(RUN_ID) < F.max(RUN_ID)).alias("several")).where("several").select(LOAD_ID)
+        copies = self._read(self.history_path, HISTORY_SCHEMA).select(LOAD_ID, RUN_ID, F.coalesce(LINE, F.lit(-1)).alias("line"))
+        copies = copies.join(runs.join(several, LOAD_ID, "left_semi"), [LOAD_ID, RUN_ID]).distinct()
+        newest = copies.groupBy(LOAD_ID, "line").agg(F.max(F.struct("committed_seq", RUN_ID)).alias("last"))
+        return copies.join(newest, [LOAD_ID, "line"]).select(LOAD_ID, "line", RUN_ID, (F.col(RUN_ID) == F.col("last")[RUN_ID]).alias("newest"))
+
+    def _replaced_loads(self) -> DataFrame:
+        """(load_id, run_id) of loads of which a run has no newest line any more."""
+        return self._rewritten_lines().groupBy(LOAD_ID, RUN_ID).agg(F.max("newest").alias("any")).where("NOT any").select(LOAD_ID, RUN_ID)
 
     def _newest_copies(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those of superseded (load, run) pairs.
-
-        The pairs come from the small load index and exist only after replays.
-        They are counted first: none means no join at all, up to
-        ``BROADCAST_LIMIT`` are broadcast (rows stay where they are), and more
-        than that fall back to an ordinary shuffled anti-join.
-        """
-        gone = self.superseded()
-        count = gone.count()
-        if count == 0:
-            return rows
-        if count <= BROADCAST_LIMIT:
-            return rows.join(F.broadcast(gone), [LOAD_ID, RUN_ID], "left_anti")
-        return rows.join(gone, [LOAD_ID, RUN_ID], "left_anti")
-
-    def superseded(self) -> DataFrame:
-        """(load_id, run_id) pairs replaced by a later run of the same load."""
-        runs = self.loads()
-        newest = runs.groupBy(LOAD_ID).agg(F.max_by(RUN_ID, "committed_seq").alias("newest"))
-        return runs.join(newest, LOAD_ID).where(F.col(RUN_ID) != F.col("newest")).select(LOAD_ID, RUN_ID)
+        """Committed history rows without the lines that a later run wrote again."""
+        gone = self._rewritten_lines().where("NOT newest").select(F.col(LOAD_ID).alias("l"), F.col("line").alias("n"), F.col(RUN_ID).alias("r"))
+        same = (F.col(LOAD_ID) == F.col("l")) & (F.coalesce(LINE, F.lit(-1)) == F.col("n")) & (F.col(RUN_ID) == F.col("r"))
+        return self._committed(rows).join(gone, same, "left_anti")
 
     def _history(self) -> DataFrame:
         """All history rows that are their load's newest copy."""
@@ -233,7 +245,7 @@ class Warehouse:
         rows = rows.where(F.col(RUN_ID) == run_id) if run_id is not None else self._newest_copies(rows)
         sizes = F.array(
             *[
-                F.struct(F.lit(t).alias(TABLE_NAME), F.coalesce(F.size(F.col(t)[row_type(t).fields[0].name]), F.lit(0)).alias("n"))
+                F.struct(F.lit(t).alias(TABLE_NAME), size_of(F.col(t)[row_type(t).fields[0].name]).alias("n"))
                 for t in HISTORY_COLUMNS
             ]
         )
@@ -246,7 +258,15 @@ class Warehouse:
         ``with_load_id`` adds the load each row came from; ``with_source_path``
         adds the path of the landed file, as ``source_path``.
         """
-        exploded = self._history().select(
+        return self._table_rows(self._history(), table, with_load_id, with_source_path)
+
+    def read_run(self, table: str, run_id: str) -> DataFrame:
+        """The rows that one run appended to ``table``; reads that run's partition only."""
+        return self._table_rows(self._read(self.history_path, HISTORY_SCHEMA).where(F.col(RUN_ID) == run_id), table)
+
+    @staticmethod
+    def _table_rows(history: DataFrame, table: str, with_load_id: bool = False, with_source_path: bool = False) -> DataFrame:
+        exploded = history.select(
             LOAD_ID, F.col("path").alias("source_path"), "updated_at", F.explode(F.col(table)).alias("_row")
         )
         columns = [

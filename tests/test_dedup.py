@@ -96,14 +96,3 @@ def test_duplicate_groups_group_null_keys(spark):
     df = spark.createDataFrame(rows, "number STRING, customer_id BIGINT, updated_at TIMESTAMP_NTZ")
     got = {tuple(r) for r in dedup.duplicate_groups(df, ("number", "customer_id")).collect()}
     assert got == {("#1", None, t(2), 2), ("#2", 5, t(1), 2)}
-
-
-@pytest.mark.parametrize("seed", [8, 9])
-def test_hot_keys_take_the_broadcast_path_with_the_same_result(spark, seed):
-    rows = random_rows(seed)
-    df = spark.createDataFrame(rows, SCHEMA)
-    # Every key with three or more rows counts as hot; only two of them fit the broadcast.
-    split = dedup.keep_latest(df, KEYS, hot_rows=3, max_hot_keys=2)
-    assert bag(split.collect()) == bag(brute_force(rows))
-    gone = dedup.superseded(df, KEYS, hot_rows=3, max_hot_keys=2)
-    assert bag(split.collect()) + bag(gone.collect()) == bag(rows)

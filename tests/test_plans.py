@@ -1,6 +1,7 @@
 """Plan checks: projections and rules stay in the JVM and never shuffle by key."""
 
 import os
+import re
 
 import pytest
 
@@ -41,3 +42,6 @@ def test_dedup_aggregates_before_joining(spark, data_root):
     assert "Python" not in plan
     # The per-key maximum is combined map-side before any shuffle.
     assert "partial_max" in plan
+    # One scan each for the maxima, the rows they pick and the rows with a NULL key; no row is capped.
+    assert len(re.findall(r"FileScan parquet", plan)) == 3
+    assert "Limit" not in plan and "TakeOrdered" not in plan

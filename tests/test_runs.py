@@ -5,7 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cartwheel.plans.loads import run_feed_load
+import pytest
+
+from cartwheel.plans.current import deduplicate, merge_into_current
+from cartwheel.plans.loads import load_index, load_rows, run_all_loads, run_feed_load
 from cartwheel.sources.landing import landed_lines
 from cartwheel.streaming import ingest
 from cartwheel.warehouse import Warehouse
@@ -53,7 +56,88 @@ def test_stream_restart_loses_and_repeats_nothing(spark, data_root):
 
     streamed = _counts(ingest.ingest_totals(spark, wh))
     batch_wh = Warehouse.fresh(spark, "batch-test")
-    from cartwheel.plans.loads import run_all_loads
-
     run_all_loads(spark, lines, batch_wh)
     assert streamed == _counts(ingest.ingest_totals(spark, batch_wh))
+
+
+@pytest.fixture(scope="module")
+def whole(spark, data_root):
+    """All landed lines, and what one batch load makes of them."""
+    lines = landed_lines(spark, os.path.join(data_root, "sf0.001"))
+    wh = Warehouse.fresh(spark, "whole")
+    run_all_loads(spark, lines, wh)
+    return lines, _counts(ingest.ingest_totals(spark, wh))
+
+
+def _stream(spark, lines, wh, checkpoint, files=1):
+    """Feed lines to a stream, dealt over several files so that landed files span micro-batches."""
+    folder = tempfile.mkdtemp(prefix="cartwheel-arrivals-") + "/lines"
+    lines.repartition(files).write.parquet(folder)
+    ingest.start_ingest(spark, ingest.landed_lines_stream(spark, folder, files_per_batch=1), wh, wh.path(checkpoint)).awaitTermination()
+
+
+def test_a_file_may_span_micro_batches(spark, whole):
+    lines, expected = whole
+    wh = Warehouse.fresh(spark, "pieces")
+    _stream(spark, lines, wh, "_checkpoints/a", files=2)
+    assert _counts(ingest.ingest_totals(spark, wh)) == expected
+    # A plain rerun of everything still replaces.
+    run_all_loads(spark, lines, wh)
+    assert _counts(ingest.ingest_totals(spark, wh)) == expected
+
+
+def test_two_streams_may_feed_one_warehouse(spark, whole):
+    lines, expected = whole
+    wh = Warehouse.fresh(spark, "two-streams")
+    odd = F.hash("path", "line_no") % 2 == 0
+    _stream(spark, lines.where(odd), wh, "_checkpoints/a")
+    _stream(spark, lines.where(~odd), wh, "_checkpoints/b")
+    assert _counts(ingest.ingest_totals(spark, wh)) == expected
+    # A new checkpoint that reads the same lines again adds nothing.
+    _stream(spark, lines.where(odd), wh, "_checkpoints/c")
+    assert _counts(ingest.ingest_totals(spark, wh)) == expected
+
+
+def test_an_interrupted_load_counts_only_once_rerun(spark, whole, monkeypatch):
+    lines, expected = whole
+    wh = Warehouse.fresh(spark, "interrupted")
+    write = Warehouse._overwrite_partitions
+
+    def dies(rows, path, by):
+        if path.endswith("/loads"):
+            raise OSError("lost before the index was written")
+        write(rows, path, by)
+
+    monkeypatch.setattr(Warehouse, "_overwrite_partitions", staticmethod(dies))
+    with pytest.raises(OSError):
+        run_all_loads(spark, lines, wh)
+    monkeypatch.undo()
+    assert set(_counts(ingest.ingest_totals(spark, wh)).values()) == {0}
+    run_all_loads(spark, lines, wh)
+    assert _counts(ingest.ingest_totals(spark, wh)) == expected
+
+
+def test_merging_load_by_load_equals_a_rebuild(spark, whole):
+    lines, _ = whole
+    wh = Warehouse.fresh(spark, "merge")
+    history = spark.createDataFrame([], load_rows(lines, "order_status").schema)
+    half = F.hash("path") % 2 == 0
+    for part in (lines.where(half), lines.where(~half), lines.where(half)):  # the last is a replay
+        merged = merge_into_current(wh, history, load_rows(part, "order_status"), "order_status", load_index(part))
+        rebuilt = deduplicate(wh.read_history("order_status"), "order_status")
+        assert merged.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(merged).isEmpty()
+
+
+def test_counts_do_not_depend_on_ansi_mode(spark, whole):
+    from cartwheel.plans.loads import load_row_counts
+
+    lines, expected = whole
+    wanted = load_row_counts(lines).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert sorted(load_row_counts(lines).collect()) == sorted(wanted)
+        wh = Warehouse.fresh(spark, "no-ansi")
+        run_all_loads(spark, lines, wh)
+        assert _counts(ingest.ingest_totals(spark, wh)) == expected
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
