@@ -7,8 +7,8 @@
    ``CHUNKS * (CHUNK_ERRORS + 1) - 1`` of them, then some chunk differs in at
    most ``CHUNK_ERRORS`` (pigeonhole).  All ways to leave out so many components
    of a chunk are enumerated as keys, so all such pairs share a key.
-3. Of each key's texts, all are compared with the smallest id first.  Most large
-   groups so become one component after as many comparisons as they have texts.
+3. Of each key's texts, all are compared with the best connected one first.  Most
+   large groups so become one component after as many comparisons as they have texts.
    Texts that share a key but not yet a component go through an exact join: sets
    that overlap enough share one of their rarest shingles (prefix filter), so a
    passage that many documents quote makes no pairs of them.
@@ -204,13 +204,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = alike.agg(F.min("doc_id").alias("id"), F.first("parts").alias("parts"), F.first("bits").alias("bits")).checkpoint()
 
     keys = sets.select("id", F.explode(chunk_keys("parts")).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = keys.join(shared, "key").checkpoint()
     candidates = members.select("id").distinct()
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id").checkpoint()
     bits = sets.select("id", "bits").join(candidates, "id").checkpoint()
 
-    near = members.where("id > low").select("id", "low").distinct()
+    # The text that shares its keys with most others is compared with the rest of its
+    # keys: the original of many edited copies is closer to them than they are to each other.
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    centres = members.join(weights, "id").groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("low"))
+    near = members.join(centres, "key").where("id <> low").select("id", "low").distinct()
     close = near.join(bits, "id").join(bits.select(F.col("id").alias("low"), F.col("bits").alias("low_bits")), "low")
     close = close.select(F.col("id").alias("a"), F.col("low").alias("b"), _bits_apart(F.col("bits"), F.col("low_bits")).alias("apart")).where(F.col("apart") <= MOST_BITS_APART)
     groups = sets.select("id", F.col("id").alias("component"))
