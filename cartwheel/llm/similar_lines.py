@@ -10,7 +10,9 @@ An exact set-similarity join over the words of each line:
 - for the others the overlap of the full sets is verified.
 
 Lines with equal word sets collapse before the join, so a line that half of all
-documents share joins once.  A line goes if any earlier line is similar,
+documents share joins once.  Large groups of nearly equal lines don't make all
+their pairs either: each line is first compared with the earliest that shares a
+sketch of its rare words, and two lines that both go already aren't compared again.  A line goes if any earlier line is similar,
 whether or not that line itself goes; the first of a group so always stays.
 
 Rarity comes from counts of hashed words in a table of fixed size, which is
@@ -32,10 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.llm import words
+from cartwheel.llm.steps import written_table
 from cartwheel.sources.landing import read_table
-from cartwheel.warehouse import shared_folder
 
 SIMILAR_PERCENT = 80
+SKETCHES = 3
 _BUCKET_BITS = 20
 _LINE = T.StructType(
     [
@@ -43,7 +46,8 @@ _LINE = T.StructType(
         T.StructField("size", T.IntegerType()),
         T.StructField("set_a", T.LongType()),
         T.StructField("set_b", T.LongType()),
-        T.StructField("bitmap", T.LongType()),
+        T.StructField("bits_a", T.LongType()),
+        T.StructField("bits_b", T.LongType()),
         T.StructField("prefix", T.ArrayType(T.LongType())),
     ]
 )
@@ -73,6 +77,13 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     return rarity
 
 
+def _sorted_by_line(line: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``line`` and ``key``, sorted by line and then key; two plain sorts are faster than one of pairs."""
+    by_key = np.argsort(key)
+    places = np.sort(line[by_key] << 32 | np.arange(len(line)))
+    return places >> 32, key[by_key[places & 0xFFFFFFFF]]
+
+
 def _line_rows(piece: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     """How many worded lines each text has, and their columns."""
     texts = words.as_texts(piece)
@@ -81,8 +92,7 @@ def _line_rows(piece: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, list[pa
     line = np.searchsorted(lines.start, found.start, side="right") - 1
     rank = rarity[(hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
     key = (rank << np.uint64(56)) | (hashes >> np.uint64(8))
-    order = np.lexsort((key, line))
-    line, key = line[order], key[order]
+    line, key = _sorted_by_line(line, key)
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (key[1:] != key[:-1])
     line, key = line[new], key[new]
@@ -90,16 +100,18 @@ def _line_rows(piece: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, list[pa
     spread = words.mix(key)
     if len(some):
         sums = [np.add.reduceat(x, start) for x in (spread, words.mix(spread))]
-        bitmap = np.bitwise_xor.reduceat(np.uint64(1) << (spread & np.uint64(63)), start)
+        bit = np.uint64(1) << (spread & np.uint64(63))
+        half = (spread & np.uint64(64)) == 0
+        sums += [np.bitwise_xor.reduceat(np.where(side, bit, np.uint64(0)), start) for side in (half, ~half)]
     else:
-        sums, bitmap = [np.zeros(0, np.uint64)] * 2, np.zeros(0, np.uint64)
+        sums = [np.zeros(0, np.uint64)] * 4
     # Two similar sets share one of their first size - ceil(share * size) + 1 words.
     length = size + (-size * SIMILAR_PERCENT) // 100 + 1
     within = np.arange(len(line)) - np.repeat(start, size)
     prefix = words.lists(length, pa.array(key[within < np.repeat(length, size)].view(np.int64)))
     first_line = np.searchsorted(lines.text, lines.text[some])
     columns = [pa.array((some - first_line).astype(np.int32)), pa.array(size.astype(np.int32))]
-    columns += [pa.array(x.view(np.int64)) for x in (*sums, bitmap)]
+    columns += [pa.array(x.view(np.int64)) for x in sums]
     return np.bincount(lines.text[some], minlength=len(piece)), [*columns, prefix]
 
 
@@ -145,7 +157,7 @@ def _may_be_similar(x: str, y: str) -> Column:
     after = F.least(F.col(f"{x}.size") - F.col(f"{x}.at"), F.col(f"{y}.size") - F.col(f"{y}.at"))
     most = after + F.least(F.col(f"{x}.at"), F.col(f"{y}.at"))
     # A bit that differs stands for a word that only one of the sets has.
-    different = F.bit_count(F.col(f"{x}.bitmap").bitwiseXOR(F.col(f"{y}.bitmap")))
+    different = sum(F.bit_count(F.col(f"{x}.{bits}").bitwiseXOR(F.col(f"{y}.{bits}"))) for bits in ("bits_a", "bits_b"))
     lengths = 100 * F.least(f"{x}.size", f"{y}.size") >= SIMILAR_PERCENT * F.greatest(f"{x}.size", f"{y}.size")
     return lengths & (most * (100 + SIMILAR_PERCENT) >= needed) & ((size - different) * (100 + SIMILAR_PERCENT) >= 2 * needed)
 
@@ -159,26 +171,52 @@ def _texts_of_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select(F.explode(cut[0]).alias("l")).select("l.*").dropDuplicates(["set_a"])
 
 
+def _sketch_keys(prefix: str) -> Column:
+    """Keys of which two very similar lines most likely share one, each made of two random words of the prefix."""
+    lowest = [F.array_min(F.transform(prefix, lambda w, k=k: F.xxhash64(w, F.lit(k)))) for k in range(2 * SKETCHES)]
+    return F.array(*[F.xxhash64(F.lit(k), lowest[2 * k], lowest[2 * k + 1]) for k in range(SKETCHES)])
+
+
+def _later_of_similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``set_a`` and ``first`` of the later one of each pair (``a``, ``b``) of similar classes."""
+    ends = pairs.select(F.col("a").alias("set_a")).union(pairs.select("b")).distinct()
+    wanted = written_table(classes.select("set_a", "first").join(ends, "set_a"))
+    texts = written_table(_texts_of_lines(docs, wanted).join(wanted, "set_a"))
+    side = lambda c: texts.select(F.col("set_a").alias(c), F.col("text").alias(f"text_{c}"), F.col("first").alias(f"first_{c}"))
+    alike = pairs.join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b"))
+    later = F.greatest(*[F.struct(F.col(f"first_{c}").alias("first"), F.col(c).alias("set_a")) for c in "ab"])
+    return written_table(alike.select(later.alias("p")).select("p.set_a", "p.first").distinct())
+
+
+def _like_earliest(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Classes similar to the earliest one that shares a sketch key with them."""
+    facts = ["set_a", "size", "bits_a", "bits_b"]
+    keys = classes.select("set_a", "first", F.explode(_sketch_keys("prefix")).alias("key"))
+    earliest = keys.groupBy("key").agg(F.min(F.struct("first", "set_a")).alias("e"), F.count("*").alias("n")).where("n > 1")
+    shared = written_table(earliest.select("key", F.col("e.set_a").alias("b")))
+    pairs = keys.join(shared, "key").where("set_a <> b").select(F.col("set_a").alias("a"), "b").distinct()
+    x, y = classes.select(*facts, F.lit(0).alias("at")).alias("x"), classes.select(*facts, F.lit(0).alias("at")).alias("y")
+    near = pairs.join(x, F.col("a") == F.col("x.set_a")).join(y, (F.col("b") == F.col("y.set_a")) & _may_be_similar("x", "y"))
+    return _later_of_similar(docs, classes, written_table(near.select("a", "b")))
+
+
 def similar_lines(docs: DataFrame) -> DataFrame:
     """``id``, ``mark`` (hash of the text) and ``removed`` (sorted line numbers from 0) of documents that lose lines."""
     spark = docs.sparkSession
-    shared_folder(spark)
     line_sets = _line_sets(spark.sparkContext.broadcast(word_rarity(docs)))
     lines = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark"), F.explode(line_sets("text")).alias("l")).select("id", "mark", "l.*")
     place = F.struct("id", "mark", "line")
-    classes = lines.groupBy("set_a", "set_b").agg(F.min(place).alias("first"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("size", "bitmap", "prefix")]).checkpoint()
+    facts = [F.first(c).alias(c) for c in ("size", "bits_a", "bits_b", "prefix")]
+    classes = written_table(lines.groupBy("set_a", "set_b").agg(F.min(place).alias("first"), F.count("*").alias("n"), *facts))
 
-    entries = classes.select("set_a", "size", "bitmap", F.posexplode("prefix").alias("at", "word"))
+    gone = _like_earliest(docs, classes)
+    known = classes.join(gone.select("set_a", F.lit(True).alias("gone")), "set_a", "left")
+    entries = known.select("set_a", "size", "bits_a", "bits_b", F.col("gone").isNotNull().alias("gone"), F.posexplode("prefix").alias("at", "word"))
     x, y = entries.alias("x"), entries.alias("y")
-    near = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.set_a") < F.col("y.set_a")) & _may_be_similar("x", "y"))
-    pairs = near.select(F.col("x.set_a").alias("a"), F.col("y.set_a").alias("b")).distinct().checkpoint()
-
-    ends = pairs.select(F.col("a").alias("set_a")).union(pairs.select("b")).distinct()
-    wanted = classes.select("set_a", "first").join(ends, "set_a").checkpoint()
-    texts = _texts_of_lines(docs, wanted).join(wanted, "set_a").checkpoint()
-    side = lambda c: texts.select(F.col("set_a").alias(c), F.col("text").alias(f"text_{c}"), F.col("first").alias(f"first_{c}"))
-    alike = pairs.join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b"))
-    later = alike.select(F.greatest("first_a", "first_b").alias("p")).distinct().select("p.*")
+    undecided = ~(F.col("x.gone") & F.col("y.gone"))
+    near = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.set_a") < F.col("y.set_a")) & undecided & _may_be_similar("x", "y"))
+    pairs = written_table(near.select(F.col("x.set_a").alias("a"), F.col("y.set_a").alias("b")).distinct())
+    later = gone.union(_later_of_similar(docs, classes, pairs)).select("first.*").distinct()
 
     often = classes.where("n > 1").select("set_a", "set_b", "first")
     copies = lines.select("id", "mark", "line", "set_a", "set_b").join(often, ["set_a", "set_b"]).where(~place.eqNullSafe(F.col("first"))).select("id", "mark", "line")
