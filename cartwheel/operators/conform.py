@@ -58,10 +58,18 @@ def conform(rows: DataFrame, table: str | Table) -> DataFrame:
     return valid
 
 
-def missing_reason(row: Column, table: str | Table) -> Column:
-    """For a row struct: the first required column that is NULL, as 'name: required', or NULL."""
-    required = [c for c in _table(table).required if c != "updated_at"]
-    return F.coalesce(*[F.when(row[c].isNull(), F.lit(f"{c}: required")) for c in required])
+def missing_reason(row: Column, table: str | Table, written: dict[str, Column] | None = None) -> Column:
+    """The required columns that are NULL in a row struct, as 'name missing' joined by ', '; NULL if there are none.
+
+    A column in ``written`` is 'invalid' instead if the document has a text for
+    it that the table's type can't hold.
+    """
+    reasons = []
+    for c in _table(table).required:
+        if c != "updated_at":
+            text = (written or {}).get(c, F.lit(None))
+            reasons.append(F.when(row[c].isNull(), F.when(text.isNull(), F.lit(f"{c} missing")).otherwise(F.lit(f"{c} invalid"))))
+    return F.nullif(F.array_join(F.array(*reasons), ", "), F.lit(""))
 
 
 def table_columns(rows: DataFrame, table: str | Table) -> DataFrame:

@@ -47,11 +47,6 @@ def accepted(rows: Column, table: str) -> Column:
     return F.filter(rows, lambda r: reduce(lambda a, b: a & b, [r[c].isNotNull() for c in required]))
 
 
-def rejected(rows: Column, table: str) -> Column:
-    required = [c for c in TABLES[table].required if c != "updated_at"]
-    return F.filter(rows, lambda r: reduce(lambda a, b: a | b, [r[c].isNull() for c in required]))
-
-
 def project(docs: DataFrame, table: str, rows: Column) -> DataFrame:
     """One row per accepted element of ``rows``: lineage plus the table's columns."""
     exploded = docs.select(*LINEAGE, "updated_at", F.inline(accepted(rows, table)))

@@ -167,6 +167,12 @@ def tracking_errors_rows(doc: Column) -> Column:
     return only_if(o["name"].isNotNull(), errors(F.transform(bare, lambda f: F.struct(o["name"].alias("order_number"))), "tracking_number_error", SOURCE))
 
 
+def written_values(doc: Column) -> dict[str, dict[str, Column]]:
+    """By table, the texts behind required columns that may not convert to the column's type."""
+    o = _o(doc)
+    return {"orders": {"created_at": o["created_at"]}, "customers": {"id": o["customer"]["id"]}}
+
+
 # Candidate rows by target table, in load order, and the rules the load writes
 # (tracking errors are not wired into the load).
 ROWS = {

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import size_of
 from cartwheel.operators import newstore, shiphawk, shopify
+from cartwheel.operators.conform import missing_reason
 from cartwheel.operators.documents import bad_lines, parsed_lines
 from cartwheel.operators.rows import accepted, only_if, project
 from cartwheel.schemas import BAD_LINES, FEED_TABLES, FEEDS, TABLES, flat_schema
@@ -30,6 +31,7 @@ FEED_MODULES = {"shopify": shopify, "newstore": newstore, "shiphawk": shiphawk}
 EVENTS_SCHEMA = flat_schema(
     "path STRING, table_name STRING, topic STRING, payload STRING, rows BIGINT, written_at TIMESTAMP, published_at TIMESTAMP"
 )
+REJECTED_ROWS_SCHEMA = flat_schema("table_name STRING, feed STRING, path STRING, line_no BIGINT, reason STRING")
 
 
 def feed_rows(feed: str, doc: Column) -> dict[str, Column]:
@@ -58,6 +60,23 @@ def rows_of_feeds(lines: DataFrame, rows_by_feed: dict[str, Callable[[Column], C
     return exploded.select("path", "line_no", LOAD_ID, *TABLES[table].columns)
 
 
+def _outcomes(feed: str, doc: Column) -> Column:
+    """Table and reason for rejection (NULL: conforms) of every row projected from one document."""
+    module = FEED_MODULES[feed]
+    written = module.written_values(doc) if feed == "shopify" else {}
+    steps = [*module.ROWS.items(), *[("order_errors", rule) for rule in module.LOAD_RULE_ROWS]]
+    of_row = lambda table: lambda r: F.struct(F.lit(table).alias("table_name"), missing_reason(r, table, written.get(table)).alias("reason"))
+    return F.concat(*[F.transform(rows(doc), of_row(table)) for table, rows in steps])
+
+
+def row_outcomes(lines: DataFrame) -> DataFrame:
+    """``feed``, ``path``, ``line_no``, load id, ``table_name`` and ``reason`` of every row that the loads
+    project, with a NULL reason if it conforms; each line is parsed once."""
+    parsed = parsed_lines(lines, FEEDS).where(F.col("is_document"))
+    outcomes = F.concat(*[only_if(F.col("feed") == f, _outcomes(f, F.col(f"doc_{f}"))) for f in FEEDS])
+    return parsed.select("feed", "path", "line_no", LOAD_ID, F.inline(outcomes))
+
+
 def load_rows(lines: DataFrame, table: str) -> DataFrame:
     """Rows one pass over all landed lines appends to ``table``, all feeds, duplicates kept."""
     rows_by_feed = {f: (lambda doc, f=f: feed_rows(f, doc)[table]) for f in FEEDS if table in FEED_TABLES[f]}

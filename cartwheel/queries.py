@@ -16,7 +16,7 @@ from cartwheel.operators import corrected, newstore, shiphawk, shopify
 from cartwheel.operators import dedup as dedup_ops
 from cartwheel.operators import documents as docs_ops
 from cartwheel.operators import events as events_ops
-from cartwheel.operators.conform import missing_reason, table_columns, union_all
+from cartwheel.operators.conform import table_columns
 from cartwheel.plans import current as current_plans
 from cartwheel.plans import loads as load_plans
 from cartwheel.schemas import FEEDS, LANDED_LINES_SCHEMA, TABLES
@@ -236,25 +236,19 @@ def error_counts_by_load(spark, tables_dir):
 
 def conform_rows(spark, tables_dir):
     """Per (table_name, feed): how many projected rows conform, and how many are rejected, by reason."""
-    lines = landed_lines(spark, tables_dir)
-    frames = []
-    for feed in FEEDS:
-        module = load_plans.FEED_MODULES[feed]
-        doc = F.col("doc")
-        steps = [*module.ROWS.items(), *[("order_errors", rule) for rule in module.LOAD_RULE_ROWS]]
-        outcomes = F.concat(*[_outcomes(rows(doc), table) for table, rows in steps])
-        per_doc = docs_ops.feed_documents(lines, feed).select(F.inline(outcomes))
-        frames.append(per_doc.withColumn("feed", F.lit(feed)))
-    return (
-        union_all(frames)
-        .groupBy("table_name", "feed", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("table_name", "feed", F.coalesce("reason", F.lit("conforms")).alias("outcome"), "rows")
-    )
+    outcome = F.coalesce("reason", F.lit("conforms")).alias("outcome")
+    return load_plans.row_outcomes(landed_lines(spark, tables_dir)).groupBy("table_name", "feed", outcome).agg(F.count("*").alias("rows"))
 
 
-def _outcomes(rows, table):
-    return F.transform(rows, lambda r: F.struct(F.lit(table).alias("table_name"), missing_reason(r, table).alias("reason")))
+def rejected_rows(spark, tables_dir):
+    """Load all feeds, and list the rows that were left out: table, feed, path, line and reason."""
+    wh = Warehouse.fresh(spark, "rejected_rows")
+    lines = landed_lines(spark, tables_dir)
+    run_id = new_run_id("load")
+    load_plans.run_all_loads(spark, lines, wh, run_id)
+    rejected = load_plans.row_outcomes(lines).where(F.col("reason").isNotNull())
+    wh.write_run(rejected.select("table_name", "feed", "path", "line_no", "reason", LOAD_ID), "rejected_rows", run_id)
+    return wh.read_runs("rejected_rows", load_plans.REJECTED_ROWS_SCHEMA).drop(LOAD_ID, "run_id")
 
 
 def append_table(spark, tables_dir):
