@@ -19,7 +19,7 @@ from cartwheel.operators import events as events_ops
 from cartwheel.operators.conform import table_columns
 from cartwheel.plans import current as current_plans
 from cartwheel.plans import loads as load_plans
-from cartwheel.schemas import FEEDS, LANDED_LINES_SCHEMA, TABLES
+from cartwheel.schemas import LANDED_LINES_SCHEMA, TABLES
 from cartwheel.sources import landing, messages, notices
 from cartwheel.sources.landing import landed_lines, read_table
 from cartwheel.streaming import ingest, triggers, windows

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions import utc_wall_time
 from cartwheel.schemas import FEEDS
 
 # Path markers in routing order: the first one found decides the feed.
@@ -102,13 +101,6 @@ def load_identity(path: Column, modified_at: Column) -> Column:
     return F.substring(F.sha2(F.concat_ws("|", path, F.unix_micros(modified_at).cast("string")), 256), 1, 24)
 
 
-def with_load_columns(lines: DataFrame) -> DataFrame:
-    """Add the load identity and the UTC wall-clock load time each row is stamped with."""
-    return lines.withColumn("load_id", load_identity(F.col("path"), F.col("modified_at"))).withColumn(
-        "updated_at", utc_wall_time(F.col("modified_at"))
-    )
-
-
 def read_landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """Raw line-delimited files under ``landing_root`` as landed lines.
 
