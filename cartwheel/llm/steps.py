@@ -13,7 +13,8 @@ def written_table(rows: DataFrame) -> DataFrame:
     """``rows``, written as Parquet and read again.
 
     Later steps survive lost executors without repeating earlier ones, and Spark
-    knows the size of what it reads when it chooses a join.
+    knows the size of what it reads when it chooses a join.  The result may be
+    read at any later time, so the table stays until the folder is cleaned.
     """
     path = f"{shared_folder(rows.sparkSession)}/cartwheel/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
