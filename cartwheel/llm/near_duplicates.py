@@ -7,11 +7,14 @@
    ``CHUNKS * (CHUNK_ERRORS + 1) - 1`` of them, then some chunk differs in at
    most ``CHUNK_ERRORS`` (pigeonhole).  All ways to leave out so many components
    of a chunk are enumerated as keys, so all such pairs share a key.
-3. Of each key's texts, all are compared with the smallest id first.  Most large
-   groups so become one component after as many comparisons as they have texts.
+3. Of each key's texts, all are compared with the smallest id first, and those not
+   linked by that with a text of another component, a few times in turn.  Most
+   large groups so become one component after a few comparisons per text, even if
+   many of their pairs fall just short.
    Texts that share a key but not yet a component go through an exact join: sets
    that overlap enough share one of their rarest shingles (prefix filter), so a
-   passage that many documents quote makes no pairs of them.
+   passage that many documents quote makes no pairs of them.  Parity bitmaps of the
+   sets rule out most pairs that fall just short, and never a similar one.
 4. A comparison checks longer b-bit signatures, and then the full sets.
 
 No group is collected and no pairs within a component are made.
@@ -35,6 +38,7 @@ from pyspark.sql import types as T
 
 from cartwheel.llm import words
 from cartwheel.llm.graphs import components
+from cartwheel.llm.steps import written_table
 from cartwheel.sources.landing import read_table
 from cartwheel.warehouse import shared_folder
 
@@ -45,6 +49,9 @@ CHUNKS, CHUNK_SIZE, CHUNK_ERRORS = 5, 7, 2
 # in 64 bits on average, with a standard deviation of 11; five deviations more are let through.
 COMPONENTS, BITS = 128, 4
 MOST_BITS_APART = 120
+# How often texts are compared with one of another component before the exact join.
+MORE_CENTRES = 3
+PARITY_BITS = 1024
 BUCKET_BITS = 20
 
 _FACTORS = words.mix(np.arange(1, COMPONENTS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -162,10 +169,24 @@ def _rarity(texts: DataFrame) -> np.ndarray:
     return rarity
 
 
+_PREFIX = T.StructType([T.StructField("size", T.IntegerType()), T.StructField("parity", T.ArrayType(T.LongType())), T.StructField("keys", T.ArrayType(T.LongType()))])
+
+
+def _parity(owner: np.ndarray, shingle: np.ndarray, count: int) -> pa.ListArray:
+    """For each text a bitmap in which every shingle flips one bit."""
+    place, n = np.unique(owner * PARITY_BITS + (shingle % np.uint64(PARITY_BITS)).astype(np.int64), return_counts=True)
+    flags = np.zeros(count * PARITY_BITS, np.uint8)
+    flags[place[n % 2 == 1]] = 1
+    return words.lists(np.full(count, PARITY_BITS // 64), pa.array(np.packbits(flags).view(np.int64)))
+
+
 def _rare_shingles(rarity):
-    """A function from a text to its rarest shingles, of which two similar texts share one."""
+    """A function from a text to the size and parity bitmap of its set, and its rarest shingles.
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
+    Two similar texts share one of these.
+    """
+
+    @F.arrow_udf(_PREFIX)
     def rare(text: pa.Array) -> pa.Array:
         parts = []
         for piece in words.slices(text):
@@ -176,15 +197,17 @@ def _rare_shingles(rarity):
             size = np.bincount(owner, minlength=len(piece))
             count = np.where(size > 0, size + (-size * SIMILAR_PERCENT) // 100 + 1, 0)
             within = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-            parts.append(words.lists(count, pa.array(key[order][within < np.repeat(count, size)].view(np.int64))))
+            keys = words.lists(count, pa.array(key[order][within < np.repeat(count, size)].view(np.int64)))
+            columns = [pa.array(size.astype(np.int32)), _parity(owner, shingle, len(piece)), keys]
+            parts.append(pa.StructArray.from_arrays(columns, _PREFIX.names))
         return pa.concat_arrays(parts)
 
     return rare
 
 
-def _bits_apart(a: Column, b: Column) -> Column:
+def _bits_apart(a: Column, b: Column, bits: int = COMPONENTS * BITS) -> Column:
     out = F.lit(0)
-    for k in range(COMPONENTS * BITS // 64):
+    for k in range(bits // 64):
         out = out + F.bit_count(a[k].bitwiseXOR(b[k]))
     return out
 
@@ -210,23 +233,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id").checkpoint()
     bits = sets.select("id", "bits").join(candidates, "id").checkpoint()
 
-    near = members.where("id > low").select("id", "low").distinct()
-    close = near.join(bits, "id").join(bits.select(F.col("id").alias("low"), F.col("bits").alias("low_bits")), "low")
-    close = close.select(F.col("id").alias("a"), F.col("low").alias("b"), _bits_apart(F.col("bits"), F.col("low_bits")).alias("apart")).where(F.col("apart") <= MOST_BITS_APART)
     groups = sets.select("id", F.col("id").alias("component"))
-    groups = _connect(groups, _links(_nearest(close, "a"), texts))
-
-    placed = members.join(groups, "id")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    undecided = texts.join(placed.join(mixed, "key").select("id").distinct(), "id").checkpoint()
+    groups = _compared(members.where("id > low").select("id", "low"), bits, texts, groups)
+    open_keys = written_table(_in_several_components(members.select("key", "id"), groups))
+    for _ in range(MORE_CENTRES):
+        placed = open_keys.join(groups, "id")
+        # Texts not linked yet are components of their own, and most of these have large ids.
+        centre = F.max(F.struct(F.col("component").alias("there"), F.col("id").alias("low")))
+        met = placed.join(placed.groupBy("key").agg(centre.alias("c")).select("key", "c.low", "c.there"), "key")
+        groups = _compared(met.where("component <> there").select("id", "low"), bits, texts, groups)
+
+    undecided = texts.join(_in_several_components(open_keys, groups).select("id").distinct(), "id").checkpoint()
     rare = _rare_shingles(docs.sparkSession.sparkContext.broadcast(_rarity(undecided)))
-    pairs = _pairs_between(undecided.select("id", F.explode(rare("text")).alias("key")), bits, groups).checkpoint()
+    prefixes = undecided.select("id", rare("text").alias("r")).select("id", "r.size", "r.parity", F.explode("r.keys").alias("key"))
+    pairs = written_table(_pairs_between(prefixes, bits, groups))
     if not pairs.isEmpty():
         groups = _connect(groups, _links(_nearest(pairs, "a", "b_component"), texts))
         groups = _connect(groups, _links(_still_apart(pairs, groups), texts))
     return _labelled(signed, sets, groups)
 
 
+def _compared(near: DataFrame, bits: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``groups`` after comparing each ``id`` of ``near`` with the closest of its centres (``low``)."""
+    close = near.distinct().join(bits, "id").join(bits.select(F.col("id").alias("low"), F.col("bits").alias("low_bits")), "low")
+    close = close.select(F.col("id").alias("a"), F.col("low").alias("b"), _bits_apart(F.col("bits"), F.col("low_bits")).alias("apart")).where(F.col("apart") <= MOST_BITS_APART)
+    return _connect(groups, _links(_nearest(close, "a"), texts))
+
+
+def _in_several_components(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows (``key``, ``id``) of keys whose texts aren't all in one component."""
+    mixed = members.join(groups, "id").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return members.join(mixed.select("key"), "key")
+
+
 def _nearest(pairs: DataFrame, *by: str) -> DataFrame:
     """For each ``by``, the pair with the closest signatures."""
     return pairs.groupBy(*by).agg(F.min(F.struct("apart", "b", "a")).alias("p")).select("p.a", "p.b")
@@ -246,7 +285,7 @@ def _connect(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` (``id``, ``component``) after joining the components that ``links`` connect."""
     merged = components(_with_components(links, groups).select(F.col("x").alias("a"), F.col("y").alias("b")))
     joined = groups.join(merged.withColumnRenamed("component", "merged"), F.col("component") == F.col("node"), "left")
-    return joined.select("id", F.coalesce("merged", "component").alias("component")).checkpoint()
+    return written_table(joined.select("id", F.coalesce("merged", "component").alias("component")))
 
 
 def _pairs_between(members: DataFrame, bits: DataFrame, groups: DataFrame) -> DataFrame:
@@ -255,14 +294,17 @@ def _pairs_between(members: DataFrame, bits: DataFrame, groups: DataFrame) -> Da
     In each key the texts outside its largest component meet all others, so a
     large component costs no pairs of its own.
     """
-    placed = members.select("key", "id").join(groups, "id")
+    placed = members.join(groups, "id")
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("key", "main")
-    rows = placed.join(mixed, "key").join(bits, "id").checkpoint()
+    rows = written_table(placed.join(mixed, "key").join(bits, "id"))
     x, y = rows.alias("x"), rows.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     apart = _bits_apart(F.col("x.bits"), F.col("y.bits"))
-    between = (F.col("x.key") == F.col("y.key")) & once & (F.col("x.component") != F.col("y.component")) & (apart <= MOST_BITS_APART)
+    # A bit that differs stands for a shingle that only one of the sets has.
+    different = _bits_apart(F.col("x.parity"), F.col("y.parity"), PARITY_BITS)
+    may_be_similar = different * (100 + SIMILAR_PERCENT) <= (F.col("x.size") + F.col("y.size")) * (100 - SIMILAR_PERCENT)
+    between = (F.col("x.key") == F.col("y.key")) & once & (F.col("x.component") != F.col("y.component")) & (apart <= MOST_BITS_APART) & may_be_similar
     pairs = x.where("component <> main").join(y, between)
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("y.component").alias("b_component"), apart.alias("apart")).distinct()
 
