@@ -12,8 +12,9 @@ An exact set-similarity join over the words of each line:
 Lines with equal word sets collapse before the join, so a line that half of all
 documents share joins once.  Large groups of nearly equal lines don't make all
 their pairs either: each line is first compared with the earliest that shares a
-sketch of its rare words, and two lines that both go already aren't compared again.  A line goes if any earlier line is similar,
-whether or not that line itself goes; the first of a group so always stays.
+sketch of its rare words, and a line that goes already isn't compared with earlier
+ones again.  A line goes if any earlier line is similar, whether or not that line
+itself goes; the first of a group so always stays.
 
 Rarity comes from counts of hashed words in a table of fixed size, which is
 broadcast.  Any fixed order gives the same result; rare words first give few pairs.
@@ -211,16 +212,15 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
     gone = _like_earliest(docs, classes)
     known = classes.join(gone.select("set_a", F.lit(True).alias("gone")), "set_a", "left")
-    entries = known.select("set_a", "size", "bits_a", "bits_b", F.col("gone").isNotNull().alias("gone"), F.posexplode("prefix").alias("at", "word"))
-    x, y = entries.alias("x"), entries.alias("y")
-    undecided = ~(F.col("x.gone") & F.col("y.gone"))
-    near = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.set_a") < F.col("y.set_a")) & undecided & _may_be_similar("x", "y"))
+    entries = known.select("set_a", "first", "size", "bits_a", "bits_b", "gone", F.posexplode("prefix").alias("at", "word"))
+    earlier, later = entries.alias("x"), entries.where("gone IS NULL").alias("y")
+    near = earlier.join(later, (F.col("x.word") == F.col("y.word")) & (F.col("x.first") < F.col("y.first")) & _may_be_similar("x", "y"))
     pairs = written_table(near.select(F.col("x.set_a").alias("a"), F.col("y.set_a").alias("b")).distinct())
-    later = gone.union(_later_of_similar(docs, classes, pairs)).select("first.*").distinct()
+    removed = gone.union(_later_of_similar(docs, classes, pairs)).select("first.*").distinct()
 
     often = classes.where("n > 1").select("set_a", "set_b", "first")
     copies = lines.select("id", "mark", "line", "set_a", "set_b").join(often, ["set_a", "set_b"]).where(~place.eqNullSafe(F.col("first"))).select("id", "mark", "line")
-    return copies.union(later).groupBy("id", "mark").agg(F.array_sort(F.collect_set("line")).alias("removed"))
+    return copies.union(removed).groupBy("id", "mark").agg(F.array_sort(F.collect_set("line")).alias("removed"))
 
 
 @F.arrow_udf(T.StringType())
