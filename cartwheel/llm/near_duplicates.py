@@ -6,16 +6,18 @@
    components are split into chunks; if two signatures differ in at most
    ``CHUNKS * (CHUNK_ERRORS + 1) - 1`` of them, then some chunk differs in at
    most ``CHUNK_ERRORS`` (pigeonhole).  All ways to leave out so many components
-   of a chunk are enumerated as keys, so all such pairs share a key.
+   of a chunk are enumerated as keys, so all such pairs share a key.  Signatures
+   of similar texts can differ in more, so this finds most links, not all.
 3. Of each key's texts, all are compared with the smallest id first, and those not
    linked by that with a text of another component, a few times in turn.  Most
    large groups so become one component after a few comparisons per text, even if
    many of their pairs fall just short.
-   Texts that share a key but not yet a component go through an exact join: sets
-   that overlap enough share one of their rarest shingles (prefix filter), so a
-   passage that many documents quote makes no pairs of them.  Parity bitmaps of the
-   sets rule out most pairs that fall just short, and never a similar one.
-4. A comparison checks longer b-bit signatures, and then the full sets.
+4. All texts, whether they share a key or not, then go through an exact join, which
+   finds the links between components: sets that overlap enough share one of their
+   rarest shingles (prefix filter), so a passage that many documents quote makes no
+   pairs of them.  Sizes and parity bitmaps of the sets rule out most pairs that fall
+   just short, and never a similar one.
+5. A comparison checks longer b-bit signatures, and then the full sets.
 
 No group is collected and no pairs within a component are made.
 
@@ -46,9 +48,12 @@ SHINGLE = 5
 SIMILAR_PERCENT = 75
 CHUNKS, CHUNK_SIZE, CHUNK_ERRORS = 5, 7, 2
 # The b-bit signature: 4 bits of each of 128 min-hashes.  At 75 % similarity they differ
-# in 64 bits on average, with a standard deviation of 11; five deviations more are let through.
+# in 64 bits on average, with a standard deviation of 11, and unrelated texts in 256.
 COMPONENTS, BITS = 128, 4
-MOST_BITS_APART = 120
+# Before the exact join a link may be missed, so only likely ones are tried.
+LIKELY_BITS_APART = 120
+# In the exact join, a pair at 75 % similarity differs in more with a chance of 2 in 10**17, like a hash collision.
+MOST_BITS_APART = 176
 # How often texts are compared with one of another component before the exact join.
 MORE_CENTRES = 3
 PARITY_BITS = 1024
@@ -235,7 +240,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     groups = sets.select("id", F.col("id").alias("component"))
     groups = _compared(members.where("id > low").select("id", "low"), bits, texts, groups)
-    open_keys = written_table(_in_several_components(members.select("key", "id"), groups))
+    open_keys = written_table(members.select("key", "id").join(_mixed_keys(members.join(groups, "id")), "key"))
     for _ in range(MORE_CENTRES):
         placed = open_keys.join(groups, "id")
         # Texts not linked yet are components of their own, and most of these have large ids.
@@ -243,27 +248,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         met = placed.join(placed.groupBy("key").agg(centre.alias("c")).select("key", "c.low", "c.there"), "key")
         groups = _compared(met.where("component <> there").select("id", "low"), bits, texts, groups)
 
-    undecided = texts.join(_in_several_components(open_keys, groups).select("id").distinct(), "id").checkpoint()
-    rare = _rare_shingles(docs.sparkSession.sparkContext.broadcast(_rarity(undecided)))
-    prefixes = undecided.select("id", rare("text").alias("r")).select("id", "r.size", "r.parity", F.explode("r.keys").alias("key"))
-    pairs = written_table(_pairs_between(prefixes, bits, groups))
+    pairs = written_table(_pairs_between(_prefixes(docs, sets, groups)))
     if not pairs.isEmpty():
+        paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        texts = docs.select(F.col("doc_id").alias("id"), "text").join(paired, "id").checkpoint()
         groups = _connect(groups, _links(_nearest(pairs, "a", "b_component"), texts))
         groups = _connect(groups, _links(_still_apart(pairs, groups), texts))
     return _labelled(signed, sets, groups)
 
 
+def _prefixes(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """One text of every set with its component, signature and rarest shingles (``keys``)."""
+    rare = _rare_shingles(docs.sparkSession.sparkContext.broadcast(_rarity(docs)))
+    placed = sets.select("id", "bits").join(groups.distinct(), "id")
+    return written_table(docs.select(F.col("doc_id").alias("id"), rare("text").alias("r")).select("id", "r.*").join(placed, "id"))
+
+
 def _compared(near: DataFrame, bits: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
     """``groups`` after comparing each ``id`` of ``near`` with the closest of its centres (``low``)."""
     close = near.distinct().join(bits, "id").join(bits.select(F.col("id").alias("low"), F.col("bits").alias("low_bits")), "low")
-    close = close.select(F.col("id").alias("a"), F.col("low").alias("b"), _bits_apart(F.col("bits"), F.col("low_bits")).alias("apart")).where(F.col("apart") <= MOST_BITS_APART)
+    close = close.select(F.col("id").alias("a"), F.col("low").alias("b"), _bits_apart(F.col("bits"), F.col("low_bits")).alias("apart")).where(F.col("apart") <= LIKELY_BITS_APART)
     return _connect(groups, _links(_nearest(close, "a"), texts))
 
 
-def _in_several_components(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows (``key``, ``id``) of keys whose texts aren't all in one component."""
-    mixed = members.join(groups, "id").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    return members.join(mixed.select("key"), "key")
+def _mixed_keys(placed: DataFrame) -> DataFrame:
+    """The keys whose texts aren't all in one component."""
+    return placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
 
 
 def _nearest(pairs: DataFrame, *by: str) -> DataFrame:
@@ -288,23 +298,25 @@ def _connect(groups: DataFrame, links: DataFrame) -> DataFrame:
     return written_table(joined.select("id", F.coalesce("merged", "component").alias("component")))
 
 
-def _pairs_between(members: DataFrame, bits: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) that share a key and have close signatures, but lie in different components.
+def _pairs_between(texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a key and may be similar, but lie in different components.
 
     In each key the texts outside its largest component meet all others, so a
     large component costs no pairs of its own.
     """
-    placed = members.join(groups, "id")
+    keys = texts.select("id", "component", F.explode("keys").alias("key"))
+    placed = written_table(keys.join(_mixed_keys(keys), "key"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("key", "main")
-    rows = written_table(placed.join(mixed, "key").join(bits, "id"))
+    rows = written_table(placed.join(mixed, "key").join(texts.select("id", "size", "parity", "bits"), "id"))
     x, y = rows.alias("x"), rows.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     apart = _bits_apart(F.col("x.bits"), F.col("y.bits"))
     # A bit that differs stands for a shingle that only one of the sets has.
     different = _bits_apart(F.col("x.parity"), F.col("y.parity"), PARITY_BITS)
     may_be_similar = different * (100 + SIMILAR_PERCENT) <= (F.col("x.size") + F.col("y.size")) * (100 - SIMILAR_PERCENT)
-    between = (F.col("x.key") == F.col("y.key")) & once & (F.col("x.component") != F.col("y.component")) & (apart <= MOST_BITS_APART) & may_be_similar
+    like_sizes = 100 * F.least("x.size", "y.size") >= SIMILAR_PERCENT * F.greatest("x.size", "y.size")
+    between = (F.col("x.key") == F.col("y.key")) & once & (F.col("x.component") != F.col("y.component")) & like_sizes & (apart <= MOST_BITS_APART) & may_be_similar
     pairs = x.where("component <> main").join(y, between)
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("y.component").alias("b_component"), apart.alias("apart")).distinct()
 

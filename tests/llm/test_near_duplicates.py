@@ -62,6 +62,17 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {i for i, e in expected.items() if e[2]} | {None}
 
 
+def test_links_between_texts_without_a_common_signature_key(spark):
+    """Made-up pairs at exactly 75 %, whose min-hashes happen to differ in three or more of every chunk."""
+    docs = []
+    for seed in (1610, 1994, 2113, 3937):
+        drawn = random.Random(seed)
+        words = [f"w{drawn.randrange(10**6)}" for _ in range(84)]
+        docs += [(2 * seed, " ".join(words[:74])), (2 * seed + 1, " ".join(words[:64] + words[74:]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in docs}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).count() == 0
