@@ -1,17 +1,19 @@
 """Finding documents that contain passages of a benchmark, tolerating changed words.
 
-Texts are compared as sequences of lower-cased words.  A spaced seed is a mask
-over a few consecutive words that looks at some positions and ignores the
-others, so a changed word at an ignored position doesn't hide a match.  The
-masked words of every place in the benchmark and in the documents are hashed
-and joined.  Every hit gives a diagonal, i.e. where in the document the
-benchmark passage would begin; there the words are compared one by one.  A
-document is contaminated by a passage if the equal words on its diagonals make
-up at least ``share`` of the passage.
-
-Results in odd cases: null and empty texts match nothing, nor do passages with
-fewer words than a mask, as too many texts share so few words; repeated passages
-count once per ``item_id``; rows with the same id and text get the same result.
+Texts are compared as sequences of lower-cased words.  If a document has a passage
+of nine words or more with at most a quarter of them changed, then three words in a
+row are unchanged somewhere.  So all runs of three words in the benchmark and in the
+documents are hashed and joined; passages of eight words need one more mask.  Every
+hit gives a diagonal, i.e. where in the document the benchmark passage would begin;
+there the words are compared one by one.  A document is contaminated by a passage if
+the equal words on one diagonal make up at least ``share`` of the passage, or those
+on several, as after an inserted word.  Of several, only diagonals with most of
+eight consecutive words equal count, as long texts share many short phrases.
+
+Results in odd cases: null and empty texts match nothing, nor do passages of under
+eight words, as too many texts share so few words; repeated passages count once per
+``item_id``; rows with the same id and text get the same result.  With a ``share``
+under three quarters, passages with more changed words may be missed.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources.landing import read_table
 
-# Of eight consecutive words, the positions that each mask compares.
-SPAN = 8
-MASKS = ((0, 1, 2, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 4, 5, 7))
+# Positions of consecutive words that a seed compares.
+RUN = (0, 1, 2)
+# Eight words with two changed can lack a run of three; then these are equal.
+PAIRS = (0, 1, 3, 4, 6, 7)
+SPAN, MOST_OF_SPAN = 8, 6
 SHARE = 0.75
 # Benchmark places that are broadcast, at about 40 bytes each; a larger benchmark is shuffled.
 MOST_BROADCAST = 2_000_000
@@ -34,26 +38,36 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _seeds(rows: DataFrame, *keys: str) -> DataFrame:
-    """``keys``, ``at`` and ``seed`` for every place and mask of the column ``words``."""
-    hashed = rows.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("w")).where(F.size("w") >= SPAN)
-    places = F.sequence(F.lit(0), F.size("w") - SPAN)
-    seeds = F.transform(places, lambda i: F.array(*[F.xxhash64(F.lit(k), *[F.col("w")[i + p] for p in mask]) for k, mask in enumerate(MASKS)]))
-    placed = hashed.select(*keys, F.posexplode(seeds).alias("at", "seeds"))
-    return placed.select(*keys, "at", F.explode("seeds").alias("seed"))
+def _seeds(rows: DataFrame, masks: dict[tuple[int, ...], Column], *keys: str) -> DataFrame:
+    """``keys``, ``at`` and ``seed`` for every place of the column ``words`` and every mask whose condition holds."""
+    hashed = rows.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("w")).withColumn("n", F.size("w"))
+
+    def seeds(mask: tuple[int, ...], condition: Column) -> Column:
+        last = F.when(condition & (F.col("n") > mask[-1]), F.col("n") - mask[-1] - 1)
+        seed = lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(str(mask)), *[F.col("w")[i + p] for p in mask]).alias("seed"))
+        return F.coalesce(F.transform(F.sequence(F.lit(0), last), seed), F.array().cast("array<struct<at:int,seed:bigint>>"))
+
+    return hashed.select(*keys, F.explode(F.concat(*[seeds(m, c) for m, c in masks.items()])).alias("s")).select(*keys, "s.*")
+
+
+def _mostly_equal(equal: Column) -> Column:
+    """Whether most of some eight consecutive flags are set."""
+    return F.exists(F.transform(equal, lambda _, i: i), lambda i: F.size(F.filter(F.slice(equal, i + 1, SPAN), lambda x: x)) >= MOST_OF_SPAN)
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``id`` and ``mark`` (id and text hash of a document), ``item_id`` and ``matched``: the
-    share of the passage's words that the document has in place, for every seed hit."""
+    share of the passage's words that the document has in place, for every pair with a seed hit."""
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-    own = _seeds(items, "item_id", "words").select("item_id", F.col("at").alias("item_at"), "seed")
-    size = benchmark.select(F.sum(F.length("text"))).first()[0] or 0
-    if size * len(MASKS) <= 2 * MOST_BROADCAST:  # a word and its space take two characters at least
+    length = F.size(words_of(F.col("text")))
+    size, eights = benchmark.select(F.sum(F.length("text")), F.count_if(length == SPAN)).first()
+    masks = {RUN: F.col("n") >= SPAN} | ({PAIRS: F.col("n") == SPAN} if eights else {})
+    own = _seeds(items, masks, "item_id").select("item_id", F.col("at").alias("item_at"), "seed")
+    if (size or 0) * len(masks) <= 2 * MOST_BROADCAST:  # a word and its space take two characters at least
         own = F.broadcast(own)
     identity = [F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark")]
     rows = docs.select(*identity, words_of(F.col("text")).alias("words"))
-    hits = _seeds(rows, "id", "mark").join(own, "seed")
+    hits = _seeds(rows, dict.fromkeys(masks, F.lit(True)), "id", "mark").join(own, "seed")
     diagonals = hits.select("id", "mark", "item_id", (F.col("at") - F.col("item_at")).alias("begin")).distinct()
 
     texts = docs.select(*identity, "text").dropDuplicates(["id", "mark"])
@@ -64,9 +78,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     skipped = F.greatest(-F.col("begin"), F.lit(0))
     facing = F.slice("there", F.greatest("begin", F.lit(0)) + 1, F.size("words") - skipped)
     passage = F.slice("words", skipped + 1, F.size("words"))
-    equal = F.size(F.filter(F.zip_with(facing, passage, lambda a, b: a == b), lambda x: x))
-    scored = aligned.select("id", "mark", "item_id", (equal / F.size("words")).alias("matched"))
-    return scored.groupBy("id", "mark", "item_id").agg(F.least(F.sum("matched"), F.lit(1.0)).alias("matched"))
+    compared = aligned.select("id", "mark", "item_id", F.size("words").alias("n"), F.zip_with(facing, passage, lambda a, b: a.eqNullSafe(b)).alias("equal"))
+    matched = F.size(F.filter("equal", lambda x: x)) / F.col("n")
+    scored = compared.select("id", "mark", "item_id", matched.alias("matched"), _mostly_equal(F.col("equal")).alias("firm"))
+    together = F.coalesce(F.sum(F.when(F.col("firm"), F.col("matched"))), F.lit(0.0))
+    return scored.groupBy("id", "mark", "item_id").agg(F.least(F.greatest(F.max("matched"), together), F.lit(1.0)).alias("matched"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:

@@ -31,3 +31,23 @@ def test_passages_are_found_with_changed_words(spark):
     assert clean.columns == table.columns
     assert sorted(r.doc_id for r in clean.collect()) == [*range(0, 60, 2), 100, 101]
     assert c.contaminated(table.limit(0), table.select("item_id", "text").limit(0)).count() == 0
+
+
+def _found(spark, texts, items):
+    docs, benchmark = ([(i, " ".join(words)) for i, words in enumerate(x)] for x in (texts, items))
+    found = c.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string"))
+    return {r.id: r["items"] for r in found.collect()}
+
+
+def test_any_quarter_of_the_words_may_be_changed(spark):
+    items = [_text(n) for n in range(8, 28)]
+    texts, expected = [], {}
+    for k, item in enumerate(items * 20):
+        words, n = list(item), len(item)
+        # Evenly spread changes leave the shortest runs.
+        changed = range(2, n, 3) if k < len(items) else draw.sample(range(n), n // 4)
+        for at in list(changed)[: n // 4]:
+            words[at] = "changed"
+        expected[len(texts)] = [k % len(items)]
+        texts.append(_text(9) + words + _text(9))
+    assert _found(spark, texts, items) == expected
