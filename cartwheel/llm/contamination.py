@@ -8,7 +8,8 @@ hit gives a diagonal, i.e. where in the document the benchmark passage would beg
 there the words are compared one by one.  A document is contaminated by a passage if
 the equal words on one diagonal make up at least ``share`` of the passage, or those
 on several, as after an inserted word.  Of several, only diagonals with most of
-eight consecutive words equal count, as long texts share many short phrases.
+eight consecutive words equal count, as long texts share many short phrases, and
+each word of the passage counts once, however often the document repeats it.
 
 Results in odd cases: null and empty texts match nothing, nor do passages of under
 eight words, as too many texts share so few words; repeated passages count once per
@@ -57,7 +58,7 @@ def _mostly_equal(equal: Column) -> Column:
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``id`` and ``mark`` (id and text hash of a document), ``item_id`` and ``matched``: the
-    share of the passage's words that the document has in place, for every pair with a seed hit."""
+    share of the passage's words that the document has in place, for every document and passage with a seed hit."""
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
     length = F.size(words_of(F.col("text")))
     size, eights = benchmark.select(F.sum(F.length("text")), F.count_if(length == SPAN)).first()
@@ -78,11 +79,14 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     skipped = F.greatest(-F.col("begin"), F.lit(0))
     facing = F.slice("there", F.greatest("begin", F.lit(0)) + 1, F.size("words") - skipped)
     passage = F.slice("words", skipped + 1, F.size("words"))
-    compared = aligned.select("id", "mark", "item_id", F.size("words").alias("n"), F.zip_with(facing, passage, lambda a, b: a.eqNullSafe(b)).alias("equal"))
-    matched = F.size(F.filter("equal", lambda x: x)) / F.col("n")
-    scored = compared.select("id", "mark", "item_id", matched.alias("matched"), _mostly_equal(F.col("equal")).alias("firm"))
-    together = F.coalesce(F.sum(F.when(F.col("firm"), F.col("matched"))), F.lit(0.0))
-    return scored.groupBy("id", "mark", "item_id").agg(F.least(F.greatest(F.max("matched"), together), F.lit(1.0)).alias("matched"))
+    equal = F.zip_with(facing, passage, lambda a, b: a.eqNullSafe(b)).alias("equal")
+    compared = aligned.select("id", "mark", "item_id", F.xxhash64("words").alias("passage"), F.size("words").alias("n"), skipped.alias("skipped"), equal)
+    # Where in the passage the equal words are.
+    places = F.filter(F.transform("equal", lambda x, i: F.when(x, i + F.col("skipped"))), lambda i: i.isNotNull())
+    scored = compared.select("id", "mark", "item_id", "passage", "n", places.alias("places"), _mostly_equal(F.col("equal")).alias("firm"))
+    together = F.size(F.array_distinct(F.flatten(F.collect_list(F.when(F.col("firm"), F.col("places"))))))
+    most = F.greatest(F.max(F.size("places")), together)
+    return scored.groupBy("id", "mark", "item_id", "passage", "n").agg(most.alias("most")).select("id", "mark", "item_id", (F.col("most") / F.col("n")).alias("matched"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:

@@ -51,3 +51,10 @@ def test_any_quarter_of_the_words_may_be_changed(spark):
         expected[len(texts)] = [k % len(items)]
         texts.append(_text(9) + words + _text(9))
     assert _found(spark, texts, items) == expected
+
+
+def test_a_repeated_part_counts_once(spark):
+    item = _text(40)
+    repeated = (item[:10] + _text(5)) * 4
+    split = item[:20] + ["inserted"] + item[20:36]
+    assert _found(spark, [repeated, split], [item]) == {1: [0]}
