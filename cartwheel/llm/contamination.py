@@ -11,9 +11,9 @@ on several, as after an inserted word.  Of several, only diagonals with most of
 eight consecutive words equal count, as long texts share many short phrases, and
 each word of the passage counts once, however often the document repeats it.
 
-Results in odd cases: null and empty texts match nothing, nor do passages of under
-eight words, as too many texts share so few words; repeated passages count once per
-``item_id``; rows with the same id and text get the same result.  With a ``share``
+Results in odd cases: null and empty texts match nothing; passages of under eight
+words match only word for word, as too many texts share most of so few words;
+repeated passages count once per ``item_id``; rows with the same id and text get the same result.  With a ``share``
 under three quarters, passages with more changed words may be missed.
 """
 
@@ -61,8 +61,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     share of the passage's words that the document has in place, for every document and passage with a seed hit."""
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
     length = F.size(words_of(F.col("text")))
-    size, eights = benchmark.select(F.sum(F.length("text")), F.count_if(length == SPAN)).first()
-    masks = {RUN: F.col("n") >= SPAN} | ({PAIRS: F.col("n") == SPAN} if eights else {})
+    size, short = benchmark.select(F.sum(F.length("text")), F.collect_set(F.when(length.between(1, SPAN), length))).first()
+    masks = {RUN: F.col("n") >= SPAN}
+    for n in short:
+        mask = PAIRS if n == SPAN else tuple(range(n))
+        masks[mask] = masks.get(mask, F.lit(False)) | (F.col("n") == n)
     own = _seeds(items, masks, "item_id").select("item_id", F.col("at").alias("item_at"), "seed")
     if (size or 0) * len(masks) <= 2 * MOST_BROADCAST:  # a word and its space take two characters at least
         own = F.broadcast(own)

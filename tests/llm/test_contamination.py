@@ -58,3 +58,10 @@ def test_a_repeated_part_counts_once(spark):
     repeated = (item[:10] + _text(5)) * 4
     split = item[:20] + ["inserted"] + item[20:36]
     assert _found(spark, [repeated, split], [item]) == {1: [0]}
+
+
+def test_short_passages_match_word_for_word(spark):
+    items = [_text(n) for n in range(1, 8)]
+    whole = [_text(3) + item + _text(3) for item in items]
+    changed = [_text(3) + item[:-1] + ["changed"] + _text(3) for item in items]
+    assert _found(spark, whole + changed + items, items) == {i: [i % 7] for i in [*range(7), *range(14, 21)]}
