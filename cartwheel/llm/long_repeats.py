@@ -37,8 +37,9 @@ from cartwheel.warehouse import shared_folder
 LENGTH = 400
 GRAM = 32
 # Windows hold their anchor at 0 to LENGTH - GRAM; parts of this many places are ranked in turn.
+# Each width divides the one before, so that no window lies in two parts.
 PLACES = LENGTH - GRAM + 1
-WIDTHS = (47, 6, 1)
+WIDTHS = (48, 6, 1)
 
 _OTHER_VALUES = words.mix(words.BYTE_VALUES + np.uint64(1))
 _RANKED = [T.StructField("core", T.LongType()), T.StructField("around_a", T.LongType()), T.StructField("around_b", T.LongType())]

@@ -7,7 +7,8 @@ rules ask for gives the candidates of each rule, and only they are matched.  A
 rule whose pattern has no mandatory trigram scans every text.
 
 Patterns are leftmost and non-overlapping per rule; matches whose ``group`` is
-shorter than ``least`` are dropped afterwards.  Spans count characters (code
+shorter than ``least`` are dropped afterwards.  They repeat single characters only,
+never groups, so Java matches texts of any length without deep recursion.  Spans count characters (code
 points), with the end exclusive.  A null text is empty and has no spans.  Rows
 with the same id and text are one document and get the same spans.
 """
@@ -37,10 +38,10 @@ RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2, True),
     Rule("access", r"AKIA[A-Z0-9]+", 18, 0, True),
     Rule("hex", r"[0-9a-f]{16,}", 16, 0, True),  # a run of 16 or more always matches whole
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+"),
 )
 _MOST_STRINGS = 64
 SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
@@ -138,7 +139,7 @@ def _matches(rule: Rule, possible: Column) -> Column:
     whole = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
     group = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length) if rule.group else whole
     rows = F.arrays_zip(F.slice(gaps, 1, F.size(whole)).alias("gap"), whole.alias("size"), group.alias("group"))
-    return F.when(possible & text.rlike(rule.pattern), rows)
+    return F.when(F.coalesce(possible, F.lit(False)) & text.rlike(rule.pattern), rows)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -182,10 +183,15 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count_of(rule: int) -> Column:
+    """How many spans are of the rule."""
+    return F.size(F.filter("spans", lambda s: s["rule"] == rule)).cast("long")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, spans and a digest of the spans of the secrets in every document."""
     base = [k for k, r in enumerate(RULES) if r.base]
     found = find_secrets(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["rule"] == k)).cast("long").alias(f"n_{RULES[k].kind}") for k in base]
+    counts = [_count_of(k).alias(f"n_{RULES[k].kind}") for k in base]
     own = _joined(F.filter("spans", lambda s: s["rule"].isin(base)))
     return found.select("doc_id", *counts, F.sha2(own, 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

@@ -172,9 +172,14 @@ def _texts_of_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select(F.explode(cut[0]).alias("l")).select("l.*").dropDuplicates(["set_a"])
 
 
+def _lowest_hash(prefix: str, seed: int) -> Column:
+    """One word of the prefix, chosen at random by the seed but alike for all lines."""
+    return F.array_min(F.transform(prefix, lambda w: F.xxhash64(w, F.lit(seed))))
+
+
 def _sketch_keys(prefix: str) -> Column:
     """Keys of which two very similar lines most likely share one, each made of two random words of the prefix."""
-    lowest = [F.array_min(F.transform(prefix, lambda w, k=k: F.xxhash64(w, F.lit(k)))) for k in range(2 * SKETCHES)]
+    lowest = [_lowest_hash(prefix, seed) for seed in range(2 * SKETCHES)]
     return F.array(*[F.xxhash64(F.lit(k), lowest[2 * k], lowest[2 * k + 1]) for k in range(SKETCHES)])
 
 

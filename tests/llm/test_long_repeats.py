@@ -1,5 +1,8 @@
+import hashlib
+import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 from cartwheel.llm import long_repeats
 from cartwheel.llm.long_repeats import LENGTH
@@ -50,3 +53,19 @@ def test_kept_bytes_match_all_windows(spark):
     for r in found:
         assert (r.n_bytes, bytes(r.kept), len(r.removed)) == expected[r.doc_id or 0], r.doc_id
     assert long_repeats.remove_long_repeats(docs.limit(0)).count() == 0
+
+
+def test_parts_do_not_overlap():
+    assert all(wide % narrow == 0 for wide, narrow in pairwise(long_repeats.WIDTHS)) and long_repeats.WIDTHS[-1] == 1
+
+
+def test_documents_match_all_windows(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
+    expected = {i: e for (i, _), e in zip(docs, _expected([t for _, t in docs]), strict=True)}
+    found = long_repeats.documents_without_long_repeats(spark, tables).collect()
+    assert len(found) == len(docs)
+    for r in found:
+        size, kept, spans = expected[r.doc_id]
+        assert (r.n_bytes, r.n_removed, r.n_spans) == (size, size - len(kept), spans), r.doc_id
+        assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()

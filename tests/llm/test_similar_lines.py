@@ -58,3 +58,9 @@ def test_no_documents(spark):
     assert similar_lines.similar_lines(docs).count() == 0
     assert similar_lines.remove_similar_lines(docs).count() == 1
     assert similar_lines.remove_similar_lines(docs.limit(0)).count() == 0
+
+
+def test_sketches_differ(spark):
+    line = spark.createDataFrame([(list(range(100, 130)),)], "prefix array<bigint>")
+    lowest = line.select(*[similar_lines._lowest_hash("prefix", seed) for seed in range(2 * similar_lines.SKETCHES)]).first()
+    assert len(set(lowest)) == 2 * similar_lines.SKETCHES
