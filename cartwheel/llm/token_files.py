@@ -275,8 +275,9 @@ def _coded(length: np.ndarray, bounds: np.ndarray):
 _BLOCK = "part int, before long, doc_id array<long>, size array<long>, bits binary, checkpoints binary"
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join coded documents, which come in order, to blocks; ``before`` counts the tokens of the part before a block."""
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Join coded documents, which come in order, to blocks of at most so many tokens or one
+    document; ``before`` counts the tokens of the part before a block."""
     part, before, tokens, rows = -1, 0, 0, []
 
     def block() -> pa.RecordBatch:
@@ -290,7 +291,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in batch.to_pylist():
-            if rows and (row["part"] != part or tokens + row["n"] > BLOCK_TOKENS):
+            if rows and (row["part"] != part or tokens + row["n"] > most):
                 yield block()
                 before, tokens, rows = (before + tokens if row["part"] == part else 0), 0, []
             part = row["part"]
@@ -300,7 +301,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def write_token_files(encoded: DataFrame, path: str) -> None:
+def write_token_files(encoded: DataFrame, path: str, block_tokens: int = BLOCK_TOKENS) -> None:
     """Write ``encoded`` (``doc_id``, and ``ids`` as of ``encode_texts``) as token files to the new folder ``path``."""
     spark = encoded.sparkSession
     encoded = written_table(encoded)
@@ -316,7 +317,7 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
     bounds = np.array(encoded.agg(F.percentile_approx("doc_id", shares, 100 * parts)).first()[0] or [], np.int64)
     coded = encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(_coded(length, np.unique(bounds)), "part int, doc_id long, n long, bits binary, checkpoints binary")
     ordered = coded.repartitionById(parts, "part").sortWithinPartitions("part", "doc_id")
-    ordered.mapInArrow(_blocks, _BLOCK).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(lambda batches: _blocks(batches, block_tokens), _BLOCK).write.parquet(f"{path}/blocks")
     sizes = spark.read.parquet(f"{path}/blocks").select("part", F.aggregate("size", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     sizes.groupBy("part").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{path}/parts")
 

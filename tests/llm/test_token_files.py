@@ -54,11 +54,11 @@ def test_words_encode_as_whole_texts(spark):
         assert bytes(r.ids) == _bytes([*plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 0]), texts[r.doc_id]
 
 
-def test_files_give_back_what_was_written(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_files, "BLOCK_TOKENS", 3000)
+def test_files_give_back_what_was_written(spark, tmp_path):
     rows = [(draw.randrange(-50, 50), _bytes([int(draw.expovariate(0.01)) for _ in range(draw.choice([0, 1, 127, 128, 129, 700]))])) for _ in range(300)]
     rows += [(None, _bytes([7])), (5, _bytes(range(20_000))), (5, rows[0][1])]
-    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, ids binary"), str(tmp_path / "a"))
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, ids binary"), str(tmp_path / "a"), block_tokens=3000)
+    assert spark.read.parquet(str(tmp_path / "a/blocks")).where("before > 0").count() > 8
     found = sorted(token_files.read_token_files(spark, str(tmp_path / "a")).collect(), key=lambda r: (r.start, len(r.ids)))
     key = lambda r: (r[0] is not None, r[0] or 0, bytes(r[1]))
     assert sorted(((r.doc_id, r.ids) for r in found), key=key) == sorted(rows, key=key)
