@@ -112,9 +112,10 @@ class Spans(NamedTuple):
     end: np.ndarray
 
 
-def words_of(texts: Texts) -> Spans:
+def words_of(texts: Texts, between: np.ndarray = SPACE) -> Spans:
+    """The maximal runs of bytes that aren't ``between`` words."""
     data, offsets = texts
-    inside = ~SPACE[data]
+    inside = ~between[data]
     cuts = offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     first, last = inside.copy(), inside.copy()
