@@ -54,8 +54,10 @@ BLOCK_TOKENS = 1 << 19
 # Documents are dealt out by ranges of about this many tokens each.
 PART_TOKENS = 1 << 26
 # Distinct words a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 2_000_000
-_ENCODED_BYTES = 1 << 22
+REMEMBERED_WORDS = 1_000_000
+# Bytes of texts or ids handled at a time.
+_ENCODED_BYTES = 1 << 20
+_CODED_BYTES = 1 << 21
 
 # Encoding texts -----------------------------------------------------------------
 
@@ -241,8 +243,8 @@ def unpack(bits: bytes, checkpoints: np.ndarray, size: np.ndarray, table: np.nda
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for value in batch.column("ids"):
-            found = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
+        for piece in words.slices(batch.column("ids"), _CODED_BYTES):
+            found = np.bincount(words.as_texts(piece).data.view("<u4"))
             if len(found) > len(counts):
                 counts = np.append(counts, np.zeros(len(found) - len(counts), np.int64))
             counts[: len(found)] += found
@@ -256,12 +258,13 @@ def _coded(length: np.ndarray, bounds: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                rows = batch.slice(start, 1000)
-                doc_id = rows.column("doc_id")
+            start = 0
+            for piece in words.slices(batch.column("ids"), _CODED_BYTES):
+                doc_id = batch.column("doc_id").slice(start, len(piece))
+                start += len(piece)
                 part = np.searchsorted(bounds, doc_id.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False))
-                raw = [x.as_py() for x in rows.column("ids")]
-                ids, size = np.frombuffer(b"".join(raw), "<u4"), np.array([len(x) // 4 for x in raw], np.int64)
+                data, offsets = words.as_texts(piece)
+                ids, size = data.view("<u4"), np.diff(offsets) // 4
                 packed, begin, at = pack(ids, size, length, code)
                 last = np.cumsum(size)
                 edges = begin.tolist()

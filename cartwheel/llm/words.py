@@ -62,7 +62,7 @@ class Texts(NamedTuple):
 
 
 def as_texts(column: pa.Array) -> Texts:
-    """View an Arrow string array; a null is an empty text."""
+    """View an Arrow string or binary array; a null is an empty text."""
     if column.null_count:
         column = column.fill_null("")
     _, offsets, data = column.buffers()
