@@ -54,7 +54,7 @@ BLOCK_TOKENS = 1 << 19
 # Documents are dealt out by ranges of about this many tokens each.
 PART_TOKENS = 1 << 26
 # Distinct words a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 # Bytes of texts or ids handled at a time.
 _ENCODED_BYTES = 1 << 20
 _CODED_BYTES = 1 << 21
@@ -123,6 +123,8 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def _encoder(spec: str) -> WordEncoder:
     """This worker's encoder; it outlives a task."""
+    # Spark has a task on every core already, and the library's threads each keep memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(spec)
 
 
@@ -133,17 +135,19 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int | None = END_ID) -
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.arrow_udf(T.BinaryType())
-    def encode(text: pa.Array) -> pa.Array:
-        out: list[bytes] = []
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = b"" if end_id is None else np.uint32(end_id).astype("<u4").tobytes()
-        for piece in words.slices(text, _ENCODED_BYTES):
-            ids, size = _encoder(spec.value).encode(words.as_texts(piece))
-            raw, at = ids.astype("<u4").tobytes(), [0, *(4 * np.cumsum(size)).tolist()]
-            out += [raw[a:b] + end for a, b in zip(at[:-1], at[1:], strict=True)]
-        return pa.array(out, pa.binary())
+        for batch in batches:
+            start = 0
+            for piece in words.slices(batch.column("text"), _ENCODED_BYTES):
+                ids, size = _encoder(spec.value).encode(words.as_texts(piece))
+                raw, at = ids.astype("<u4").tobytes(), [0, *(4 * np.cumsum(size)).tolist()]
+                each = pa.array([raw[a:b] + end for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+                yield pa.record_batch([batch.column("doc_id").slice(start, len(piece)), each], ["doc_id", "ids"])
+                start += len(piece)
 
-    return docs.select("doc_id", encode("text").alias("ids"))
+    kind = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType())])
+    return docs.select("doc_id", "text").mapInArrow(encode, kind)
 
 
 # The code -------------------------------------------------------------------------
