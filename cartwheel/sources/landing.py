@@ -99,35 +99,3 @@ def load_identity(path: Column, modified_at: Column) -> Column:
     file (new modification time) is a new load.
     """
     return F.substring(F.sha2(F.concat_ws("|", path, F.unix_micros(modified_at).cast("string")), 256), 1, 24)
-
-
-def read_landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Raw line-delimited files under ``landing_root`` as landed lines.
-
-    Each file is read whole so that line numbers are exact; ``path`` is the
-    object name below the landing root and ``modified_at`` the file's
-    modification time.  Line terminators are ``\\n`` or ``\\r\\n``.
-    """
-    root = landing_root.rstrip("/") + "/"
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(landing_root, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            "value",
-        )
-    )
-    rel = F.regexp_replace(F.col("file_path"), r"^.*?" + _escape_regex(root.split("://")[-1]), "")
-    body = F.regexp_replace(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r\n", "\n")
-    return files.select(
-        rel.alias("path"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "body"),
-        "modified_at",
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "modified_at", "body")
-
-
-def _escape_regex(text: str) -> str:
-    import re
-
-    return re.escape(text)

@@ -1,28 +1,11 @@
 """Sources: raw landing files, routing and the UTC load time."""
 
 import datetime as dt
-import os
-import tempfile
 
 from pyspark.sql import functions as F
 
 from cartwheel.functions import utc_wall_time
-from cartwheel.sources.landing import feed_of, read_landing_files
-
-
-def test_raw_files_read_with_exact_line_numbers(spark):
-    root = tempfile.mkdtemp(prefix="cartwheel-landing-")
-    os.makedirs(os.path.join(root, "shopify", "2026"))
-    # Made-up lines for the test, including a broken one and Windows line ends.
-    with open(os.path.join(root, "shopify", "2026", "a.jsonl"), "w", newline="") as f:
-        f.write('{"order":{"name":"#1"}}\r\n{bad\r\n\r\n{"order":{"name":"#2"}}\r\n')
-    rows = sorted((r.path, r.line_no, r.body) for r in read_landing_files(spark, root).collect())
-    assert rows == [
-        ("shopify/2026/a.jsonl", 1, '{"order":{"name":"#1"}}'),
-        ("shopify/2026/a.jsonl", 2, "{bad"),
-        ("shopify/2026/a.jsonl", 3, ""),
-        ("shopify/2026/a.jsonl", 4, '{"order":{"name":"#2"}}'),
-    ]
+from cartwheel.sources.landing import feed_of
 
 
 def test_routing_takes_the_first_marker(spark):
