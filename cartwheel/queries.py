@@ -467,10 +467,15 @@ def event_windows(spark, tables_dir):
 
 
 def event_panes(spark, tables_dir):
-    """Per-fire window count deltas of the load-message stream."""
+    """Per-fire window count deltas of the load-message stream.
+
+    The table replays months of messages at once, so its panes fire after two seconds, not five minutes.
+    """
     wh = Warehouse.fresh(spark, "event_panes")
-    windows.start_panes(_message_stream(spark, tables_dir), wh.path("panes"), wh.path("_checkpoints/panes"), every=None).awaitTermination()
-    return spark.read.parquet(wh.path("panes")).select("fire_id", "window_start", "window_end", "table_name", "messages")
+    query = windows.start_panes(_message_stream(spark, tables_dir), wh.path("panes"), wh.path("_checkpoints/panes"), delay_seconds=2)
+    windows.stop_when_fired(query)
+    columns = ("fire_id", "window_start", "window_end", "table_name", "messages", "opened_at", "fired_at")
+    return spark.read.parquet(wh.path("panes")).select(*columns)
 
 
 def dedup_on_event(spark, tables_dir):

@@ -8,14 +8,21 @@ received strictly before it.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from cartwheel.warehouse import shared_folder
 
 WINDOW = "5 minutes"
 ALLOWED_LATENESS_SECONDS = 300
+PANE_SECONDS = 300
 
 
 def window_counts(messages: DataFrame) -> DataFrame:
@@ -103,18 +110,78 @@ def run_window_counts(spark: SparkSession, messages: DataFrame, sink: str, check
     return spark.read.parquet(sink)
 
 
-def start_panes(messages: DataFrame, sink: str, checkpoint: str, *, every: str | None = WINDOW) -> StreamingQuery:
-    """Fire window counts on a processing-time trigger, emitting per-fire deltas.
+_PANE_ROWS = "window_start LONG, table_name STRING, messages LONG, opened_ms LONG, fired_ms LONG"
+
+
+def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Messages per window and table in each batch of a task, so that a busy window costs few rows."""
+    for batch in batches:
+        found = pa.Table.from_batches([batch]).group_by(["window_start", "table_name"]).aggregate([([], "count_all")])
+        yield from found.rename_columns(["window_start", "table_name", "messages"]).to_batches()
+
+
+def _pane_timer(delay_ms: int):
+    """State function of a window and table: counts wait from a pane's first message until its own timer fires."""
+
+    def fire(key: tuple, counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        waiting, opened = state.get if state.exists else (0, now)
+        if state.exists and (state.hasTimedOut or now >= opened + delay_ms):
+            yield pd.DataFrame([(*key, waiting, opened, now)], columns=["window_start", "table_name", "messages", "opened_ms", "fired_ms"])
+            waiting, opened = 0, now
+        # A timed-out key comes without new messages.
+        waiting += 0 if state.hasTimedOut else sum(int(c["messages"].sum()) for c in counts)
+        if waiting:
+            state.update((waiting, opened))
+            state.setTimeoutDuration(max(1, opened + delay_ms - now))
+        elif state.exists:
+            state.remove()
+
+    return fire
+
 
-    Each fire aggregates only the messages that arrived since the previous
-    fire, so a pane's counts are deltas and earlier panes are never revised
-    (summing a window's deltas over fires gives its total).  ``every=None``
-    drains the available input once and stops.
+def panes(messages: DataFrame, delay_seconds: float = PANE_SECONDS) -> DataFrame:
+    """A streaming frame with one row per fired pane.
+
+    A pane opens with the first message of its window and table, and fires when it
+    has been open for the delay, in processing time.  The next message opens a new
+    pane, so counts are deltas: they add up to the window's count, and no earlier
+    pane is revised.  Open panes and their timers are kept in the stream's state.
     """
+    window = F.window("publish_time", WINDOW)
+    counts = messages.select(F.unix_micros(window["start"]).alias("window_start"), F.col("attributes")["table"].alias("table_name"))
+    partial = counts.mapInArrow(_batch_counts, "window_start LONG, table_name STRING, messages LONG")
+    fired = partial.groupBy("window_start", "table_name").applyInPandasWithState(
+        _pane_timer(int(1000 * delay_seconds)), _PANE_ROWS, "messages LONG, opened_ms LONG", "append", "ProcessingTimeTimeout"
+    )
+    start = F.timestamp_micros("window_start")
+    return fired.select(
+        start.alias("window_start"),
+        (start + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
+        "table_name",
+        "messages",
+        F.timestamp_millis("opened_ms").alias("opened_at"),
+        F.timestamp_millis("fired_ms").alias("fired_at"),
+    )
+
+
+def start_panes(messages: DataFrame, sink: str, checkpoint: str, *, delay_seconds: float = PANE_SECONDS, every: str = "1 second") -> StreamingQuery:
+    """Write fired panes to ``sink``; timers are looked at ``every`` so often."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        fired = window_counts(batch).withColumn("fire_id", F.lit(batch_id).cast("bigint"))
+        fired = batch.withColumn("fire_id", F.lit(batch_id).cast("bigint"))
         fired.write.mode("overwrite").partitionBy("fire_id").option("partitionOverwriteMode", "dynamic").parquet(sink)
 
-    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    return writer.start()
+    writer = panes(messages, delay_seconds).writeStream.outputMode("append").foreachBatch(write)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
+def stop_when_fired(query: StreamingQuery) -> None:
+    """Wait until the stream has read its input and no pane is open, then stop it."""
+    while query.isActive:
+        last = query.lastProgress
+        if last and last["batchId"] > 0 and not last["numInputRows"] and not any(s["numRowsTotal"] for s in last["stateOperators"]):
+            query.stop()
+        time.sleep(0.2)
+    if query.exception():
+        raise query.exception()

@@ -1,6 +1,7 @@
 """Streaming jobs whose output has no fixed form, checked against batch results."""
 
 import os
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -18,6 +19,32 @@ def test_pane_deltas_sum_to_window_counts(spark, data_root):
     summed = panes.groupBy("window_start", "table_name").agg(F.sum("messages").alias("messages"))
     batch = windows.window_counts(read_table(spark, tables, "load_messages")).select("window_start", "table_name", "messages")
     assert Counter(map(tuple, summed.collect())) == Counter(map(tuple, batch.collect()))
+    assert panes.where("fired_at < opened_at + INTERVAL 2 SECONDS").count() == 0
+
+
+def test_each_pane_fires_by_its_own_timer(spark, tmp_path):
+    schema = "publish_time TIMESTAMP, attributes MAP<STRING, STRING>"
+    rows = {"a": [("2026-09-01 10:01:00", "orders")] * 3, "b": [("2026-09-01 10:04:00", "orders"), ("2026-09-01 10:05:00", "items")], "c": [("2026-09-01 10:02:00", "orders")]}
+
+    def arrive(name):
+        made = spark.createDataFrame(rows[name], "t STRING, n STRING").selectExpr("to_timestamp(t) AS publish_time", "map('table', n) AS attributes")
+        made.coalesce(1).write.parquet(str(tmp_path / "in" / name))
+
+    arrive("a")
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(tmp_path / "in"))
+    query = windows.start_panes(stream, str(tmp_path / "out"), str(tmp_path / "check"), delay_seconds=10, every="200 milliseconds")
+    time.sleep(3)
+    arrive("b")
+    windows.stop_when_fired(query)
+    arrive("c")  # after a restart, a late message opens a pane of its own
+    query = windows.start_panes(stream, str(tmp_path / "out"), str(tmp_path / "check"), delay_seconds=1, every="200 milliseconds")
+    time.sleep(3)
+    windows.stop_when_fired(query)
+    found = spark.read.parquet(str(tmp_path / "out")).orderBy("fired_at").collect()
+    assert [(r.table_name, r.window_start.minute, r.messages) for r in found] == [("orders", 0, 4), ("items", 5, 1), ("orders", 0, 1)]
+    first, second, _ = found
+    assert first.opened_at < second.opened_at and first.fired_at < second.fired_at
+    assert all((r.fired_at - r.opened_at).total_seconds() >= 1 for r in found)
 
 
 def test_events_are_published_after_their_write(spark, data_root):
