@@ -17,6 +17,7 @@ from cartwheel.operators import dedup as dedup_ops
 from cartwheel.operators import documents as docs_ops
 from cartwheel.operators import events as events_ops
 from cartwheel.operators.conform import table_columns
+from cartwheel.plans import compaction
 from cartwheel.plans import current as current_plans
 from cartwheel.plans import loads as load_plans
 from cartwheel.schemas import LANDED_LINES_SCHEMA, TABLES
@@ -410,6 +411,12 @@ def failed_payment_orders(spark, tables_dir):
     return table_columns(dedup_ops.keep_latest(staged, ("order_number",)), "order_errors")
 
 
+def load_history_compaction(spark, tables_dir):
+    """The history of load runs without superseded copies of files whose replay window has closed."""
+    wh = Warehouse.fresh(spark, "compaction")
+    return compaction.compact(wh, read_table(spark, tables_dir, "load_history"), read_table(spark, tables_dir, "load_runs"))
+
+
 # ----------------------------------------------------------------- notices
 
 

@@ -546,6 +546,17 @@ kept AS ({REBUILD_CURRENT_TABLES_SQL})
 SELECT fired.table_name, messages, kept.rows AS rows_kept FROM fired JOIN kept USING (table_name)"""
 
 
+LOAD_HISTORY_COMPACTION_SQL = """
+WITH closed AS (
+  SELECT path, (SELECT r.run_id FROM load_runs r WHERE r.path = p.path AND r.committed_at IS NOT NULL
+                ORDER BY r.committed_at DESC, r.run_id DESC LIMIT 1) AS last
+  FROM load_runs p GROUP BY path
+  HAVING max(started_at) < (SELECT max(started_at) FROM load_runs) - INTERVAL 7 DAY
+)
+SELECT h.* FROM load_history h
+WHERE NOT EXISTS (SELECT 1 FROM load_runs r JOIN closed c USING (path) WHERE r.run_id = h.run_id AND r.run_id IS DISTINCT FROM c.last)"""
+
+
 def all_sql() -> dict[str, str]:
     """Expected-result SQL by job name."""
     return {

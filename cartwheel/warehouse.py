@@ -16,6 +16,9 @@ Layout below one root folder:
   their load.  Superseded lines are few (replays only), so the anti-join against
   them is cheap.  A run that is itself replayed (same run id, as a stream batch
   is) overwrites its own partitions.
+- ``folded_loads/run_id=<fold>/`` and ``folds``: a fold copies what still counts of many old
+  runs into one run, and a single append to ``folds`` makes readers take that instead of
+  them.  They then list few partitions, and find no replayed lines to look for.
 - ``current/<table>/<snapshot>/``: immutable deduplicated snapshots.  A
   snapshot becomes current only when a row naming it is appended to
   ``_manifest`` after its write has committed, so readers never see a
@@ -28,6 +31,7 @@ The root lives in the cluster's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import time
 import uuid
@@ -92,6 +96,9 @@ def new_run_id(label: str = "run") -> str:
     """A run id that sorts by start time."""
     return f"{label}-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
+_FOLDS_SCHEMA = flat_schema("run_id STRING, into_run STRING")
+# Readers name so many runs at most to skip the partitions of others.
+_MOST_NAMED_RUNS = 1000
 _MANIFEST_SCHEMA = flat_schema("table_name STRING, snapshot STRING, committed_seq BIGINT")
 
 
@@ -193,47 +200,97 @@ class Warehouse:
     def read_runs(self, name: str, schema: T.StructType) -> DataFrame:
         """A per-run dataset, without the loads that later runs replaced whole."""
         full = T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType()), T.StructField(RUN_ID, T.StringType())])
-        return self._committed(self._read(self.path(name), full)).join(self._replaced_loads(), [LOAD_ID, RUN_ID], "left_anti")
+        # These datasets aren't folded, so they go by the runs as they were.
+        runs = self._read(self.path("loads"), _LOADS_SCHEMA)
+        return self._committed(self._read(self.path(name), full), runs).join(self._replaced_loads(runs), [LOAD_ID, RUN_ID], "left_anti")
+
+    def _folds(self) -> DataFrame | None:
+        """Which run each folded run went into; None if nothing has been folded."""
+        try:
+            return self.spark.read.schema(_FOLDS_SCHEMA).parquet(self.path("folds"))
+        except AnalysisException:
+            return None
 
     def loads(self) -> DataFrame:
-        """(load_id, path, lines, committed_seq, run_id) for every load every run wrote."""
-        return self._read(self.path("loads"), _LOADS_SCHEMA)
+        """(load_id, path, lines, committed_seq, run_id) for every load every run wrote; a fold stands for the runs in it."""
+        folds = self._folds()
+        runs = self._read(self.path("loads"), _LOADS_SCHEMA)
+        if folds is None:
+            return runs
+        into = folds.select(F.col("into_run").alias(RUN_ID)).distinct()
+        folded = self._read(self.path("folded_loads"), _LOADS_SCHEMA).join(into, RUN_ID, "left_semi")
+        return runs.unionByName(folded).join(folds, RUN_ID, "left_anti")
 
     def current_loads(self) -> DataFrame:
         """The runs' records of every load that still has lines of theirs; parts of a load have one each."""
-        return self.loads().join(self._replaced_loads(), [LOAD_ID, RUN_ID], "left_anti")
+        runs = self.loads()
+        return runs.join(self._replaced_loads(runs), [LOAD_ID, RUN_ID], "left_anti")
 
     def replaces_loads(self, run_id: str) -> bool:
         """Whether a run wrote loads that another run has written too."""
-        own = F.col(RUN_ID) == run_id
-        return not self.loads().where(own).join(self.loads().where(~own), LOAD_ID, "left_semi").isEmpty()
+        own, runs = F.col(RUN_ID) == run_id, self.loads()
+        return not runs.where(own).join(runs.where(~own), LOAD_ID, "left_semi").isEmpty()
 
-    def _committed(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.loads().select(RUN_ID).distinct(), RUN_ID, "left_semi")
+    @staticmethod
+    def _committed(rows: DataFrame, runs: DataFrame) -> DataFrame:
+        return rows.join(runs.select(RUN_ID).distinct(), RUN_ID, "left_semi")
 
-    def _rewritten_lines(self) -> DataFrame:
+    def _rewritten_lines(self, runs: DataFrame) -> DataFrame:
         """Every run's copy of the lines of loads that several runs wrote: load_id, line (-1: not
         numbered), run_id and whether it is the ``newest`` copy."""
-        runs = self.loads().select(LOAD_ID, RUN_ID, "committed_seq")
+        runs = runs.select(LOAD_ID, RUN_ID, "committed_seq")
         several = runs.groupBy(LOAD_ID).agg((F.min(RUN_ID) < F.max(RUN_ID)).alias("several")).where("several").select(LOAD_ID)
         copies = self._read(self.history_path, HISTORY_SCHEMA).select(LOAD_ID, RUN_ID, F.coalesce(LINE, F.lit(-1)).alias("line"))
         copies = copies.join(runs.join(several, LOAD_ID, "left_semi"), [LOAD_ID, RUN_ID]).distinct()
         newest = copies.groupBy(LOAD_ID, "line").agg(F.max(F.struct("committed_seq", RUN_ID)).alias("last"))
         return copies.join(newest, [LOAD_ID, "line"]).select(LOAD_ID, "line", RUN_ID, (F.col(RUN_ID) == F.col("last")[RUN_ID]).alias("newest"))
 
-    def _replaced_loads(self) -> DataFrame:
+    def _replaced_loads(self, runs: DataFrame) -> DataFrame:
         """(load_id, run_id) of loads of which a run has no newest line any more."""
-        return self._rewritten_lines().groupBy(LOAD_ID, RUN_ID).agg(F.max("newest").alias("any")).where("NOT any").select(LOAD_ID, RUN_ID)
+        return self._rewritten_lines(runs).groupBy(LOAD_ID, RUN_ID).agg(F.max("newest").alias("any")).where("NOT any").select(LOAD_ID, RUN_ID)
+
+    def _newest_copies(self, runs: DataFrame) -> DataFrame:
+        """The history rows of these runs, without lines that a later one of them wrote again.
 
-    def _newest_copies(self, rows: DataFrame) -> DataFrame:
-        """Committed history rows without the lines that a later run wrote again."""
-        gone = self._rewritten_lines().where("NOT newest").select(F.col(LOAD_ID).alias("l"), F.col("line").alias("n"), F.col(RUN_ID).alias("r"))
+        ``runs`` is listed before history is, so a fold in between hides nothing.
+        """
+        rows = self._read(self.history_path, HISTORY_SCHEMA)
+        gone = self._rewritten_lines(runs).where("NOT newest").select(F.col(LOAD_ID).alias("l"), F.col("line").alias("n"), F.col(RUN_ID).alias("r"))
         same = (F.col(LOAD_ID) == F.col("l")) & (F.coalesce(LINE, F.lit(-1)) == F.col("n")) & (F.col(RUN_ID) == F.col("r"))
-        return self._committed(rows).join(gone, same, "left_anti")
+        return self._committed(rows, runs).join(gone, same, "left_anti")
 
     def _history(self) -> DataFrame:
         """All history rows that are their load's newest copy."""
-        return self._newest_copies(self._read(self.history_path, HISTORY_SCHEMA))
+        runs = self.loads()
+        rows = self._newest_copies(runs)
+        if self._folds() is None:
+            return rows
+        named = runs.select(RUN_ID).distinct().limit(_MOST_NAMED_RUNS + 1).collect()
+        return rows.where(F.col(RUN_ID).isin([r[0] for r in named])) if len(named) <= _MOST_NAMED_RUNS else rows
+
+    def fold_history(self, before: dt.datetime) -> str | None:
+        """Fold all runs committed before a time into one, without replaced lines; returns its id, or None if that
+        would change nothing.
+
+        ``before`` should lie so far back that no load of that time is still running.  Later replays of a
+        folded load replace its lines as ever.  Readers switch with one append, after everything is
+        written, so they see the old runs or the new one.  Only one fold may run at a time.
+        """
+        old = self.loads().groupBy(RUN_ID).agg(F.max("committed_seq").alias("seq")).where(F.col("seq") < int(before.timestamp() * 1e9)).select(RUN_ID)
+        if len(old.head(2)) < 2:
+            return None
+        # Which runs go in is written first, as runs may be added while this works.
+        folded = self.stage(self.loads().join(old, RUN_ID, "left_semi"), "fold")
+        fold = new_run_id("fold")
+        rows = self._newest_copies(folded).withColumn(RUN_ID, F.lit(fold)).select(*HISTORY_SCHEMA.fieldNames())
+        # Many small files of old runs become few.
+        self._overwrite_partitions(rows.hint("rebalance"), self.history_path, [RUN_ID])
+        lines = self._read(self.history_path, HISTORY_SCHEMA).where(F.col(RUN_ID) == fold).groupBy(LOAD_ID).agg(F.count(LINE).alias("n"))
+        index = folded.groupBy(LOAD_ID).agg(F.any_value("path", True).alias("path"), F.max("lines").alias("some"), F.max("committed_seq").alias("committed_seq"))
+        index = index.join(lines, LOAD_ID, "left").select(LOAD_ID, "path", F.when(F.col("some").isNotNull(), F.coalesce("n", F.lit(0))).alias("lines"), "committed_seq", F.lit(fold).alias(RUN_ID))
+        self._overwrite_partitions(index, self.path("folded_loads"), [RUN_ID])
+        folded.select(RUN_ID).distinct().withColumn("into_run", F.lit(fold)).coalesce(1).write.mode("append").parquet(self.path("folds"))
+        return fold
 
     def history_counts(self, run_id: str | None = None) -> DataFrame:
         """Rows per (load_id, table_name), for one run or for the current history.
@@ -241,8 +298,7 @@ class Warehouse:
         Sizes are taken from one nested field per table, so counting reads
         little more than the array lengths.
         """
-        rows = self._read(self.history_path, HISTORY_SCHEMA)
-        rows = rows.where(F.col(RUN_ID) == run_id) if run_id is not None else self._newest_copies(rows)
+        rows = self._history() if run_id is None else self._read(self.history_path, HISTORY_SCHEMA).where(F.col(RUN_ID) == run_id)
         sizes = F.array(
             *[
                 F.struct(F.lit(t).alias(TABLE_NAME), size_of(F.col(t)[row_type(t).fields[0].name]).alias("n"))
@@ -281,7 +337,7 @@ class Warehouse:
         """Write a new snapshot of ``table`` and make it current once committed."""
         return self.publish_currents({table: rows})[table]
 
-    def publish_currents(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+    def publish_currents(self, tables: dict[str, DataFrame], partition_by: tuple[str, ...] = ()) -> dict[str, str]:
         """Write new snapshots of several tables, then make them current together.
 
         Each snapshot is an ordinary parquet write; one append to the manifest,
@@ -292,7 +348,7 @@ class Warehouse:
         }
         # Independent writes go to the cluster as concurrent jobs.
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-            for done in [pool.submit(rows.write.parquet, snapshots[table]) for table, rows in tables.items()]:
+            for done in [pool.submit(rows.write.partitionBy(*partition_by).parquet, snapshots[table]) for table, rows in tables.items()]:
                 done.result()
         seq = time.time_ns()
         marker = self.spark.createDataFrame([(t, path, seq) for t, path in snapshots.items()], _MANIFEST_SCHEMA)
