@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import dedup
 from cartwheel.operators.conform import union_all
+from cartwheel.plans.loads import run_all_loads
 from cartwheel.schemas import TABLES
 from cartwheel.warehouse import Warehouse
 
@@ -69,6 +70,25 @@ def merge_into_current(wh: Warehouse, history: DataFrame, load: DataFrame, table
     return refresh_current(wh, before.unionByName(wh.read_run(table, run_id)), table)
 
 
+def refresh_warehouse(spark: SparkSession, lines: DataFrame, histories: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Load every landed file, then bring all current tables up to date and switch to them together.
+
+    ``histories`` are the rows from before this warehouse.  Per table: rows that the landed
+    files add, rows of the whole history and rows of the current table.  Running it again
+    replaces the files' rows, so no table changes.
+    """
+    run_all_loads(spark, lines, wh)
+    loaded = wh.history_counts().groupBy("table_name").agg(F.sum("rows").alias("rows_loaded"))
+    whole = {t: history.select(*TABLES[t].columns).unionByName(wh.read_history(t)) for t, history in histories.items()}
+    snapshots = wh.publish_currents({t: deduplicate(rows, t) for t, rows in whole.items()})
+    count = lambda rows, name: rows.agg(F.count(F.lit(1)).alias(name))
+    sizes = [
+        count(histories[t], "before").join(count(wh.read_snapshot(t, snapshots[t]), "rows_current")).withColumn("table_name", F.lit(t)) for t in histories
+    ]
+    added = F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
+    return union_all(sizes).join(loaded, "table_name", "left").select("table_name", added.alias("rows_loaded"), (F.col("before") + added).alias("rows_history"), "rows_current")
+
+
 def dedup_summary(histories: dict[str, DataFrame]) -> DataFrame:
     """Rows in, kept, removed and duplicated keys per history table, from aggregates only."""
     return union_all(

@@ -20,6 +20,8 @@ from cartwheel.operators.conform import table_columns
 from cartwheel.plans import compaction
 from cartwheel.plans import current as current_plans
 from cartwheel.plans import loads as load_plans
+from cartwheel.plans import orders as order_plans
+from cartwheel.plans import recovery
 from cartwheel.schemas import LANDED_LINES_SCHEMA, TABLES
 from cartwheel.sources import landing, messages, notices
 from cartwheel.sources.landing import landed_lines, read_table
@@ -200,6 +202,16 @@ def corrected_order_errors(spark, tables_dir):
     return table_columns(load_plans.rows_of_feeds(landed_lines(spark, tables_dir), rows, "order_errors"), "order_errors")
 
 
+def corrected_order_items(spark, tables_dir):
+    """Every loaded item with its order number and the feeds that report its shipment."""
+    return order_plans.corrected_order_items(landed_lines(spark, tables_dir), Warehouse.fresh(spark, "items"))
+
+
+def open_order_errors(spark, tables_dir):
+    """Errors that the newest data of each order still shows."""
+    return order_plans.open_order_errors(landed_lines(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- one pass over all files
 
 
@@ -385,6 +397,12 @@ def rebuild_current_tables(spark, tables_dir):
     return current_plans.rebuild_current_tables(spark, _histories(spark, tables_dir), wh)
 
 
+def refresh_warehouse(spark, tables_dir):
+    """Load every landed file into history and bring all eight current tables up to date; rows per table."""
+    wh = Warehouse.fresh(spark, "refresh")
+    return current_plans.refresh_warehouse(spark, landed_lines(spark, tables_dir), _histories(spark, tables_dir), wh)
+
+
 def merge_load_into_current(spark, tables_dir):
     """Append the landed files' status rows to history and merge them into the current status table."""
     wh = Warehouse.fresh(spark, "merge_status")
@@ -411,6 +429,11 @@ def failed_payment_orders(spark, tables_dir):
     return table_columns(dedup_ops.keep_latest(staged, ("order_number",)), "order_errors")
 
 
+def order_overview(spark, tables_dir):
+    """Each order once, with its newest statuses and its numbers of sources, shipments and errors."""
+    return order_plans.order_overview(_histories(spark, tables_dir))
+
+
 def load_history_compaction(spark, tables_dir):
     """The history of load runs without superseded copies of files whose replay window has closed."""
     wh = Warehouse.fresh(spark, "compaction")
@@ -437,6 +460,12 @@ def load_notified_files(spark, tables_dir):
     return notices.notice_counts(routed, load_plans.loaded_files(wh))
 
 
+def recover_missed_loads(spark, tables_dir):
+    """Load the notified files whose newest version no run ever committed; returns them."""
+    inputs = [read_table(spark, tables_dir, name) for name in ("file_notices", "load_runs")]
+    return recovery.recover(spark, landed_lines(spark, tables_dir), *inputs, Warehouse.fresh(spark, "recovery"))
+
+
 # ----------------------------------------------------------------- load messages
 
 

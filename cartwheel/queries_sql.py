@@ -556,6 +556,66 @@ WITH closed AS (
 SELECT h.* FROM load_history h
 WHERE NOT EXISTS (SELECT 1 FROM load_runs r JOIN closed c USING (path) WHERE r.run_id = h.run_id AND r.run_id IS DISTINCT FROM c.last)"""
 
+# The newest documents of each record, as if nothing else had landed.
+OPEN_ORDER_ERRORS_SQL = f"""
+WITH versions AS (
+  SELECT l.*, CASE WHEN contains(path, 'shopify/') THEN 's' || (j->>'$.order.name')
+                   WHEN contains(path, 'newstore/') THEN 'n' || (j->>'$.order_id') ELSE 'h' || (j->>'$.order_number') END AS record
+  FROM (SELECT *, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN CAST(t AS JSON) END END AS j
+        FROM (SELECT *, trim(body, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM main.landed_lines)) l
+  WHERE j IS NOT NULL AND (contains(path, 'shopify/') OR contains(path, 'newstore/') OR contains(path, 'shiphawk/'))
+),
+landed_lines AS MATERIALIZED (
+  SELECT path, line_no, modified_at, body
+  FROM (SELECT *, max(modified_at) OVER (PARTITION BY record) AS newest FROM versions) WHERE record IS NULL OR modified_at = newest
+)
+SELECT order_number, error_type, source, max(updated_at) AS updated_at FROM ({CORRECTED_ORDER_ERRORS_SQL})
+WHERE order_number IS NOT NULL GROUP BY ALL"""
+
+_RANKED = "SELECT *, max(updated_at) OVER (PARTITION BY {keys}) AS newest FROM {table}"
+ORDER_OVERVIEW_SQL = f"""
+WITH numbers AS (
+  SELECT number AS order_number, updated_at FROM hist_orders UNION ALL SELECT order_number, updated_at FROM hist_order_sources
+  UNION ALL SELECT order_number, updated_at FROM hist_order_status UNION ALL SELECT order_number, updated_at FROM hist_order_shipments
+  UNION ALL SELECT order_number, updated_at FROM hist_order_errors),
+o AS (SELECT number AS order_number, max(customer_id) AS customer_id, max(created_at) AS created_at
+      FROM ({_RANKED.format(keys="number", table="hist_orders")}) WHERE updated_at = newest GROUP BY ALL),
+s AS (SELECT order_number, max(status) FILTER (type = 'order') AS order_status, max(status) FILTER (type = 'fulfillment') AS fulfillment_status,
+             max(status) FILTER (type = 'payment') AS payment_status
+      FROM ({_RANKED.format(keys="order_number, type", table="hist_order_status")}) WHERE updated_at = newest GROUP BY ALL),
+c AS (SELECT order_number, count(DISTINCT source) AS sources FROM hist_order_sources GROUP BY ALL),
+h AS (SELECT order_number, count(DISTINCT replace(id, '-', '.')) AS shipments FROM hist_order_shipments GROUP BY ALL),
+e AS (SELECT order_number, count(DISTINCT error_type) AS error_types FROM hist_order_errors GROUP BY ALL)
+SELECT order_number, customer_id, created_at, order_status, fulfillment_status, payment_status, coalesce(sources, 0) AS sources,
+       coalesce(shipments, 0) AS shipments, coalesce(error_types, 0) AS error_types, last_updated
+FROM (SELECT order_number, max(updated_at) AS last_updated FROM numbers GROUP BY ALL)
+LEFT JOIN o USING (order_number) LEFT JOIN s USING (order_number) LEFT JOIN c USING (order_number)
+LEFT JOIN h USING (order_number) LEFT JOIN e USING (order_number)"""
+
+RECOVER_MISSED_LOADS_SQL = f"""
+WITH {_ROUTED_NOTICES},
+newest AS (SELECT name, feed, max(generation) AS generation FROM routed GROUP BY ALL)
+SELECT name, generation, feed, (SELECT count(*) FROM load_runs r WHERE r.path = n.name AND r.generation = n.generation) AS attempts,
+       (SELECT count(*) FROM landed_lines l WHERE l.path = n.name) AS lines
+FROM newest n
+WHERE NOT EXISTS (SELECT 1 FROM load_runs r WHERE r.path = n.name AND r.generation = n.generation AND r.committed_at IS NOT NULL)"""
+
+_LOADED = {
+    "orders": "s_orders", "customers": "s_customers", "order_items": "all_items", "order_sources": "all_sources", "order_status": "all_status",
+    "order_shipments": "all_shipments", "shipment_trackings": "all_trackings", "order_errors": "all_errors",
+}
+
+
+def _refreshed(table: str, cols: str, keys: tuple[str, ...]) -> str:
+    whole = f"(SELECT {cols} FROM hist_{table} UNION ALL SELECT {cols} FROM {_LOADED[table]})"
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {_LOADED[table]}) AS rows_loaded, (SELECT count(*) FROM {whole}) AS rows_history, "
+        f"(SELECT count(*) FROM ({_keep_latest(whole, cols, keys)})) AS rows_current"
+    )
+
+
+REFRESH_WAREHOUSE_SQL = _with(" UNION ALL ".join(_refreshed(*t) for t in _DEDUP_TABLES))
+
 
 def all_sql() -> dict[str, str]:
     """Expected-result SQL by job name."""
