@@ -16,6 +16,8 @@ from cartwheel.operators.rows import accepted, only_if
 from cartwheel.schemas import TABLES, flat_schema
 from cartwheel.warehouse import LOAD_ID, Warehouse
 
+# Messages per row have a load_events table of their own, beside that of events per file.
+ROW_EVENTS = "by_row/load_events"
 ROW_MESSAGE_SCHEMA = flat_schema("path STRING, table_name STRING, topic STRING, payload STRING")
 
 # Tables announced once per parsed document, whatever rows the document gave.
@@ -67,4 +69,4 @@ def dedup_requests(lines: DataFrame) -> DataFrame:
     return docs.select("path", F.inline(F.concat(*requests)))
 
 
-__all__ = ["DOCUMENT_TABLES", "ROW_MESSAGE_SCHEMA", "dedup_requests", "document_messages", "row_messages"]
+__all__ = ["DOCUMENT_TABLES", "ROW_EVENTS", "ROW_MESSAGE_SCHEMA", "dedup_requests", "document_messages", "row_messages"]

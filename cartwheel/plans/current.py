@@ -7,6 +7,8 @@ commits, so readers see either the old or the new table, never half of one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,29 @@ def merge_into_current(wh: Warehouse, history: DataFrame, load: DataFrame, table
     return refresh_current(wh, before.unionByName(wh.read_run(table, run_id)), table)
 
 
+def bring_up_to_date(wh: Warehouse, tables: list[str], before: Callable[[str], DataFrame]) -> list[str]:
+    """Bring current tables up to date with history, reading only what came since; returns those that changed.
+
+    Each current table remembers the runs that it holds, in the same entry that made it
+    current.  New runs are merged into it.  It is rebuilt from all history, with the rows from
+    ``before`` this warehouse, if it doesn't know its runs, if a new run replaces lines of another, or
+    if runs it holds were folded together since.
+    """
+    runs = {r.run_id for r in wh.loads().select("run_id").distinct().collect()}
+    rebuilt, merged = {}, {}
+    for table in tables:
+        held = wh.merged_runs(table)
+        new = runs - (held or set())
+        if held is None or held - runs or (new and wh.replaces_loads(*new)):
+            rebuilt[table] = before(table).select(*TABLES[table].columns).unionByName(wh.read_history(table))
+        elif new:
+            merged[table] = wh.read_current(table).unionByName(wh.read_run(table, *new))
+    changed = rebuilt | merged
+    if changed:
+        wh.publish_currents({table: deduplicate(rows, table) for table, rows in changed.items()}, merged=tuple(sorted(runs)))
+    return sorted(changed)
+
+
 def refresh_warehouse(spark: SparkSession, lines: DataFrame, histories: dict[str, DataFrame], wh: Warehouse) -> DataFrame:
     """Load every landed file, then bring all current tables up to date and switch to them together.
 

@@ -313,8 +313,8 @@ def row_events(spark, tables_dir):
     wh = Warehouse.fresh(spark, "row_events")
     run_id = new_run_id("load")
     load_plans.run_all_loads(spark, landed_lines(spark, tables_dir), wh, run_id)
-    wh.write_run(events_ops.row_messages(wh), "row_messages", run_id)
-    return wh.read_runs("row_messages", events_ops.ROW_MESSAGE_SCHEMA).drop(LOAD_ID, "run_id")
+    wh.write_run(events_ops.row_messages(wh), events_ops.ROW_EVENTS, run_id)
+    return wh.read_runs(events_ops.ROW_EVENTS, events_ops.ROW_MESSAGE_SCHEMA).drop(LOAD_ID, "run_id")
 
 
 def document_events(spark, tables_dir):

@@ -2,7 +2,7 @@
 
 Each micro-batch of messages is reduced to the set of tables its topics
 trigger; each such table is deduplicated once for the batch, whatever the
-number of messages.  Bus redeliveries are dropped by the stream itself
+number of messages, and only runs loaded since its last time are read.  Bus redeliveries are dropped by the stream itself
 (``dropDuplicates`` on the message id, kept in the stream's state store, one
 entry per distinct message; a watermark is deliberately not used, since it
 would also drop genuine messages that arrive late).  Progress lives in the stream's checkpoint and the
@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans.current import deduplicate
+from cartwheel.plans.current import bring_up_to_date
 from cartwheel.schemas import flat_schema
 from cartwheel.sources.messages import triggered_table
 from cartwheel.warehouse import Warehouse
@@ -43,7 +43,11 @@ def run_dedup_on_event(
     *,
     available_now: bool = True,
 ):
-    """Start the message-driven deduplication stream; returns the query."""
+    """Start the message-driven deduplication stream; returns the query.
+
+    ``histories`` gives a table's rows from before this warehouse; it is asked only when a
+    current table has to be built anew.
+    """
     log_path = wh.path("dedup_triggers")
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
@@ -55,7 +59,7 @@ def run_dedup_on_event(
         # At most seven table names: the trigger map is fixed, so this is bounded.
         tables = sorted(r.table_name for r in staged.select("table_name").distinct().collect())
         if tables:
-            wh.publish_currents({table: deduplicate(histories(table), table) for table in tables})
+            bring_up_to_date(wh, tables, histories)
         staged.write.mode("overwrite").partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").parquet(log_path)
 
     first_copies = messages.dropDuplicates(["message_id"])

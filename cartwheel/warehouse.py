@@ -99,7 +99,7 @@ def new_run_id(label: str = "run") -> str:
 _FOLDS_SCHEMA = flat_schema("run_id STRING, into_run STRING")
 # Readers name so many runs at most to skip the partitions of others.
 _MOST_NAMED_RUNS = 1000
-_MANIFEST_SCHEMA = flat_schema("table_name STRING, snapshot STRING, committed_seq BIGINT")
+_MANIFEST_SCHEMA = flat_schema("table_name STRING, snapshot STRING, committed_seq BIGINT").add("merged", T.ArrayType(T.StringType()))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -226,10 +226,11 @@ class Warehouse:
         runs = self.loads()
         return runs.join(self._replaced_loads(runs), [LOAD_ID, RUN_ID], "left_anti")
 
-    def replaces_loads(self, run_id: str) -> bool:
-        """Whether a run wrote loads that another run has written too."""
-        own, runs = F.col(RUN_ID) == run_id, self.loads()
-        return not runs.where(own).join(runs.where(~own), LOAD_ID, "left_semi").isEmpty()
+    def replaces_loads(self, *run_ids: str) -> bool:
+        """Whether any of these runs wrote loads that another run has written too."""
+        own = F.col(RUN_ID).isin(*run_ids)
+        several = self.loads().groupBy(LOAD_ID).agg(F.max(own).alias("own"), (F.min(RUN_ID) < F.max(RUN_ID)).alias("several"))
+        return not several.where("own AND several").isEmpty()
 
     @staticmethod
     def _committed(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -316,9 +317,9 @@ class Warehouse:
         """
         return self._table_rows(self._history(), table, with_load_id, with_source_path)
 
-    def read_run(self, table: str, run_id: str) -> DataFrame:
-        """The rows that one run appended to ``table``; reads that run's partition only."""
-        return self._table_rows(self._read(self.history_path, HISTORY_SCHEMA).where(F.col(RUN_ID) == run_id), table)
+    def read_run(self, table: str, *run_ids: str) -> DataFrame:
+        """The rows that some runs appended to ``table``; reads their partitions only."""
+        return self._table_rows(self._read(self.history_path, HISTORY_SCHEMA).where(F.col(RUN_ID).isin(*run_ids)), table)
 
     @staticmethod
     def _table_rows(history: DataFrame, table: str, with_load_id: bool = False, with_source_path: bool = False) -> DataFrame:
@@ -337,9 +338,11 @@ class Warehouse:
         """Write a new snapshot of ``table`` and make it current once committed."""
         return self.publish_currents({table: rows})[table]
 
-    def publish_currents(self, tables: dict[str, DataFrame], partition_by: tuple[str, ...] = ()) -> dict[str, str]:
+    def publish_currents(self, tables: dict[str, DataFrame], partition_by: tuple[str, ...] = (), merged: tuple[str, ...] | None = None) -> dict[str, str]:
         """Write new snapshots of several tables, then make them current together.
 
+        ``merged`` names the runs that the snapshots hold; ``merged_runs`` gives them back.
+
         Each snapshot is an ordinary parquet write; one append to the manifest,
         after all of them have committed, switches readers over.
         """
@@ -351,20 +354,27 @@ class Warehouse:
             for done in [pool.submit(rows.write.partitionBy(*partition_by).parquet, snapshots[table]) for table, rows in tables.items()]:
                 done.result()
         seq = time.time_ns()
-        marker = self.spark.createDataFrame([(t, path, seq) for t, path in snapshots.items()], _MANIFEST_SCHEMA)
+        marker = self.spark.createDataFrame([(t, path, seq, merged) for t, path in snapshots.items()], _MANIFEST_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.path("_manifest"))
         return snapshots
 
     def read_snapshot(self, table: str, snapshot: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table].schema).parquet(snapshot)
 
-    def current_snapshot(self, table: str) -> str | None:
+    def _newest_entry(self, table: str, column: str):
         try:
             manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.path("_manifest"))
         except AnalysisException:
             return None
-        row = manifest.where(F.col("table_name") == table).agg(F.max_by("snapshot", "committed_seq")).first()
-        return row[0] if row else None
+        return manifest.where(F.col("table_name") == table).agg(F.max_by(column, "committed_seq")).first()[0]
+
+    def current_snapshot(self, table: str) -> str | None:
+        return self._newest_entry(table, "snapshot")
+
+    def merged_runs(self, table: str) -> set[str] | None:
+        """The runs whose rows the current ``table`` holds; None if that isn't known, or there is no such table yet."""
+        found = self._newest_entry(table, "merged")
+        return None if found is None else set(found)
 
     def read_current(self, table: str) -> DataFrame:
         snapshot = self.current_snapshot(table)

@@ -1,6 +1,7 @@
 """Streaming jobs whose output has no fixed form, checked against batch results."""
 
 import os
+import tempfile
 import time
 from collections import Counter
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from cartwheel import queries
 from cartwheel.operators.dedup import keep_latest
+from cartwheel.plans.loads import run_all_loads
 from cartwheel.schemas import TABLES
-from cartwheel.sources.landing import read_table
-from cartwheel.streaming import windows
+from cartwheel.sources.landing import landed_lines, read_table
+from cartwheel.streaming import ingest, triggers, windows
+from cartwheel.warehouse import Warehouse
 
 
 def test_pane_deltas_sum_to_window_counts(spark, data_root):
@@ -68,11 +71,6 @@ def test_dedup_on_event_counts_each_message_once(spark, data_root):
 
 
 def test_load_events_can_be_consumed_as_a_stream(spark, data_root):
-    from cartwheel.plans.loads import run_all_loads
-    from cartwheel.sources.landing import landed_lines
-    from cartwheel.streaming import ingest
-    from cartwheel.warehouse import Warehouse
-
     wh = Warehouse.fresh(spark, "events-stream")
     run_all_loads(spark, landed_lines(spark, os.path.join(data_root, "sf0.001")), wh)
     seen = []
@@ -96,11 +94,6 @@ def test_load_events_can_be_consumed_as_a_stream(spark, data_root):
 
 
 def test_dedup_on_event_resumes_after_a_stop(spark, data_root):
-    import tempfile
-
-    from cartwheel.streaming import triggers
-    from cartwheel.warehouse import Warehouse
-
     tables = os.path.join(data_root, "sf0.001")
     messages = read_table(spark, tables, "load_messages")
     arrivals = tempfile.mkdtemp(prefix="cartwheel-messages-")
@@ -114,3 +107,43 @@ def test_dedup_on_event_resumes_after_a_stop(spark, data_root):
     got = {r.table_name: (r.messages, r.rows_kept) for r in triggers.dedup_on_event_summary(spark, wh).collect()}
     expected = {r.table_name: (r.messages, r.rows_kept) for r in queries.dedup_on_event(spark, tables).collect()}
     assert got == expected
+
+
+def test_row_messages_can_be_consumed_as_a_stream(spark, data_root, monkeypatch):
+    made = []
+    fresh = Warehouse.fresh
+    monkeypatch.setattr(Warehouse, "fresh", lambda *args: made.append(fresh(*args)) or made[-1])
+    messages = queries.row_events(spark, os.path.join(data_root, "sf0.001"))
+    expected = Counter(map(tuple, messages.collect()))
+    seen = Counter()
+    query = ingest.row_events_stream(spark, made[0]).writeStream.foreachBatch(lambda batch, _: seen.update(map(tuple, batch.collect())))
+    query.option("checkpointLocation", made[0].path("_checkpoints/rows")).trigger(availableNow=True).start().awaitTermination()
+    assert seen == expected and expected
+
+
+def test_later_messages_merge_only_new_runs(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    lines, messages = landed_lines(spark, tables), read_table(spark, tables, "load_messages")
+    wh, asked = Warehouse.fresh(spark, "incremental"), []
+
+    def before(table):
+        asked.append(table)
+        return read_table(spark, tables, f"hist_{table}")
+
+    def hear(message_id):
+        row = messages.limit(1).withColumns({"message_id": F.lit(message_id), "topic": F.lit("projects/x/topics/order-status")})
+        row.select(*messages.columns).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(messages.schema).parquet(str(tmp_path / "in"))
+        triggers.run_dedup_on_event(spark, stream, before, wh, wh.path("_checkpoints/dedup")).awaitTermination()
+        whole = read_table(spark, tables, "hist_order_status").unionByName(wh.read_history("order_status"))
+        expected = keep_latest(whole, TABLES["order_status"].dedup_keys)
+        assert Counter(map(tuple, wh.read_current("order_status").collect())) == Counter(map(tuple, expected.select(*TABLES["order_status"].columns).collect()))
+        return len(asked)
+
+    assert hear(1) == 1
+    run_all_loads(spark, lines.where("path LIKE 'shopify/%'"), wh)
+    assert hear(2) == 1
+    snapshot = wh.current_snapshot("order_status")
+    assert hear(3) == 1 and wh.current_snapshot("order_status") == snapshot
+    run_all_loads(spark, lines.where("path LIKE 'shopify/%' AND line_no < 3"), wh)
+    assert hear(4) == 2  # a replay replaces rows, so the table is built anew
