@@ -182,6 +182,7 @@ def stop_when_fired(query: StreamingQuery) -> None:
         last = query.lastProgress
         if last and last["batchId"] > 0 and not last["numInputRows"] and not any(s["numRowsTotal"] for s in last["stateOperators"]):
             query.stop()
+            return  # this may interrupt the next batch, which is empty, and that is no failure
         time.sleep(0.2)
     if query.exception():
         raise query.exception()
