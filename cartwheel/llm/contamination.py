@@ -1,11 +1,13 @@
 """Finding documents that contain passages of a benchmark, tolerating changed words.
 
-Texts are compared as sequences of lower-cased words.  If a document has a passage
-of nine words or more with at most a quarter of them changed, then three words in a
-row are unchanged somewhere.  So all runs of three words in the benchmark and in the
-documents are hashed and joined; passages of eight words need one more mask.  Every
-hit gives a diagonal, i.e. where in the document the benchmark passage would begin;
-there the words are compared one by one.  A document is contaminated by a passage if
+Texts are compared as sequences of lower-cased words.  Spaced seeds find where to
+compare: a mask takes four of up to seven consecutive words and ignores those
+between.  If at most two of eight consecutive words are changed, then one of the
+three masks meets unchanged words only, wherever the changes are; and a passage of
+eight words or more with at most a quarter of them changed has such a place.  So the
+words under each mask are hashed, in the benchmark and in the documents, and joined.
+Every hit gives a diagonal, i.e. where in the document the benchmark passage would
+begin; there the words are compared one by one.  A document is contaminated by a passage if
 the equal words on one diagonal make up at least ``share`` of the passage, or those
 on several, as after an inserted word.  Of several, only diagonals with most of
 eight consecutive words equal count, as long texts share many short phrases, and
@@ -24,10 +26,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.sources.landing import read_table
 
-# Positions of consecutive words that a seed compares.
-RUN = (0, 1, 2)
-# Eight words with two changed can lack a run of three; then these are equal.
-PAIRS = (0, 1, 3, 4, 6, 7)
+# Positions of consecutive words that the seeds compare; they ignore the others.
+MASKS = ((0, 1, 2, 4), (0, 1, 3, 6), (0, 3, 4, 5))
 SPAN, MOST_OF_SPAN = 8, 6
 SHARE = 0.75
 # Benchmark places that are broadcast, at about 40 bytes each; a larger benchmark is shuffled.
@@ -61,11 +61,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     share of the passage's words that the document has in place, for every document and passage with a seed hit."""
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
     length = F.size(words_of(F.col("text")))
-    size, short = benchmark.select(F.sum(F.length("text")), F.collect_set(F.when(length.between(1, SPAN), length))).first()
-    masks = {RUN: F.col("n") >= SPAN}
-    for n in short:
-        mask = PAIRS if n == SPAN else tuple(range(n))
-        masks[mask] = masks.get(mask, F.lit(False)) | (F.col("n") == n)
+    size, short = benchmark.select(F.sum(F.length("text")), F.collect_set(F.when(length.between(1, SPAN - 1), length))).first()
+    masks = {mask: F.col("n") >= SPAN for mask in MASKS} | {tuple(range(n)): F.col("n") == n for n in short}
     own = _seeds(items, masks, "item_id").select("item_id", F.col("at").alias("item_at"), "seed")
     if (size or 0) * len(masks) <= 2 * MOST_BROADCAST:  # a word and its space take two characters at least
         own = F.broadcast(own)

@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
 from cartwheel.llm import contamination as c
 
@@ -65,3 +67,45 @@ def test_short_passages_match_word_for_word(spark):
     whole = [_text(3) + item + _text(3) for item in items]
     changed = [_text(3) + item[:-1] + ["changed"] + _text(3) for item in items]
     assert _found(spark, whole + changed + items, items) == {i: [i % 7] for i in [*range(7), *range(14, 21)]}
+
+
+def test_masks_meet_unchanged_words():
+    for n in range(8, 20):
+        places = [{at + p for p in mask} for mask in c.MASKS for at in range(n - mask[-1])]
+        assert all(any(place.isdisjoint(changed) for place in places) for changed in combinations(range(n), n // 4))
+    assert all(len(mask) <= mask[-1] for mask in c.MASKS)  # each ignores a word
+
+
+def _items_in(text, items):
+    """The passages in a text, by comparing all their words at every place."""
+    found = []
+    for number, item in enumerate(items):
+        best, firm = 0, set()
+        for begin in range(1 - len(item), len(text)):
+            equal = [(i, text[begin + i] == w) for i, w in enumerate(item) if 0 <= begin + i < len(text)]
+            places = {i for i, same in equal if same}
+            best = max(best, len(places))
+            if any(sum(same for _, same in equal[k : k + 8]) >= 6 for k in range(len(equal))):
+                firm |= places
+        if max(best, len(firm)) >= 0.75 * len(item):
+            found.append(number)
+    return found
+
+
+def test_same_as_comparing_every_place(spark):
+    some = [f"w{i}" for i in range(40)]  # few words, so that texts share many by chance
+    items = [draw.choices(some, k=n) for n in (8, 9, 11, 15, 22, 35, 50)]
+    texts = [draw.choices(some, k=draw.randrange(0, 60)) for _ in range(150)]
+    for text in texts[:120]:
+        item = list(draw.choice(items))
+        for at in draw.sample(range(len(item)), draw.randrange(0, len(item) // 3 + 1)):
+            item[at : at + 1] = draw.choice([["other"], ["other"], [], ["two", "words"]])
+        text[5:5] = item[draw.randrange(3) :]
+    expected = defaultdict(list, {i: found for i, text in enumerate(texts) if (found := _items_in(text, items))})
+    assert 20 < len(expected) < 120
+    assert _found(spark, texts, items) == expected
+
+
+def test_a_very_long_text(spark):
+    item = _text(30)
+    assert _found(spark, [_text(150_000) + item, ["x" * 1_000_000], _text(10)], [item]) == {0: [0]}
