@@ -42,13 +42,14 @@ def words_of(text: Column) -> Column:
 def _seeds(rows: DataFrame, masks: dict[tuple[int, ...], Column], *keys: str) -> DataFrame:
     """``keys``, ``at`` and ``seed`` for every place of the column ``words`` and every mask whose condition holds."""
     hashed = rows.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("w")).withColumn("n", F.size("w"))
+    # One row per place comes first, as Spark compiles the hashes of rows, but not those within array functions.
+    places = hashed.select(*keys, "w", "n", F.explode(F.when(F.col("n") > 0, F.sequence(F.lit(0), F.col("n") - 1))).alias("at"))
 
-    def seeds(mask: tuple[int, ...], condition: Column) -> Column:
-        last = F.when(condition & (F.col("n") > mask[-1]), F.col("n") - mask[-1] - 1)
-        seed = lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(str(mask)), *[F.col("w")[i + p] for p in mask]).alias("seed"))
-        return F.coalesce(F.transform(F.sequence(F.lit(0), last), seed), F.array().cast("array<struct<at:int,seed:bigint>>"))
+    def seed(mask: tuple[int, ...], condition: Column) -> Column:
+        under = [F.get("w", F.col("at") + p) for p in mask]
+        return F.when(condition & (F.col("at") + mask[-1] < F.col("n")), F.xxhash64(F.lit(hash(mask)), *under))
 
-    return hashed.select(*keys, F.explode(F.concat(*[seeds(m, c) for m, c in masks.items()])).alias("s")).select(*keys, "s.*")
+    return places.select(*keys, "at", F.explode(F.array(*[seed(m, c) for m, c in masks.items()])).alias("seed")).where("seed IS NOT NULL")
 
 
 def _mostly_equal(equal: Column) -> Column:
