@@ -147,3 +147,11 @@ def test_later_messages_merge_only_new_runs(spark, data_root, tmp_path):
     assert hear(3) == 1 and wh.current_snapshot("order_status") == snapshot
     run_all_loads(spark, lines.where("path LIKE 'shopify/%' AND line_no < 3"), wh)
     assert hear(4) == 2  # a replay replaces rows, so the table is built anew
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    read_table(spark, tables, "load_messages").repartition(3).write.parquet(str(tmp_path / "load_messages.parquet"))
+    found = queries.event_windows(spark, str(tmp_path))
+    expected = windows.window_counts(read_table(spark, tables, "load_messages"))
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
