@@ -111,6 +111,7 @@ def run_window_counts(spark: SparkSession, messages: DataFrame, sink: str, check
 
 
 _PANE_ROWS = "window_start LONG, table_name STRING, messages LONG, opened_ms LONG, fired_ms LONG"
+_OPEN_PANES = "window_start ARRAY<LONG>, messages ARRAY<LONG>, opened_ms ARRAY<LONG>"
 
 
 def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,19 +122,22 @@ def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _pane_timer(delay_ms: int):
-    """State function of a window and table: counts wait from a pane's first message until its own timer fires."""
+    """State function of a table and day: each window's count waits from its pane's first message until the pane is due."""
 
     def fire(key: tuple, counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        waiting, opened = state.get if state.exists else (0, now)
-        if state.exists and (state.hasTimedOut or now >= opened + delay_ms):
-            yield pd.DataFrame([(*key, waiting, opened, now)], columns=["window_start", "table_name", "messages", "opened_ms", "fired_ms"])
-            waiting, opened = 0, now
+        waiting = {start: (messages, opened) for start, messages, opened in zip(*state.get, strict=True)} if state.exists else {}
+        due = [(start, key[1], *waiting.pop(start), now) for start, (_, opened) in list(waiting.items()) if now >= opened + delay_ms]
+        if due:
+            yield pd.DataFrame(due, columns=["window_start", "table_name", "messages", "opened_ms", "fired_ms"])
         # A timed-out key comes without new messages.
-        waiting += 0 if state.hasTimedOut else sum(int(c["messages"].sum()) for c in counts)
+        for count in () if state.hasTimedOut else counts:
+            for start, messages in zip(count["window_start"].tolist(), count["messages"].tolist(), strict=True):
+                before, opened = waiting.get(start, (0, now))
+                waiting[start] = (before + messages, opened)
         if waiting:
-            state.update((waiting, opened))
-            state.setTimeoutDuration(max(1, opened + delay_ms - now))
+            state.update((list(waiting), *map(list, zip(*waiting.values(), strict=True))))
+            state.setTimeoutDuration(max(1, min(opened for _, opened in waiting.values()) + delay_ms - now))
         elif state.exists:
             state.remove()
 
@@ -146,13 +150,14 @@ def panes(messages: DataFrame, delay_seconds: float = PANE_SECONDS) -> DataFrame
     A pane opens with the first message of its window and table, and fires when it
     has been open for the delay, in processing time.  The next message opens a new
     pane, so counts are deltas: they add up to the window's count, and no earlier
-    pane is revised.  Open panes and their timers are kept in the stream's state.
+    pane is revised.  Open panes and their timers are kept in the stream's state, those
+    of a table's day together, so that months of messages at once cost few state calls.
     """
     window = F.window("publish_time", WINDOW)
     counts = messages.select(F.unix_micros(window["start"]).alias("window_start"), F.col("attributes")["table"].alias("table_name"))
     partial = counts.mapInArrow(_batch_counts, "window_start LONG, table_name STRING, messages LONG")
-    fired = partial.groupBy("window_start", "table_name").applyInPandasWithState(
-        _pane_timer(int(1000 * delay_seconds)), _PANE_ROWS, "messages LONG, opened_ms LONG", "append", "ProcessingTimeTimeout"
+    fired = partial.withColumn("day", F.expr("window_start div 86400000000")).groupBy("day", "table_name").applyInPandasWithState(
+        _pane_timer(int(1000 * delay_seconds)), _PANE_ROWS, _OPEN_PANES, "append", "ProcessingTimeTimeout"
     )
     start = F.timestamp_micros("window_start")
     return fired.select(
@@ -180,7 +185,7 @@ def stop_when_fired(query: StreamingQuery) -> None:
     """Wait until the stream has read its input and no pane is open, then stop it."""
     while query.isActive:
         last = query.lastProgress
-        if last and last["batchId"] > 0 and not last["numInputRows"] and not any(s["numRowsTotal"] for s in last["stateOperators"]):
+        if last and not last["numInputRows"] and not any(s["numRowsTotal"] for s in last["stateOperators"]):
             query.stop()
             return  # this may interrupt the next batch, which is empty, and that is no failure
         time.sleep(0.2)

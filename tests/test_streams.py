@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 import time
 from collections import Counter
 
@@ -155,3 +156,31 @@ def test_tables_stored_as_folders_are_streamed_whole(spark, data_root, tmp_path)
     found = queries.event_windows(spark, str(tmp_path))
     expected = windows.window_counts(read_table(spark, tables, "load_messages"))
     assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_panes_of_one_day_fire_apart(spark, tmp_path):
+    def arrive(name, *times):
+        made = spark.createDataFrame([(t,) for t in times], "t STRING").selectExpr("to_timestamp(t) AS publish_time", "map('table', 'orders') AS attributes")
+        made.coalesce(1).write.parquet(str(tmp_path / "in" / name))
+
+    arrive("a", "2026-09-01 10:01:00", "2026-09-01 10:02:00")
+    stream = spark.readStream.schema("publish_time TIMESTAMP, attributes MAP<STRING, STRING>").option("recursiveFileLookup", "true").parquet(str(tmp_path / "in"))
+    query = windows.start_panes(stream, str(tmp_path / "out"), str(tmp_path / "check"), delay_seconds=8, every="200 milliseconds")
+    time.sleep(3)
+    arrive("b", "2026-09-01 10:03:00", "2026-09-01 10:31:00")
+    windows.stop_when_fired(query)
+    first, second = spark.read.parquet(str(tmp_path / "out")).orderBy("fired_at").collect()
+    assert [(r.window_start.minute, r.messages) for r in (first, second)] == [(0, 3), (30, 1)]
+    assert first.opened_at < second.opened_at and first.fired_at < second.fired_at
+
+
+def test_a_pane_stream_without_input_ends(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    stream = spark.readStream.schema("publish_time TIMESTAMP, attributes MAP<STRING, STRING>").parquet(str(tmp_path / "in"))
+    query = windows.start_panes(stream, str(tmp_path / "out"), str(tmp_path / "check"))
+    waiting = threading.Thread(target=windows.stop_when_fired, args=(query,), daemon=True)
+    waiting.start()
+    waiting.join(30)
+    ended = not query.isActive
+    query.stop()
+    assert ended
