@@ -141,3 +141,19 @@ def test_counts_do_not_depend_on_ansi_mode(spark, whole):
         assert _counts(ingest.ingest_totals(spark, wh)) == expected
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_a_load_reads_its_lines_once(spark, data_root):
+    lines = landed_lines(spark, os.path.join(data_root, "sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    wh = Warehouse.fresh(spark, "once")
+    run_all_loads(spark, lines.mapInArrow(counted, lines.schema), wh, spread=False)
+    assert read.value == lines.count()
+    columns = ("load_id", "path", "lines")
+    assert Counter(map(tuple, wh.loads().select(*columns).collect())) == Counter(map(tuple, load_index(lines).select(*columns).collect()))
