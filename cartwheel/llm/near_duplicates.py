@@ -2,12 +2,9 @@
 
 1. Each text's set of shingles gives a min-hash signature.  Texts with equal
    sets collapse into one.
-2. A multi-index join finds signatures that differ in few components.  The
-   components are split into chunks; if two signatures differ in at most
-   ``CHUNKS * (CHUNK_ERRORS + 1) - 1`` of them, then some chunk differs in at
-   most ``CHUNK_ERRORS`` (pigeonhole).  All ways to leave out so many components
-   of a chunk are enumerated as keys, so all such pairs share a key.  Signatures
-   of similar texts can differ in more, so this finds most links, not all.
+2. The signature is cut into bands of a few components.  Texts with an equal band
+   share a key; of the pairs just at 75 %, all but one in a thousand do.  This
+   finds most links, not all.
 3. Of each key's texts, all are compared with the smallest id first, and those not
    linked by that with a text of another component, a few times in turn.  Most
    large groups so become one component after a few comparisons per text, even if
@@ -30,7 +27,6 @@ with nothing and is kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +42,7 @@ from cartwheel.warehouse import shared_folder
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
-CHUNKS, CHUNK_SIZE, CHUNK_ERRORS = 5, 7, 2
+BANDS, BAND_SIZE = 25, 5
 # The b-bit signature: 4 bits of each of 128 min-hashes.  At 75 % similarity they differ
 # in 64 bits on average, with a standard deviation of 11, and unrelated texts in 256.
 COMPONENTS, BITS = 128, 4
@@ -89,7 +85,7 @@ def _distinct_shingles(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 _SIGNATURE = T.StructType(
-    [T.StructField("n", T.LongType()), T.StructField("set_hash", T.BinaryType()), T.StructField("parts", T.BinaryType()), T.StructField("bits", T.ArrayType(T.LongType()))]
+    [T.StructField("n", T.LongType()), T.StructField("set_hash", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("bits", T.ArrayType(T.LongType()))]
 )
 
 
@@ -106,37 +102,24 @@ def _sign(piece: pa.Array) -> list[tuple]:
         sums[:, 0] = np.add.reduceat(shingle, starts)
         sums[:, 1] = np.add.reduceat(words.mix(shingle), starts)
     lowest = words.mix(lowest)
-    parts = (lowest[:, : CHUNKS * CHUNK_SIZE] >> np.uint64(48)).astype(np.uint16)
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(some), 1))
+    for k in range(BAND_SIZE):
+        keys = words.mix(keys + lowest[:, k * BANDS : (k + 1) * BANDS])
     flags = (lowest[:, :, None] >> np.arange(BITS, dtype=np.uint64) & np.uint64(1)).astype(np.uint8)
     bits = np.packbits(flags.reshape(len(some), -1), axis=1).view(np.int64) if len(some) else np.zeros((0, 8), np.int64)
-    out: list[tuple] = [(0, b"", b"", [])] * len(piece)
+    out: list[tuple] = [(0, b"", [], [])] * len(piece)
     for row, i in enumerate(some):
-        out[i] = (int(sizes[i]), sums[row].tobytes(), parts[row].tobytes(), bits[row].tolist())
+        out[i] = (int(sizes[i]), sums[row].tobytes(), keys[row].view(np.int64).tolist(), bits[row].tolist())
     return out
 
 
 @F.arrow_udf(_SIGNATURE)
 def signature(text: pa.Array) -> pa.Array:
     rows = [row for piece in words.slices(text) for row in _sign(piece)]
-    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+    kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
     return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], _SIGNATURE.names)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def chunk_keys(parts: pa.Array) -> pa.Array:
-    """For every chunk, a key for each choice of components that may differ."""
-    values = np.frombuffer(b"".join(parts.to_pylist()), np.uint16).reshape(len(parts), CHUNKS, CHUNK_SIZE).astype(np.uint64)
-    keys = []
-    for chunk in range(CHUNKS):
-        for number, kept in enumerate(combinations(range(CHUNK_SIZE), CHUNK_SIZE - CHUNK_ERRORS)):
-            key = np.full(len(parts), chunk * 1000 + number + 1, np.uint64)
-            for k in kept:
-                key = words.mix(key + values[:, chunk, k])
-            keys.append(key.view(np.int64))
-    flat = np.stack(keys, axis=1).ravel() if keys else np.zeros(0, np.int64)
-    return words.lists(np.full(len(parts), len(keys)), pa.array(flat))
-
-
 @F.arrow_udf(T.BooleanType())
 def similar(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether the full shingle sets of two texts overlap enough."""
@@ -229,12 +212,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*").checkpoint()
     # Equal sets have equal signatures, so any of them will do.
     alike = signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_hash", "n")
-    sets = alike.agg(F.min("doc_id").alias("id"), F.first("parts").alias("parts"), F.first("bits").alias("bits")).checkpoint()
+    sets = alike.agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits")).checkpoint()
 
-    keys = sets.select("id", F.explode(chunk_keys("parts")).alias("key"))
+    # Divided by key once, for both the groups and the join with them.
+    keys = sets.select("id", F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low")
     members = keys.join(shared, "key").checkpoint()
-    candidates = members.select("id").distinct()
+    # As a table its size is known, so that few candidates are sent to the texts and not all texts to them.
+    candidates = written_table(members.select("id").distinct())
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id").checkpoint()
     bits = sets.select("id", "bits").join(candidates, "id").checkpoint()
 
@@ -250,7 +235,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     pairs = written_table(_pairs_between(_prefixes(docs, sets, groups)))
     if not pairs.isEmpty():
-        paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        paired = written_table(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         texts = docs.select(F.col("doc_id").alias("id"), "text").join(paired, "id").checkpoint()
         groups = _connect(groups, _links(_nearest(pairs, "a", "b_component"), texts))
         groups = _connect(groups, _links(_still_apart(pairs, groups), texts))
@@ -272,8 +257,12 @@ def _compared(near: DataFrame, bits: DataFrame, texts: DataFrame, groups: DataFr
 
 
 def _mixed_keys(placed: DataFrame) -> DataFrame:
-    """The keys whose texts aren't all in one component."""
-    return placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    """The keys whose texts aren't all in one component.
+
+    Reads ``id`` too, so that a join of ``placed`` with its result can share one shuffle.
+    """
+    place = F.struct("component", "id")
+    return placed.groupBy("key").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x.component < y.component").select("key")
 
 
 def _nearest(pairs: DataFrame, *by: str) -> DataFrame:
@@ -304,7 +293,7 @@ def _pairs_between(texts: DataFrame) -> DataFrame:
     In each key the texts outside its largest component meet all others, so a
     large component costs no pairs of its own.
     """
-    keys = texts.select("id", "component", F.explode("keys").alias("key"))
+    keys = texts.select("id", "component", F.explode("keys").alias("key")).repartition("key")
     placed = written_table(keys.join(_mixed_keys(keys), "key"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("key", "main")

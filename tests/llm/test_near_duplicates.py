@@ -82,3 +82,14 @@ def test_components_of_a_long_path(spark):
     links = spark.range(1, 40).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 100L, 200L")).union(spark.sql("SELECT 7L, 7L"))
     found = {r.node: r.component for r in graphs.components(links).collect()}
     assert found == {k: 1 for k in range(1, 41)} | {100: 100, 200: 100}
+
+
+def test_few_keys_find_nearly_all_similar_texts(spark):
+    # 60 shingles in common and 10 of each one's own: 75 % similar.
+    texts = [(k, side, " ".join([f"w{k}x{n}" for n in range(64)] + [f"{side}{k}x{n}" for n in range(10)])) for k in range(2000) for side in "ab"]
+    signed = spark.createDataFrame(texts, "pair int, side string, text string").select("pair", near_duplicates.signature("text")["keys"].alias("keys"))
+    keys = {}
+    for row in signed.collect():
+        assert len(row.keys) <= 32
+        keys.setdefault(row.pair, []).append(set(row.keys))
+    assert sum(bool(a & b) for a, b in keys.values()) >= 1990
