@@ -69,3 +69,11 @@ def test_documents_match_all_windows(spark, data_root):
         size, kept, spans = expected[r.doc_id]
         assert (r.n_bytes, r.n_removed, r.n_spans) == (size, size - len(kept), spans), r.doc_id
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_rows_are_ranked_in_one_shuffle(spark, capsys):
+    columns = ["id", "id AS mark", "int(id) AS at", "0 AS low", "id % 7 AS core", "id % 5 AS around_a", "id % 3 AS around_b"]
+    rows = spark.range(100).selectExpr(*columns)
+    for single in (False, True):
+        long_repeats._rank(rows, single).explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
