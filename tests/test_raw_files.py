@@ -72,6 +72,16 @@ def test_batch_and_restarted_stream_load_alike(spark, tmp_path, small_splits):
     assert Counter(map(tuple, ingest.rows_by_file(wh).collect())) == expected
 
 
+def test_folders_by_date_are_listed_in_one_job(spark, tmp_path):
+    for day in range(13):
+        for hour in range(33):
+            _write(tmp_path, f"shopify/{day}/{hour}/x.jsonl", ["one", "two"])
+    spark.sparkContext.setJobGroup("listing", "listing")
+    lines = raw_lines(spark, str(tmp_path))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) == 1
+    assert Counter(r.line_no for r in lines.collect()) == {1: 429, 2: 429}
+
+
 def test_no_files(spark, tmp_path):
     assert raw_lines(spark, str(tmp_path)).count() == 0
     wh = Warehouse(spark, str(tmp_path / "wh"))
