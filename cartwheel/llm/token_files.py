@@ -55,6 +55,8 @@ BLOCK_TOKENS = 1 << 19
 PART_TOKENS = 1 << 26
 # Distinct words a worker remembers; beyond it, the memory starts anew.
 REMEMBERED_WORDS = 500_000
+# New words that are encoded as one text.
+JOINED_WORDS = 1000
 # Bytes of texts or ids handled at a time.
 _ENCODED_BYTES = 1 << 20
 _CODED_BYTES = 1 << 21
@@ -82,6 +84,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A byte-level token has a character for each byte; an added one is plain text.
+        length = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        length |= {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.bytes = np.zeros(1 + max(length), np.int64)
+        self.bytes[list(length)] = list(length.values())
         self.forget()
 
     def forget(self) -> None:
@@ -89,12 +96,34 @@ class WordEncoder:
         self.first = self.size = np.zeros(0, np.int64)
         self.tokens = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, found: list[str]) -> None:
+    def _joined(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of words that stay apart when written one after the other, and how many each has."""
+        raw, ids, sizes = data.tobytes(), [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(start), JOINED_WORDS):
+            first, last = start[k : k + JOINED_WORDS], end[k : k + JOINED_WORDS]
+            text = b"".join([raw[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)])
+            found = np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+            ids.append(found)
+            # Tokens stand for all bytes, so their lengths tell where words end.
+            upto = np.cumsum(self.bytes[found])
+            sizes.append(np.bincount(np.searchsorted(np.cumsum(last - first), upto), minlength=len(first)))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _single(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of any words, and how many each has."""
+        found = [data[a:b].tobytes().decode() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(found, add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum())), size
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        last = data[end - 1]
+        apart = words.SPACE[data[start]] & (last > 0x20) & (last < 0x80)
+        joined, single = self._joined(data, start[apart], end[apart]), self._single(data, start[~apart], end[~apart])
+        size = np.concatenate([joined[1], single[1]])
         first = len(self.tokens) + np.cumsum(size) - size
-        self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))])
-        hashes = np.concatenate([self.hashes, hashes])
+        self.tokens = np.concatenate([self.tokens, joined[0], single[0]])
+        hashes = np.concatenate([self.hashes, hashes[apart], hashes[~apart]])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
         self.first, self.size = np.concatenate([self.first, first])[order], np.concatenate([self.size, size])[order]
@@ -110,8 +139,7 @@ class WordEncoder:
         if len(self.hashes) > REMEMBERED_WORDS:
             self.forget()
         new = ~np.isin(distinct, self.hashes, assume_unique=True)
-        raw = data.tobytes()
-        self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(start[example[new]].tolist(), end[example[new]].tolist(), strict=True)])
+        self._learn(distinct[new], data, start[example[new]], end[example[new]])
         at = np.searchsorted(self.hashes, distinct)
         size = self.size[at][word]
         upto = np.cumsum(size)

@@ -3,9 +3,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cartwheel.llm import token_files
+from cartwheel.llm import token_files, words
 
 draw = random.Random(3)
 
@@ -54,6 +55,28 @@ def test_words_encode_as_whole_texts(spark):
         assert bytes(r.ids) == _bytes([*plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 0]), texts[r.doc_id]
 
 
+def test_new_words_are_encoded_together():
+    encoder = token_files.WordEncoder(token_files.byte_tokenizer())
+    calls, plain = [], encoder.tokenizer
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return plain.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    text = "x" + "".join(f" é{k}<|endoftext|>{k}  日{k}本 " for k in range(500))
+    ids, size = encoder.encode(words.as_texts(pa.array([text, "", " a"])))
+    whole = plain.encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == whole + plain.encode(" a", add_special_tokens=False).ids and size.tolist() == [len(whole), 0, len(ids) - len(whole)]
+    # Words that end in letters beyond ASCII are encoded one by one.
+    assert len(calls) < 510
+
+
 def test_files_give_back_what_was_written(spark, tmp_path):
     rows = [(draw.randrange(-50, 50), _bytes([int(draw.expovariate(0.01)) for _ in range(draw.choice([0, 1, 127, 128, 129, 700]))])) for _ in range(300)]
     rows += [(None, _bytes([7])), (5, _bytes(range(20_000))), (5, rows[0][1])]
