@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -172,25 +173,22 @@ def load(path: str | None = None) -> WordBpe:
         return WordBpe(file.read())
 
 
-def coder(spark: SparkSession, tokenizer: WordBpe):
-    """Two column functions: from text to token ids (binary, four bytes each), and back."""
-    sent = spark.sparkContext.broadcast(tokenizer)
-
-    @F.arrow_udf(T.BinaryType())
-    def encode(text: pa.Array) -> pa.Array:
-        return pa.array([ids for piece in words.slices(text) for ids in sent.value.encode(piece.to_pylist())], pa.binary())
-
-    @F.arrow_udf(T.StringType())
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([sent.value.decode(x.as_py() or b"") for x in ids], pa.string())
-
-    return encode, decode
+def encoded_slices(batches: Iterator[pa.RecordBatch], tokenizer: WordBpe) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``ids`` and ``decoded`` of ``doc_id`` and ``text``; a worker holds the tokens of one slice of texts at a time."""
+    for batch in batches:
+        start = 0
+        for piece in words.slices(batch.column("text")):
+            ids = tokenizer.encode(piece.to_pylist())
+            columns = [pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())]
+            yield pa.record_batch([batch.column("doc_id").slice(start, len(piece)), *columns], ["doc_id", "ids", "decoded"])
+            start += len(piece)
 
 
 def tokenize(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
-    """``doc_id``, ``ids`` (binary) and ``decoded`` (text) for every row of ``docs``."""
-    encode, decode = coder(docs.sparkSession, tokenizer)
-    return docs.select("doc_id", encode("text").alias("ids")).select("doc_id", "ids", decode("ids").alias("decoded"))
+    """``doc_id``, ``ids`` (binary, four bytes a token) and ``decoded`` (text) for every row of ``docs``."""
+    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    kind = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: encoded_slices(batches, sent.value), kind)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -60,3 +61,9 @@ def test_table(spark, library):
         text = "a b" if r.doc_id is None else TEXTS[r.doc_id] or ""
         assert r.decoded == library.decode(library.encode(text, add_special_tokens=False).ids, skip_special_tokens=False)
     assert bpe.tokenize(docs.limit(0), bpe.load()).count() == 0
+
+
+def test_tokens_are_handed_on_in_slices():
+    batch = pa.record_batch({"doc_id": list(range(8)), "text": [f"{i} " * 100_000 for i in range(8)]})
+    found = list(bpe.encoded_slices(iter([batch]), bpe.load()))
+    assert [b.num_rows for b in found] == [2] * 4 and pa.Table.from_batches(found)["doc_id"].to_pylist() == list(range(8))
