@@ -27,6 +27,7 @@ and keep the same lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ from cartwheel.sources.landing import read_table
 
 SIMILAR_PERCENT = 80
 SKETCHES = 3
+# Words are joined in so many parts, one after the other, so that only one part's rows are on disk.
+WORD_PARTS = 3
 _BUCKET_BITS = 20
 _LINE = T.StructType(
     [
@@ -206,6 +209,24 @@ def _like_earliest(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return _later_of_similar(docs, classes, written_table(near.select("a", "b")))
 
 
+def _pairs_sharing_words(classes: DataFrame, gone: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of classes that may be similar, unless the later one is ``gone`` anyway."""
+    facts = ["set_a", "size", "bits_a", "bits_b"]
+    marked = classes.join(gone.select("set_a", F.lit(True).alias("gone")), "set_a", "left")
+    known = written_table(marked.select(*facts, F.col("first.id").alias("id"), F.col("gone").isNotNull().alias("gone"), "prefix"))
+    entries = known.select(*facts, "id", "gone", F.posexplode("prefix").alias("at", "word"))
+    found = []
+    for part in range(WORD_PARTS):
+        some = entries.where(F.pmod("word", F.lit(WORD_PARTS)) == part)
+        # The larger set shares one of its prefix words with even fewer words of the smaller one.
+        larger, smaller = some.alias("x"), some.where(F.col("at") * (100 + SIMILAR_PERCENT) <= F.col("size") * (100 - SIMILAR_PERCENT)).alias("y")
+        ordered = F.struct("x.size", "x.set_a") > F.struct("y.size", "y.set_a")
+        later_gone = F.when(F.col("x.id") < F.col("y.id"), F.col("y.gone")).when(F.col("x.id") > F.col("y.id"), F.col("x.gone")).otherwise(F.col("x.gone") & F.col("y.gone"))
+        near = larger.join(smaller, (F.col("x.word") == F.col("y.word")) & ordered & ~later_gone & _may_be_similar("x", "y"))
+        found.append(written_table(near.select(F.col("x.set_a").alias("a"), F.col("y.set_a").alias("b")).distinct()))
+    return written_table(reduce(DataFrame.union, found).distinct())
+
+
 def similar_lines(docs: DataFrame) -> DataFrame:
     """``id``, ``mark`` (hash of the text) and ``removed`` (sorted line numbers from 0) of documents that lose lines."""
     spark = docs.sparkSession
@@ -216,11 +237,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     classes = written_table(lines.groupBy("set_a", "set_b").agg(F.min(place).alias("first"), F.count("*").alias("n"), *facts))
 
     gone = _like_earliest(docs, classes)
-    known = classes.join(gone.select("set_a", F.lit(True).alias("gone")), "set_a", "left")
-    entries = known.select("set_a", "first", "size", "bits_a", "bits_b", "gone", F.posexplode("prefix").alias("at", "word"))
-    earlier, later = entries.alias("x"), entries.where("gone IS NULL").alias("y")
-    near = earlier.join(later, (F.col("x.word") == F.col("y.word")) & (F.col("x.first") < F.col("y.first")) & _may_be_similar("x", "y"))
-    pairs = written_table(near.select(F.col("x.set_a").alias("a"), F.col("y.set_a").alias("b")).distinct())
+    pairs = _pairs_sharing_words(classes, gone)
     removed = gone.union(_later_of_similar(docs, classes, pairs)).select("first.*").distinct()
 
     often = classes.where("n > 1").select("set_a", "set_b", "first")
