@@ -90,6 +90,10 @@ def measure(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], list(MEASURES))
 
 
+# Spark copies deterministic functions into the filters on their result, and would measure each text twice.
+measure = measure.asNondeterministic()
+
+
 def base_failed(m: Column) -> Column:
     """Too few words, or more than half of them in repeated three-word windows."""
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
@@ -172,7 +176,8 @@ def learn_cutoffs(labelled: DataFrame, risk: float = 0.02, error: float = 0.05)
         lost, caught = (F.array(*[f"{rule}_{good}_{k}" for k in range(len(CUTOFFS[rule]))]) for good in (True, False))
         return choose("n_good", lost, caught).alias(rule)
 
-    return counts.select("stratum", F.struct(*[chooser(rule) for rule in RATIOS]).alias("cutoffs"))
+    # Few rows that meet all documents: without the hint these would be shuffled and sorted by stratum.
+    return F.broadcast(counts.select("stratum", F.struct(*[chooser(rule) for rule in RATIOS]).alias("cutoffs")))
 
 
 def rejected(m: Column, cutoffs: Column) -> Column:

@@ -76,7 +76,7 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     """For each of a million buckets of words, the magnitude of their count in all texts (one byte each)."""
     counts = docs.select("text").mapInArrow(_count_words, "bucket int, n long").groupBy("bucket").agg(F.log2(F.sum("n") + 1) * 8)
     rarity = np.zeros(1 << _BUCKET_BITS, np.uint8)
-    table = counts.toDF("bucket", "rank").select("bucket", F.least("rank", F.lit(255)).cast("int").alias("rank")).toArrow()
+    table = written_table(counts.toDF("bucket", "rank").select("bucket", F.least("rank", F.lit(255)).cast("int").alias("rank"))).toArrow()
     rarity[table.column("bucket").to_numpy()] = table.column("rank").to_numpy()
     return rarity
 

@@ -71,3 +71,11 @@ def test_without_labels_or_documents(spark):
     assert quality.judge(docs, labels.limit(0)).where("kept").count() == 6000
     assert quality.judge(docs.limit(0), labels).count() == 0
     assert quality.keep_good(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_texts_are_measured_once_and_stay_where_they_are(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    quality.keep_good(docs, labels).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange hashpartitioning" not in plan
